@@ -1,15 +1,18 @@
 """Exact quantiles without gathering a column in one task.
 
-Spark's exact ``percentile`` keeps every distinct value of the column in the final
-aggregation task, which does not survive a column of hundreds of millions of distinct
-values. Here an exact order statistic is found in a few distributed passes:
+Spark's exact ``percentile`` keeps every distinct value of a group in the task that
+finishes the aggregation, which does not survive a column of hundreds of millions of
+distinct values. Here exact order statistics are found in three distributed passes,
+for several groups at once (groups are columns of a table, or classes of a label):
 
-1. ``percentile_approx`` brackets each wanted rank between two values whose ranks are
-   known to lie a small, accuracy-bounded distance on either side;
-2. one aggregate counts the values below each bracket and checks the bracket;
-3. only the values inside the brackets are grouped by value, so a bracket holds at
-   most a few thousand distinct values however many rows share them, and a running
-   count over that small table picks the exact value at each rank.
+1. one aggregate per group: count, min, max and ``percentile_approx`` at ``p - d`` and
+   ``p + d`` for each wanted ``p``, which bracket the exact ranks;
+2. one aggregate checks each bracket by counting the values below and inside it; a
+   bracket that does not hold its rank is widened to the group's min or max (this only
+   happens in groups smaller than the approximation's accuracy, so it stays cheap);
+3. only the values inside the brackets are grouped by value, so a bracket holds a few
+   thousand distinct values however many rows share them, and a running count over
+   that small table gives the exact value at each rank.
 
 Only the requested numbers reach the driver.
 """
@@ -21,87 +24,103 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 APPROX_ACCURACY = 10_000
 
+_G, _V = "__g", "__v"
 
-def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int], n: int | None = None,
-                    accuracy: int = APPROX_ACCURACY) -> dict[int, float]:
-    """Exact values at 0-based ``ranks`` of the sorted non-null values of ``col``."""
-    vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    if n is None:
-        n = vals.count()
-    wanted = sorted({int(r) for r in ranks})
-    if n == 0 or not wanted:
+
+def to_long(df: DataFrame, cols: Sequence[str], group: str | None = None) -> DataFrame:
+    """Long form ``(__g, __v)``: one row per value of each column (group = column name),
+    or, with ``group``, one row per value of the single column in ``cols`` grouped by
+    the text of ``group``."""
+    if group is not None:
+        (col,) = cols
+        return df.select(F.col(group).cast("string").alias(_G), F.col(col).cast("double").alias(_V))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias(_G), F.col(c).cast("double").alias(_V)) for c in cols]))
+    return df.select(pairs.alias("__p")).select(f"__p.{_G}", f"__p.{_V}")
+
+
+def _ranks_for(n: int, probs: Sequence[float]) -> list[int]:
+    out = set()
+    for p in probs:
+        pos = p * (n - 1)
+        out.add(math.floor(pos))
+        out.add(math.ceil(pos))
+    return sorted(out)
+
+
+def grouped_percentiles(long: DataFrame, probs: Sequence[float],
+                        accuracy: int = APPROX_ACCURACY) -> dict[str | None, list[float | None]]:
+    """Percentiles with linear interpolation (position ``p * (n - 1)``) per group of a
+    long-form ``(__g, __v)`` table. NULL values are ignored; an empty group gives None."""
+    spark = long.sparkSession
+    vals = long.filter(F.col(_V).isNotNull())
+    d = 3.0 / accuracy
+    fracs = sorted({min(1.0, max(0.0, p + s * d)) for p in probs for s in (-1, 1)})
+    stats = vals.groupBy(_G).agg(
+        F.count(F.lit(1)).alias("n"), F.min(_V).alias("lo"), F.max(_V).alias("hi"),
+        F.percentile_approx(_V, F.array(*[F.lit(f) for f in fracs]), accuracy).alias("q")).collect()
+    plan = []
+    info = {}
+    for row in stats:
+        g, n = row[_G], row["n"]
+        q = dict(zip(fracs, row["q"]))
+        info[g] = (n, row["lo"], row["hi"])
+        for r in _ranks_for(n, probs):
+            p = r / (n - 1) if n > 1 else 0.0
+            lo = q[min(fracs, key=lambda f: abs(f - max(0.0, p - d)))]
+            hi = q[min(fracs, key=lambda f: abs(f - min(1.0, p + d)))]
+            lo, hi = min(lo, hi), max(lo, hi)
+            plan.append((g, r, float(lo), float(hi)))
+    if not plan:
         return {}
-    if any(r < 0 or r >= n for r in wanted):
-        raise ValueError("rank out of range")
-    slack = 2 * math.ceil(n / accuracy) + 2
-    fracs = []
-    for r in wanted:
-        fracs.append(max(0.0, (r - slack) / n))
-        fracs.append(min(1.0, (r + slack + 1) / n))
-    approx = vals.agg(F.percentile_approx("v", F.array(*[F.lit(f) for f in fracs]), accuracy).alias("q"),
-                      F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    q, vmin, vmax = list(approx["q"]), approx["lo"], approx["hi"]
-    brackets = {r: (q[2 * i], q[2 * i + 1]) for i, r in enumerate(wanted)}
-    # Verify each bracket: fewer than r+1 values strictly below lo, at least r+1 values <= hi.
-    checks = []
-    for r in wanted:
-        lo, hi = brackets[r]
-        checks.append(F.count_if(F.col("v") < F.lit(lo)).alias(f"b{r}"))
-        checks.append(F.count_if(F.col("v") <= F.lit(hi)).alias(f"u{r}"))
-    got = vals.agg(*checks).first()
-    below = {}
-    for r in wanted:
-        lo, hi = brackets[r]
-        b, u = got[f"b{r}"], got[f"u{r}"]
+    schema = T.StructType([T.StructField(_G, T.StringType()), T.StructField("r", T.LongType()),
+                           T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())])
+    plan_df = F.broadcast(spark.createDataFrame(plan, schema))
+    on = vals[_G].eqNullSafe(plan_df[_G])
+    checks = (vals.join(plan_df, on).groupBy(plan_df[_G], "r")
+              .agg(F.count_if(F.col(_V) < F.col("lo")).alias("b"), F.count_if(F.col(_V) <= F.col("hi")).alias("u"))
+              .collect())
+    fixed = []
+    for row in checks:
+        g, r, b, u = row[_G], row["r"], row["b"], row["u"]
+        _, lo_g, hi_g = info[g]
+        lo, hi = next((x[2], x[3]) for x in plan if x[0] == g and x[1] == r)
         if b > r:
-            lo, b = vmin, None
+            lo, b = lo_g, 0
         if u < r + 1:
-            hi = vmax
-        brackets[r] = (lo, hi)
-        below[r] = b
-    # Values strictly below the widened lower bounds that were reset to the minimum are 0.
-    below = {r: (0 if b is None else b) for r, b in below.items()}
-    tagged = vals.withColumn(
-        "rid",
-        F.explode(F.filter(F.array(*[
-            F.when((F.col("v") >= F.lit(brackets[r][0])) & (F.col("v") <= F.lit(brackets[r][1])),
-                   F.lit(r)) for r in wanted]), lambda x: x.isNotNull())),
-    )
-    counts = tagged.groupBy("rid", "v").count()
-    w = Window.partitionBy("rid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = F.create_map(*[x for r in wanted for x in (F.lit(r), F.lit(below[r]))])
-    picked = (counts.withColumn("cum", F.sum("count").over(w) + offsets[F.col("rid")])
-              .filter(F.col("cum") >= F.col("rid") + 1)
-              .groupBy("rid").agg(F.min("v").alias("v")))
-    return {row["rid"]: row["v"] for row in picked.collect()}
+            hi = hi_g
+        fixed.append((g, r, float(lo), float(hi), int(b)))
+    schema2 = T.StructType(schema.fields + [T.StructField("b", T.LongType())])
+    plan2 = F.broadcast(spark.createDataFrame(fixed, schema2))
+    cand = (vals.join(plan2, vals[_G].eqNullSafe(plan2[_G]))
+            .filter((F.col(_V) >= F.col("lo")) & (F.col(_V) <= F.col("hi")))
+            .groupBy(plan2[_G].alias("g"), "r", "b", F.col(_V).alias("v")).count())
+    w = Window.partitionBy("g", "r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (cand.withColumn("cum", F.sum("count").over(w) + F.col("b"))
+              .filter(F.col("cum") >= F.col("r") + 1).groupBy("g", "r").agg(F.min("v").alias("v")).collect())
+    at = {(row["g"], row["r"]): row["v"] for row in picked}
+    out: dict[str | None, list[float | None]] = {}
+    for g, (n, _, _) in info.items():
+        res = []
+        for p in probs:
+            pos = p * (n - 1)
+            lo_r, hi_r = math.floor(pos), math.ceil(pos)
+            a, b = at[(g, lo_r)], at[(g, hi_r)]
+            res.append(a if lo_r == hi_r else a + (b - a) * (pos - lo_r))
+        out[g] = res
+    return out
 
 
 def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Percentiles of ``col`` with linear interpolation between closest ranks.
-
-    Matches the usual definition: position ``p * (n - 1)`` in the sorted non-null values.
-    Returns NULL (None) for every probability when the column has no value.
-    """
-    n = df.filter(F.col(col).isNotNull()).count()
-    if n == 0:
-        return [None for _ in probs]
-    need = set()
-    for p in probs:
-        pos = p * (n - 1)
-        need.add(math.floor(pos))
-        need.add(math.ceil(pos))
-    at = values_at_ranks(df, col, sorted(need), n)
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        frac = pos - lo
-        out.append(at[lo] if hi == lo else at[lo] + (at[hi] - at[lo]) * frac)
-    return out
+    """Percentiles of one column with linear interpolation; None when it has no value."""
+    res = grouped_percentiles(to_long(df, [col]), probs)
+    return res.get(col, [None for _ in probs])
 
 
-def exact_median(df: DataFrame, col: str) -> float | None:
-    return exact_percentiles(df, col, [0.5])[0]
+def column_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Percentiles of several columns at once."""
+    res = grouped_percentiles(to_long(df, cols), probs)
+    return {c: res.get(c, [None for _ in probs]) for c in cols}
