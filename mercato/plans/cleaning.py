@@ -33,16 +33,29 @@ def _year_gap(as_of: dt.date, c: str) -> Column:
     return (F.lit(as_of.year) - F.year(F.col(c))).cast("int")
 
 
-def clean_transactions(df: DataFrame) -> DataFrame:
-    """Silver transactions: one row per id (latest date, then latest load, then largest amount)."""
-    req = df.filter(F.col("transaction_id").isNotNull() & F.col("transaction_date").isNotNull()
-                    & F.col("amount").isNotNull())
+TRANSACTION_COLS = ["transaction_id", "transaction_date", "transaction_type", "amount", "payment_method", "entity",
+                    "region", "account_code"]
+
+
+def transaction_order(df: DataFrame) -> list[Column]:
+    """The survivor order among rows of one transaction id: latest date, then latest
+    load, then largest amount, then the other columns ascending with NULL last."""
     order = [F.col("transaction_date").desc_nulls_last()]
     if "loaded_at" in df.columns:
         order.append(F.col("loaded_at").desc_nulls_last())
     order.append(F.col("amount").desc_nulls_last())
-    order += tie_breakers(df, ["transaction_id", "transaction_date", "amount", "loaded_at"])
-    kept = keep_first(req, ["transaction_id"], order)
+    return order + tie_breakers(df, ["transaction_id", "transaction_date", "amount", "loaded_at"])
+
+
+def complete_transactions(df: DataFrame) -> DataFrame:
+    """Rows with an id, a date and an amount."""
+    return df.filter(F.col("transaction_id").isNotNull() & F.col("transaction_date").isNotNull()
+                     & F.col("amount").isNotNull())
+
+
+def repair_transactions(kept: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Silver columns of chosen rows: absolute amount, trimmed text, calendar parts
+    (plus the ``carry`` columns unchanged)."""
     d = F.col("transaction_date")
     return kept.select(
         "transaction_id", "transaction_date", _trimmed("transaction_type"),
@@ -51,9 +64,16 @@ def clean_transactions(df: DataFrame) -> DataFrame:
         F.year(d).cast("int").alias("transaction_year"),
         F.quarter(d).cast("int").alias("transaction_quarter"),
         F.month(d).cast("int").alias("transaction_month"),
+        *(carry or []),
     )
 
 
+def clean_transactions(df: DataFrame) -> DataFrame:
+    """Silver transactions: one row per id (latest date, then latest load, then largest amount)."""
+    kept = keep_first(complete_transactions(df), ["transaction_id"], transaction_order(df))
+    return repair_transactions(kept)
+
+
 def sales_of(tx: DataFrame) -> DataFrame:
     """The sales: silver transactions whose type is exactly 'Sale'."""
     return tx.filter(F.col("transaction_type") == F.lit("Sale"))
