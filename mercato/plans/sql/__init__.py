@@ -1,7 +1,10 @@
 """Reference SQL for DuckDB, one file per query, named after the query it checks.
 
 Each file computes, over the landed tables registered as views under their own names,
-what the Spark job of the same name returns. Tests run both and compare.
+what the Spark job of the same name returns. ``_silver.sql`` holds the shared common
+table expressions (silver transactions, sales, promotions, campaigns and the attributed
+sales); a query file continues that ``WITH`` list (starting with a comma) or starts
+with its final ``SELECT``.
 """
 
 from __future__ import annotations
@@ -11,6 +14,17 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def _prelude() -> str:
+    return (_HERE / "_silver.sql").read_text()
+
+
 def reference_sql() -> dict[str, str]:
-    """All reference SQL texts, keyed by query name."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """All reference SQL texts, keyed by query name, ready to run."""
+    prelude = _prelude()
+    out = {}
+    for p in sorted(_HERE.glob("*.sql")):
+        if p.stem.startswith("_"):
+            continue
+        body = p.read_text().strip()
+        out[p.stem] = body if body.upper().startswith("WITH") else prelude + "\n" + body
+    return out
