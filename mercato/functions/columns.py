@@ -30,10 +30,25 @@ def round_double(c: Column, scale: int = 2) -> Column:
     return F.round(c, scale).cast("double")
 
 
+def mean_dec(c: str | Column) -> Column:
+    """Exact mean of a decimal or integer column, as a decimal with ample scale.
+
+    ``avg`` of a decimal keeps only four more decimal places than its input, and
+    rounding that again could round a mean such as x.xx4999996 up. Dividing the exact
+    sum by the count keeps 12 or more places, so a later half-up rounding is exact.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(F.sum(col), F.count(col).cast(_COUNT_DEC))
+
+
+def round_mean(c: str | Column, scale: int = 2) -> Column:
+    """Mean rounded half-up to ``scale`` places, as double."""
+    return round_double(mean_dec(c), scale)
+
+
 def basket(amount: str | Column = "amount") -> Column:
     """Mean amount rounded half-up to cents, as double."""
-    col = F.col(amount) if isinstance(amount, str) else amount
-    return round_double(F.avg(col), 2)
+    return round_mean(amount, 2)
 
 
 def pct_of(numer: Column, denom: Column, scale: int = 2, exact_counts: bool = False) -> Column:

@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import band, basket, grade, pct_of, round_double
+from mercato.functions.columns import band, basket, grade, pct_of, round_double, round_mean
 from mercato.operators.interval_join import attach_intervals
 from mercato.operators.windows import with_previous, with_share
 
@@ -28,11 +28,11 @@ DURING, OUTSIDE = "During Campaign", "Outside Campaign"
 
 def conv_pct() -> Column:
     """Unweighted mean conversion rate in percent, rounded half-up to 2 places."""
-    return round_double(F.avg(F.col("conversion_rate") * 100), 2).alias("avg_conversion_pct")
+    return round_mean(F.col("conversion_rate") * 100, 2).alias("avg_conversion_pct")
 
 
 def avg_cpa() -> Column:
-    return round_double(F.avg("cost_per_acquisition"), 2).alias("avg_cpa")
+    return round_mean("cost_per_acquisition", 2).alias("avg_cpa")
 
 
 def spend() -> list[Column]:
@@ -158,8 +158,8 @@ BUDGET_BANDS = [(200000, "small"), (400000, "medium")]
 
 def budget_band_performance(camps: DataFrame) -> DataFrame:
     return camps.groupBy(band(F.col("budget"), BUDGET_BANDS, "large").alias("budget_band")).agg(
-        F.count(F.lit(1)).alias("campaign_count"), round_double(F.avg("budget"), 2).alias("avg_budget"),
-        round_double(F.avg("reach"), 0).alias("avg_reach"), conv_pct(), avg_cpa())
+        F.count(F.lit(1)).alias("campaign_count"), round_mean("budget", 2).alias("avg_budget"),
+        round_mean("reach", 0).alias("avg_reach"), conv_pct(), avg_cpa())
 
 
 # ROI classes by rounded ROI percent; NULL falls in the last class.
@@ -201,7 +201,7 @@ def campaign_type_sales(sc: DataFrame) -> DataFrame:
     return sc.filter(F.col("campaign_id").isNotNull()).groupBy("campaign_type").agg(
         F.count_distinct("campaign_id").alias("distinct_campaigns"), F.count(F.lit(1)).alias("sales_count"),
         F.sum("amount").alias("revenue"), basket().alias("avg_basket"),
-        round_double(F.avg("campaign_budget"), 2).alias("avg_campaign_budget"))
+        round_mean("campaign_budget", 2).alias("avg_campaign_budget"))
 
 
 def overall_rates(camps: DataFrame) -> tuple[Decimal | None, Decimal | None]:
@@ -278,8 +278,8 @@ def campaign_summary(camps: DataFrame) -> DataFrame:
         F.sum(F.when(is_c, F.col("budget"))).alias("total_budget"),
         F.min_by(F.col("name"), F.when((F.col("kind") == "t") & F.col("m").isNotNull(), key)).alias("best_type"),
         F.min_by(F.col("name"), F.when((F.col("kind") == "a") & F.col("m").isNotNull(), key)).alias("best_audience"),
-        round_double(F.avg(F.when(is_c, F.col("conversion_rate") * 100)), 2).alias("avg_conversion_pct"),
-        round_double(F.avg(F.when(is_c & (cpa > 0), cpa)), 2).alias("avg_positive_cpa"))
+        round_mean(F.when(is_c, F.col("conversion_rate") * 100), 2).alias("avg_conversion_pct"),
+        round_mean(F.when(is_c & (cpa > 0), cpa), 2).alias("avg_positive_cpa"))
 
 
 # -- Marketing dashboard datasets -------------------------------------------------------

@@ -18,7 +18,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import band, basket, grade, growth_pct, month_name, pct_of, round_double
+from mercato.functions.columns import (band, basket, grade, growth_pct, mean_dec, month_name, pct_of,
+                                       round_double, round_mean)
 from mercato.operators.dedupe import keep_first
 from mercato.operators.interval_join import attach_daily, attach_intervals, explode_days
 from mercato.operators.windows import with_share
@@ -71,7 +72,7 @@ def promotion_cover_per_day(promos: DataFrame) -> DataFrame:
 # -- Reports over the promotions alone ---------------------------------------------------
 
 def _disc_pct(c: str = "discount_percentage"):
-    return round_double(F.avg(F.col(c) * 100), 2)
+    return round_mean(F.col(c) * 100, 2)
 
 
 def promotion_overview(promos: DataFrame) -> DataFrame:
@@ -83,14 +84,14 @@ def promotion_overview(promos: DataFrame) -> DataFrame:
         _disc_pct().alias("avg_discount_pct"),
         (F.min("discount_percentage") * 100).cast("double").alias("min_discount_pct"),
         (F.max("discount_percentage") * 100).cast("double").alias("max_discount_pct"),
-        round_double(F.avg("promotion_duration_days"), 0).alias("avg_duration_days"),
+        round_mean("promotion_duration_days", 0).alias("avg_duration_days"),
         F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"))
 
 
 def promotions_by_category(promos: DataFrame) -> DataFrame:
     agg = promos.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("promotion_count"), _disc_pct().alias("avg_discount_pct"),
-        round_double(F.avg("promotion_duration_days"), 0).alias("avg_duration_days"))
+        round_mean("promotion_duration_days", 0).alias("avg_duration_days"))
     return with_share(agg, "promotion_count", "count_share", counts=True)
 
 
@@ -195,7 +196,7 @@ BASKET_LIFT_GRADES = [(50, "very sensitive"), (30, "sensitive"), (10, "moderate"
 def regional_basket_lift(sp: DataFrame) -> DataFrame:
     is_with = F.col("promotion_status") == WITH
     agg = sp.groupBy("region").agg(
-        F.avg(F.when(~is_with, F.col("amount"))).alias("__wo"), F.avg(F.when(is_with, F.col("amount"))).alias("__w"),
+        mean_dec(F.when(~is_with, F.col("amount"))).alias("__wo"), mean_dec(F.when(is_with, F.col("amount"))).alias("__w"),
         F.count(F.when(~is_with, F.lit(1))).alias("count_without"),
         F.count(F.when(is_with, F.lit(1))).alias("count_with"),
         _mean("amount", ~is_with).alias("__wo_d"), _mean("amount", is_with).alias("__w_d"))
@@ -273,10 +274,10 @@ def promotion_summary(promos: DataFrame, sp: DataFrame) -> DataFrame:
     is_p = F.col("__p") == 1
     return both.agg(
         F.count(F.when(is_p, F.lit(1))).alias("total_promotions"),
-        round_double(F.avg(F.when(is_p, F.col("__d") * 100)), 2).alias("avg_discount_pct"),
+        round_mean(F.when(is_p, F.col("__d") * 100), 2).alias("avg_discount_pct"),
         F.count(F.when(~is_p & is_with, F.lit(1))).alias("promoted_sales"),
-        round_double(F.avg(F.when(~is_p & is_with, F.col("amount"))), 2).alias("basket_with"),
-        round_double(F.avg(F.when(~is_p & ~is_with, F.col("amount"))), 2).alias("basket_without"))
+        round_mean(F.when(~is_p & is_with, F.col("amount")), 2).alias("basket_with"),
+        round_mean(F.when(~is_p & ~is_with, F.col("amount")), 2).alias("basket_without"))
 
 
 # -- Promotion dashboard datasets -------------------------------------------------------
@@ -286,7 +287,7 @@ def dash_promotion_kpis(promos: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("promotion_count"),
         F.count_distinct("product_category").alias("distinct_categories"),
         F.count_distinct("region").alias("distinct_regions"), _disc_pct().alias("avg_discount_pct"),
-        round_double(F.avg("promotion_duration_days"), 0).alias("avg_duration_days"))
+        round_mean("promotion_duration_days", 0).alias("avg_duration_days"))
 
 
 def dash_promotion_comparison(sp: DataFrame) -> DataFrame:
