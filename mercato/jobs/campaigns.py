@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs import inputs
 from mercato.plans import campaigns as M
-from mercato.sources.publish import publish
 
 
 def _c(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +90,7 @@ def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
 
 def attribute_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Campaign-attributed sales, published as the shared table of the campaign reports."""
-    return publish(spark, inputs.attributed_campaigns(spark, root), root, "analytics", "sales_with_campaigns")
+    return inputs.attributed_campaigns(spark, root)
 
 
 def campaign_sales_comparison(spark: SparkSession, root: str) -> DataFrame:

@@ -16,15 +16,16 @@ def _publish(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFr
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, inputs.transactions(spark, root), "transactions")
+    """Silver transactions (published once per session, partitioned by year)."""
+    return inputs.transactions(spark, root)
 
 
 def clean_promotions(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, inputs.promos(spark, root), "promotions")
+    return inputs.promos(spark, root)
 
 
 def clean_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, inputs.camps(spark, root), "campaigns")
+    return inputs.camps(spark, root)
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Shared inputs of the jobs: bronze tables, silver tables and attributed sales.
 
-Each function builds a lazy plan from the landed tables; nothing is computed until a
-job's result is used, so Spark prunes columns and pushes filters down to the scans.
+Bronze tables are read lazily from the source. The silver tables and the attributed
+sales are built once per session and source and published (silver transactions are
+partitioned by year, so reports on recent years read only those partitions); every
+report then starts from those files, as reports in a warehouse read its silver layer.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.plans import cleaning, promotions
 from mercato.plans.campaigns import attribute_campaigns
 from mercato.sources import landing as landing_src
+from mercato.jobs.staging import staged_table
 from mercato.sources.bronze import LANDING_TABLE, read_bronze, read_table
 
 
@@ -23,7 +26,10 @@ def landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transactions(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_transactions(bronze(spark, root, "financial_transactions"))
+    """Silver transactions, published partitioned by transaction year."""
+    return staged_table(spark, root, "transactions",
+                        lambda: cleaning.clean_transactions(bronze(spark, root, "financial_transactions")),
+                        layer="silver", partition_by=["transaction_year"]).select(*cleaning.SILVER_TRANSACTION_COLS)
 
 
 def sales(spark: SparkSession, root: str) -> DataFrame:
@@ -31,19 +37,26 @@ def sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promos(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_promotions(bronze(spark, root, "promotions_data"))
+    return staged_table(spark, root, "promotions",
+                        lambda: cleaning.clean_promotions(bronze(spark, root, "promotions_data")), layer="silver")
 
 
 def camps(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_campaigns(bronze(spark, root, "marketing_campaigns"))
+    return staged_table(spark, root, "campaigns",
+                        lambda: cleaning.clean_campaigns(bronze(spark, root, "marketing_campaigns")), layer="silver")
 
 
 def attributed_promotions(spark: SparkSession, root: str, how: str = "left") -> DataFrame:
-    return promotions.attribute_promotions(sales(spark, root), promos(spark, root), how=how)
+    """Sales with every covering promotion (``how='inner'``: covered pairs only)."""
+    sp = staged_table(spark, root, "sales_with_promotions",
+                      lambda: promotions.attribute_promotions(sales(spark, root), promos(spark, root)),
+                      layer="analytics")
+    return sp if how == "left" else sp.filter(sp["promotion_id"].isNotNull())
 
 
 def attributed_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return attribute_campaigns(sales(spark, root), camps(spark, root))
+    return staged_table(spark, root, "sales_with_campaigns",
+                        lambda: attribute_campaigns(sales(spark, root), camps(spark, root)), layer="analytics")
 
 
 def inventory_rows(spark: SparkSession, root: str) -> DataFrame:

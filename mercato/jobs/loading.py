@@ -4,7 +4,7 @@ full cleaning run into silver.
 ``bronze_load`` writes the eleven bronze tables with their fixed schemas (each replaced
 whole), the quarantine table of rejected landing lines, and the post-load profiles.
 ``silver_refresh`` runs the load, then rebuilds every silver table from the bronze
-tables it wrote.
+tables it wrote (layer ``silver_from_bronze``).
 """
 
 from __future__ import annotations
@@ -109,7 +109,7 @@ def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
     counts = []
     for silver, bronze, clean in SILVER_FROM_BRONZE:
         src = spark.read.parquet(output_path(spark, root, "bronze", bronze))
-        table = publish(spark, clean(src), root, "silver", silver)
+        table = publish(spark, clean(src), root, "silver_from_bronze", silver)
         counts.append((silver, table.count()))
     result = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return publish(spark, result, root, "silver_checks", "row_counts")

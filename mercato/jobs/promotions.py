@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs import inputs
 from mercato.plans import promotions as P
-from mercato.sources.publish import publish
 
 
 def attribute_promotions(spark: SparkSession, root: str) -> DataFrame:
     """Attributed sales, published as the shared table of the promotion reports."""
-    return publish(spark, inputs.attributed_promotions(spark, root), root, "analytics", "sales_with_promotions")
+    return inputs.attributed_promotions(spark, root)
 
 
 def attribute_promotions_once(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,6 @@ from mercato.jobs import inputs
 from mercato.jobs import response as RJ
 from mercato.jobs import segmentation as SJ
 from mercato.jobs.features import propensity_table, rfm_table
-from mercato.jobs.staging import staged_table
 from mercato.plans import campaigns as M
 from mercato.plans import exploration as E
 from mercato.plans import promotions as P
@@ -38,29 +37,27 @@ def _run(spark: SparkSession, root: str, run: str, reports: dict[str, Callable[[
 
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "sales", lambda: inputs.sales(spark, root), layer="staging")
+    return inputs.sales(spark, root)
 
 
 def _tx(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "transactions", lambda: inputs.transactions(spark, root), layer="staging")
+    return inputs.transactions(spark, root)
 
 
 def _promos(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "promotions", lambda: inputs.promos(spark, root), layer="staging")
+    return inputs.promos(spark, root)
 
 
 def _camps(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "campaigns", lambda: inputs.camps(spark, root), layer="staging")
+    return inputs.camps(spark, root)
 
 
 def _sp(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "sales_with_promotions",
-                        lambda: P.attribute_promotions(_sales(spark, root), _promos(spark, root)), layer="staging")
+    return inputs.attributed_promotions(spark, root)
 
 
 def _sc(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "sales_with_campaigns",
-                        lambda: M.attribute_campaigns(_sales(spark, root), _camps(spark, root)), layer="staging")
+    return inputs.attributed_campaigns(spark, root)
 
 
 def sales_trends_report(spark: SparkSession, root: str) -> DataFrame:

@@ -22,11 +22,11 @@ def _key(spark: SparkSession, root: str, name: str) -> tuple:
 
 
 def staged_table(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame],
-                 layer: str = "staging") -> DataFrame:
+                 layer: str = "staging", partition_by: list[str] | None = None) -> DataFrame:
     """Publish ``build()`` as ``layer/name`` once per session and source; reuse it after."""
     key = _key(spark, root, f"{layer}/{name}")
     if key not in _TABLES:
-        _TABLES[key] = publish(spark, build(), root, layer, name)
+        _TABLES[key] = publish(spark, build(), root, layer, name, partition_by)
     return _TABLES[key]
 
 

@@ -33,6 +33,10 @@ def _year_gap(as_of: dt.date, c: str) -> Column:
     return (F.lit(as_of.year) - F.year(F.col(c))).cast("int")
 
 
+SILVER_TRANSACTION_COLS = ["transaction_id", "transaction_date", "transaction_type", "amount", "payment_method",
+                           "entity", "region", "account_code", "transaction_year", "transaction_quarter",
+                           "transaction_month"]
+
 TRANSACTION_COLS = ["transaction_id", "transaction_date", "transaction_type", "amount", "payment_method", "entity",
                     "region", "account_code"]
 
