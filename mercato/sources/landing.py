@@ -101,9 +101,9 @@ def _round_decimal(d: Column, f: Field) -> Column:
 # that does not convert or is too long.
 
 
-def _json_convert(v: Column, f: Field) -> tuple[Column, Column]:
+def _json_convert(v: Column, vtype: Column, f: Field) -> tuple[Column, Column]:
+    """Convert the JSON value ``v`` (a variant, with its type name ``vtype``) for field ``f``."""
     present = v.isNotNull() & ~F.is_variant_null(v)
-    vtype = F.schema_of_variant(v)
     is_string = vtype == F.lit("STRING")
     is_scalar = ~(vtype.startswith("OBJECT") | vtype.startswith("ARRAY"))
     if f.kind == "text":
@@ -167,16 +167,20 @@ def _key_is(name: str):
 
 
 def _parse_json(lines: DataFrame, fields: list[Field]) -> DataFrame:
+    """Parse in three projections, so each key lookup and type test runs once per line."""
     obj = F.try_variant_get(F.try_parse_json(F.col("line")), "$", "map<string,variant>")
-    staged = lines.filter(~_is_blank(F.col("line"))).withColumn("__obj", obj)
+    staged = lines.filter(~_is_blank(F.col("line"))).select(*LANDING_COLS, "line", obj.alias("__obj"))
+    found = staged.select(*LANDING_COLS, "line", F.col("__obj").isNull().alias("__malformed"), *[
+        F.try_element_at(F.filter(F.map_entries(F.col("__obj")), _key_is(f.name)), F.lit(1))["value"].alias(f"__v{i}")
+        for i, f in enumerate(fields)])
+    typed = found.select("*", *[F.schema_of_variant(F.col(f"__v{i}")).alias(f"__t{i}") for i in range(len(fields))])
     values, oks = [], []
-    for f in fields:
-        v = F.try_element_at(F.filter(F.map_entries(F.col("__obj")), _key_is(f.name)), F.lit(1))["value"]
-        value, ok = _json_convert(v, f)
+    for i, f in enumerate(fields):
+        value, ok = _json_convert(F.col(f"__v{i}"), F.col(f"__t{i}"), f)
         values.append(value.alias(f.name))
         oks.append((f.name, ok))
-    reason = F.when(F.col("__obj").isNull(), F.lit("malformed")).otherwise(_first_failure(oks))
-    return staged.select(*LANDING_COLS, "line", *values, reason.alias("reject_reason"))
+    reason = F.when(F.col("__malformed"), F.lit("malformed")).otherwise(_first_failure(oks))
+    return typed.select(*LANDING_COLS, "line", *values, reason.alias("reject_reason"))
 
 
 def _parse_csv(lines: DataFrame, fields: list[Field]) -> DataFrame:
