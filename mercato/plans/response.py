@@ -144,13 +144,20 @@ def _vectors(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-# Smallest number of training sales in a tree leaf. Sale amounts are heavy-tailed (a few
-# are huge); leaves of a handful of sales chase those and predict worse than the mean.
-MIN_LEAF_SALES = 50
+# Smallest number of training sales in a tree leaf: at least 200, and at least 1% of the
+# training rows. Sale amounts are heavy-tailed (a few are huge); small leaves chase those
+# and predict worse than the training mean.
+MIN_LEAF_SALES = 200
+MIN_LEAF_SHARE = 0.01
+
+
+def leaf_size(train: DataFrame) -> int:
+    return max(MIN_LEAF_SALES, int(train.count() * MIN_LEAF_SHARE))
 
 
 def fit_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42,
-               min_leaf: int = MIN_LEAF_SALES):
+               min_leaf: int | None = None):
+    min_leaf = min_leaf or leaf_size(train)
     est = RandomForestRegressor(featuresCol="features", labelCol="amount", numTrees=trees, maxDepth=depth,
                                 featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
                                 maxBins=32, minInstancesPerNode=min_leaf)
@@ -158,7 +165,8 @@ def fit_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int =
 
 
 def fit_boosted(train: DataFrame, iters: int = 100, depth: int = 5, rate: float = 0.1, seed: int = 42,
-                min_leaf: int = MIN_LEAF_SALES):
+                min_leaf: int | None = None):
+    min_leaf = min_leaf or leaf_size(train)
     # MLlib fits each tree to twice the residual (the gradient of squared error), so a
     # step of rate / 2 gives the usual learning rate ``rate``.
     est = GBTRegressor(featuresCol="features", labelCol="amount", maxIter=iters, maxDepth=depth,
@@ -174,18 +182,22 @@ def predict_model(model, test: DataFrame) -> DataFrame:
 # -- Evaluation ---------------------------------------------------------------------------
 
 def model_leaderboard(predictions: dict[str, DataFrame]) -> DataFrame:
-    """MAE, RMSE and R2 per model; SST about the mean actual of the test rows."""
+    """MAE, RMSE and R2 per model; SST about the mean actual of the test rows.
+
+    One aggregate per model, with SST from the sums of actuals and their squares, so no
+    step gathers a model's test rows in one task.
+    """
     rows = None
     for name, p in predictions.items():
         tagged = p.select(F.lit(name).alias("model"), "actual", "predicted")
         rows = tagged if rows is None else rows.unionByName(tagged)
-    mean_actual = F.avg("actual").over(Window.partitionBy("model"))
-    staged = rows.withColumn("__m", mean_actual)
     err = F.col("actual") - F.col("predicted")
-    agg = staged.groupBy("model").agg(
+    agg = rows.groupBy("model").agg(
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.sum(err * err).alias("__sse"), F.sum((F.col("actual") - F.col("__m")) ** 2).alias("__sst"))
-    return agg.select("model", "mae", "rmse", (F.lit(1.0) - F.try_divide(F.col("__sse"), F.col("__sst"))).alias("r2"))
+        F.sum(err * err).alias("__sse"), F.sum(F.col("actual") * F.col("actual")).alias("__saa"),
+        F.sum("actual").alias("__sa"), F.count(F.lit(1)).alias("__n"))
+    sst = F.col("__saa") - F.col("__sa") * F.col("__sa") / F.col("__n")
+    return agg.select("model", "mae", "rmse", (F.lit(1.0) - F.try_divide(F.col("__sse"), sst)).alias("r2"))
 
 
 def residual_summary(predictions: dict[str, DataFrame]) -> DataFrame:
