@@ -258,23 +258,21 @@ def landing_rejects(landing: DataFrame) -> DataFrame:
 def json_path_extract(landing: DataFrame) -> DataFrame:
     """Inventory load by exact, case-sensitive JSON paths, NULL where a value does not convert.
 
-    Unlike :func:`inventory_json_load` nothing is rejected: a missing key, JSON null or an
-    unconvertible value gives NULL in that column only. Lines that are not JSON objects
-    give no row.
+    Unlike :func:`inventory_json_load` nothing is rejected: each column is read from the
+    top-level key with exactly its name, and a missing key, JSON null or a value that the
+    load would reject gives NULL in that column only. Lines that are not JSON objects give
+    no row.
     """
     lines = landing.filter(F.col("source_file").startswith(INVENTORY_PREFIX) & ~_is_blank(F.col("line")))
-    v = F.try_parse_json(F.col("line"))
-    staged = lines.withColumn("__v", v).filter(
-        F.col("__v").isNotNull() & F.schema_of_variant(F.col("__v")).startswith("OBJECT"))
+    staged = lines.select(*LANDING_COLS, F.try_parse_json(F.col("line")).alias("__doc")).filter(
+        F.col("__doc").isNotNull() & F.schema_of_variant(F.col("__doc")).startswith("OBJECT"))
+    found = staged.select(*LANDING_COLS, *[
+        F.try_variant_get(F.col("__doc"), f"$.{f.name}", "variant").alias(f"__v{i}")
+        for i, f in enumerate(INVENTORY_FIELDS)])
+    typed = found.select("*", *[F.schema_of_variant(F.col(f"__v{i}")).alias(f"__t{i}")
+                                for i in range(len(INVENTORY_FIELDS))])
     cols = []
-    for f in INVENTORY_FIELDS:
-        path = f"$.{f.name}"
-        if f.kind == "text":
-            s = F.try_variant_get(F.col("__v"), path, "string")
-            cols.append(F.when(F.length(s) <= f.limit, s).alias(f.name))
-        elif f.kind == "whole":
-            cols.append(F.try_variant_get(F.col("__v"), path, "bigint").alias(f.name))
-        else:
-            s = F.try_variant_get(F.col("__v"), path, "string")
-            cols.append(_to_date(s, JSON_DATE_FORMATS).alias(f.name))
-    return staged.select(*LANDING_COLS, *cols)
+    for i, f in enumerate(INVENTORY_FIELDS):
+        value, ok = _json_convert(F.col(f"__v{i}"), F.col(f"__t{i}"), f)
+        cols.append(F.when(ok, value).alias(f.name))
+    return typed.select(*LANDING_COLS, *cols)
