@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.sources import landing as L
@@ -59,7 +59,7 @@ def table_preview(landing: DataFrame, tables: Sequence[str] = ("inventory", "sto
     return out
 
 
-def landing_target(source_file) -> F.Column:
+def landing_target(source_file) -> Column:
     """The bronze table a landing file loads into."""
     return (F.when(source_file.startswith(L.INVENTORY_PREFIX), "inventory")
             .when(source_file == L.STORES_FILE, "store_locations")
@@ -78,9 +78,14 @@ def source_manifest(landing: DataFrame, transactions: DataFrame) -> DataFrame:
     return files.unionByName(tx)
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def late_arrival_audit(transactions: DataFrame, days: int = 7) -> DataFrame:
     """Per transaction landing file: rows, and rows landing more than ``days`` after their date."""
-    late = F.datediff(F.to_date(F.col("loaded_at")), F.col("transaction_date")) > F.lit(days)
+    late = F.datediff(utc_date(F.col("loaded_at")), F.col("transaction_date")) > F.lit(days)
     return transactions.groupBy("source_file").agg(
         F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"), F.min("transaction_date").alias("min_transaction_date"),

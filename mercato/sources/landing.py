@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INVENTORY_PREFIX = "landing/inventory/"
@@ -276,3 +276,18 @@ def json_path_extract(landing: DataFrame) -> DataFrame:
         value, ok = _json_convert(F.col(f"__v{i}"), F.col(f"__t{i}"), f)
         cols.append(F.when(ok, value).alias(f.name))
     return typed.select(*LANDING_COLS, *cols)
+
+
+def read_landing_files(spark: SparkSession, path: str, folder: str = "landing") -> DataFrame:
+    """Raw lines of the landing files under ``path``: (source_file, line_number, line).
+
+    ``source_file`` is the file's path from the ``folder`` component on (for example
+    ``landing/inventory/inventory-000.json``), which is how the loads above select their
+    files. Each file is read whole and split into numbered lines, so one file is handled
+    by one task; landing files are bounded in size, and many files spread over many tasks.
+    """
+    raw = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+           .select(F.col("_metadata.file_path").alias("path"), "value"))
+    rel = F.regexp_extract(F.col("path"), f"(/|^)({folder}/.*)$", 2)
+    lines = raw.select(rel.alias("source_file"), F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
+    return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")

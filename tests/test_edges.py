@@ -320,3 +320,15 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert len(set(labels)) == 5
     # Numbered by ascending centroid coordinates: the centre with the largest first coordinate is last.
     assert labels[40] == 4
+
+
+def test_landing_files_read_from_disk(spark, tmp_path):
+    inv = tmp_path / "landing" / "inventory"
+    inv.mkdir(parents=True)
+    (inv / "a.json").write_text('{"product_id": "P1", "current_stock": 3}\n{"PRODUCT_ID": "P2"}\n')
+    (tmp_path / "landing" / "supplier_information.csv").write_text("supplier_id,supplier_name\nS1,\"A, B\"\n\n")
+    lines = L.read_landing_files(spark, str(tmp_path))
+    got = sorted((r["source_file"], r["line_number"], r["line"]) for r in lines.collect())
+    assert ("landing/inventory/a.json", 2, '{"PRODUCT_ID": "P2"}') in got
+    assert [r["product_id"] for r in L.inventory_json_load(lines).orderBy("line_number").collect()] == ["P1", "P2"]
+    assert [r["supplier_name"] for r in L.supplier_csv_load(lines).collect()] == ["A, B"]
