@@ -50,13 +50,18 @@ def null_counts(df: DataFrame) -> DataFrame:
     return counts.select(pairs.alias("p")).select("p.column_name", "p.null_count")
 
 
+# Largest number of classes whose ranges are broadcast to the histogram's rows.
+MAX_BROADCAST_CLASSES = 100_000
+
+
 def histogram(df: DataFrame, col: str, bins: int = 50, by: str | None = None) -> DataFrame:
     """Equal-width histogram over each class's own range; the maximum falls in the last bin."""
     key = F.col(by) if by else F.lit(0)
     vals = df.select(key.alias("__k"), F.col(col).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
     rng = vals.groupBy("__k").agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
     width = (F.col("__hi") - F.col("__lo")) / F.lit(bins)
-    staged = vals.join(F.broadcast(rng), "__k")
+    small = by is None or rng.count() <= MAX_BROADCAST_CLASSES
+    staged = vals.join(F.broadcast(rng) if small else rng, vals["__k"].eqNullSafe(rng["__k"])).drop(rng["__k"])
     raw_bin = F.floor((F.col("__v") - F.col("__lo")) / width).cast("int") + 1
     b = F.when(width == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
     agg = staged.withColumn("bin", b).withColumn("__w", width).groupBy("__k", "bin", "__lo", "__w").count()
@@ -68,7 +73,11 @@ def histogram(df: DataFrame, col: str, bins: int = 50, by: str | None = None) ->
 
 
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Quartiles, whiskers (last values within 1.5 IQR) and outlier count per class."""
+    """Quartiles, whiskers (last values within 1.5 IQR) and outlier count per class.
+
+    ``by`` is a class column with few values (a label): the quartiles of each class are
+    computed exactly and brought to the driver as the box-plot fences.
+    """
     q = grouped_percentiles(to_long(df, [col], group=by), [0.25, 0.5, 0.75])
     spark = df.sparkSession
     rows = [(g, v[0], v[1], v[2]) for g, v in q.items()]
