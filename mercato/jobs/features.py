@@ -15,19 +15,19 @@ AS_OF = FT.DEFAULT_AS_OF
 
 def rfm_table(spark: SparkSession, root: str) -> DataFrame:
     return staged_table(spark, root, "customer_metrics",
-                        lambda: FT.customer_rfm(inputs.sales(spark, root), AS_OF), layer="staging")
+                        lambda: FT.customer_rfm(inputs.sales(spark, root), AS_OF), layer="analytics")
 
 
 def propensity_table(spark: SparkSession, root: str) -> DataFrame:
     return staged_table(spark, root, "purchase_propensity_data",
                         lambda: FT.propensity_features(inputs.sales(spark, root), inputs.promos(spark, root),
-                                                       inputs.camps(spark, root), AS_OF), layer="staging")
+                                                       inputs.camps(spark, root), AS_OF), layer="analytics")
 
 
 def response_table(spark: SparkSession, root: str) -> DataFrame:
     return staged_table(spark, root, "promotion_response_data",
                         lambda: FT.response_features(inputs.sales(spark, root), inputs.promos(spark, root), AS_OF),
-                        layer="staging")
+                        layer="analytics")
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:

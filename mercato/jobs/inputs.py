@@ -9,6 +9,7 @@ report then starts from those files, as reports in a warehouse read its silver l
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.plans import cleaning, promotions
 from mercato.plans.campaigns import attribute_campaigns
@@ -29,7 +30,9 @@ def transactions(spark: SparkSession, root: str) -> DataFrame:
     """Silver transactions, published partitioned by transaction year."""
     return staged_table(spark, root, "transactions",
                         lambda: cleaning.clean_transactions(bronze(spark, root, "financial_transactions")),
-                        layer="silver", partition_by=["transaction_year"]).select(*cleaning.SILVER_TRANSACTION_COLS)
+                        layer="silver", partition_by=["transaction_year"]).select(
+        *[F.col(c).cast("int").alias(c) if c == "transaction_year" else F.col(c)
+          for c in cleaning.SILVER_TRANSACTION_COLS])
 
 
 def sales(spark: SparkSession, root: str) -> DataFrame:

@@ -291,3 +291,13 @@ def read_landing_files(spark: SparkSession, path: str, folder: str = "landing")
     rel = F.regexp_extract(F.col("path"), f"(/|^)({folder}/.*)$", 2)
     lines = raw.select(rel.alias("source_file"), F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
     return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+
+
+def load_files(spark: SparkSession, path: str, table: str, folder: str = "landing") -> DataFrame:
+    """Typed rows of one landing source read straight from its files under ``path``.
+
+    ``table`` is one of ``inventory``, ``store_locations`` (JSON) or
+    ``supplier_information``, ``employee_records`` (CSV); rejected lines are left out
+    (see :func:`rejects`).
+    """
+    return load_source(read_landing_files(spark, path, folder), table)
