@@ -61,8 +61,22 @@ def quarterly_sales(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF, years: int
                           F.col("transaction_quarter").alias("quarter")).agg(*core())
 
 
+def since(start: dt.date) -> Column:
+    """Sales on or after ``start``; the redundant year test lets a year-partitioned table skip old years."""
+    return (F.col("transaction_year") >= F.lit(start.year)) & (F.col("transaction_date") >= F.lit(start))
+
+
+def months_before(as_of: dt.date, months: int) -> dt.date:
+    """``as_of`` minus ``months`` calendar months (same day, clipped to the month's end)."""
+    total = as_of.year * 12 + as_of.month - 1 - months
+    year, month = divmod(total, 12)
+    month += 1
+    last = (dt.date(year + (month == 12), month % 12 + 1, 1) - dt.timedelta(days=1)).day
+    return dt.date(year, month, min(as_of.day, last))
+
+
 def monthly_sales_growth(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    recent = sales.filter(F.col("transaction_date") >= F.add_months(F.lit(as_of), -months))
+    recent = sales.filter(since(months_before(as_of, months)))
     agg = recent.groupBy(F.trunc("transaction_date", "month").alias("month_start")).agg(*core())
     return with_previous(agg, "revenue", ["month_start"], "prev_revenue", "growth_pct")
 
@@ -223,13 +237,12 @@ PERIODS = ("last_12_months", "last_24_months", "current_year", "all")
 
 
 def period_filter(period: str, as_of: dt.date) -> Column:
-    d = F.col("transaction_date")
     if period == "last_12_months":
-        return d >= F.add_months(F.lit(as_of), -12)
+        return since(months_before(as_of, 12))
     if period == "last_24_months":
-        return d >= F.add_months(F.lit(as_of), -24)
+        return since(months_before(as_of, 24))
     if period == "current_year":
-        return F.year(d) == F.lit(as_of.year)
+        return F.col("transaction_year") == F.lit(as_of.year)
     if period == "all":
         return F.lit(True)
     raise ValueError(f"unknown period {period!r}; expected one of {PERIODS}")
