@@ -1,4 +1,4 @@
--- Silver tables and attributed sales, shared by the reference queries.
+-- Silver tables and attributed sales, shared by the DuckDB check queries in this folder.
 WITH
 tx AS (
     SELECT transaction_id, transaction_date, trim(transaction_type, ' ') AS transaction_type,
