@@ -32,8 +32,3 @@ def with_previous(df: DataFrame, col: str, order: Sequence[str], prev_name: str,
     if growth_name:
         out = out.withColumn(growth_name, growth_pct(F.col(col), F.col(prev_name)))
     return out
-
-
-def first_by(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """The first row of small ``df`` under ``order`` (at most one row)."""
-    return df.orderBy(*order).limit(1)
