@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs import inputs
+from mercato.plans import cleaning as C
 from mercato.plans import promotions as P
 
 
@@ -33,6 +34,13 @@ def promotion_comparison(spark: SparkSession, root: str) -> DataFrame:
     return P.promotion_comparison(inputs.attributed_promotions(spark, root))
 
 
+def promotion_comparison_from_source(spark: SparkSession, root: str) -> DataFrame:
+    """The same comparison as one lazy plan over the landed tables, publishing nothing."""
+    sales = C.sales_of(C.clean_transactions(inputs.bronze(spark, root, "financial_transactions")))
+    promos = C.clean_promotions(inputs.bronze(spark, root, "promotions_data"))
+    return P.promotion_comparison(P.attribute_promotions(sales, promos))
+
+
 def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
     return P.promotion_lift(inputs.attributed_promotions(spark, root))
 

@@ -40,3 +40,9 @@ def test_attribution_and_history_do_not_depend_on_partitioning(spark, sf0001):
     ra = FT.response_features(one, promos)
     rb = FT.response_features(many, promos)
     assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0
+
+
+def test_flagship_from_source_equals_published_path(spark, sf0001):
+    direct = promotions.promotion_comparison_from_source(spark, sf0001).collect()
+    staged = promotions.promotion_comparison(spark, sf0001).collect()
+    assert sorted(map(tuple, direct)) == sorted(map(tuple, staged))
