@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs import inputs
 from mercato.plans import cleaning as C
-from mercato.sources.publish import publish
-
-SILVER = "silver"
+from mercato.jobs.staging import replace_silver as _publish_silver
 
 
 def _publish(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFrame:
-    return publish(spark, df, root, SILVER, name)
+    return _publish_silver(spark, root, name, df)
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Silver transactions (published once per session, partitioned by year)."""
-    return inputs.transactions(spark, root)
+    """Silver transactions, partitioned by year."""
+    df = C.clean_transactions(inputs.bronze(spark, root, "financial_transactions"))
+    return _publish_silver(spark, root, "transactions", inputs.by_year(df), ["transaction_year"])
 
 
 def clean_promotions(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.promos(spark, root)
+    return _publish(spark, root, C.clean_promotions(inputs.bronze(spark, root, "promotions_data")), "promotions")
 
 
 def clean_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.camps(spark, root)
+    return _publish(spark, root, C.clean_campaigns(inputs.bronze(spark, root, "marketing_campaigns")), "campaigns")
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -61,19 +60,3 @@ def clean_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_employees(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, root, C.clean_employees(inputs.employee_rows(spark, root)), "employees")
-
-
-# Silver tables in refresh order, with the job that rebuilds each.
-SILVER_JOBS = {
-    "transactions": clean_transactions,
-    "promotions": clean_promotions,
-    "campaigns": clean_campaigns,
-    "customers": clean_customers,
-    "reviews": clean_reviews,
-    "service_interactions": clean_service_interactions,
-    "inventory": clean_inventory,
-    "stores": clean_stores,
-    "shipments": clean_shipments,
-    "suppliers": clean_suppliers,
-    "employees": clean_employees,
-}

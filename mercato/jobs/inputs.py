@@ -29,10 +29,13 @@ def landing(spark: SparkSession, root: str) -> DataFrame:
 def transactions(spark: SparkSession, root: str) -> DataFrame:
     """Silver transactions, published partitioned by transaction year."""
     return staged_table(spark, root, "transactions",
-                        lambda: cleaning.clean_transactions(bronze(spark, root, "financial_transactions")),
-                        layer="silver", partition_by=["transaction_year"]).select(
-        *[F.col(c).cast("int").alias(c) if c == "transaction_year" else F.col(c)
-          for c in cleaning.SILVER_TRANSACTION_COLS])
+                        lambda: by_year(cleaning.clean_transactions(bronze(spark, root, "financial_transactions"))),
+                        layer="silver", partition_by=["transaction_year"])
+
+
+def by_year(tx: DataFrame, parts_per_year: int = 16) -> DataFrame:
+    """Rows dealt by year and a hash of the id, so each task writes few files and no year waits on one task."""
+    return tx.repartition(F.col("transaction_year"), F.pmod(F.xxhash64("transaction_id"), F.lit(parts_per_year)))
 
 
 def sales(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,8 @@ full cleaning run into silver.
 
 ``bronze_load`` writes the eleven bronze tables with their fixed schemas (each replaced
 whole), the quarantine table of rejected landing lines, and the post-load profiles.
-``silver_refresh`` runs the load, then rebuilds every silver table from the bronze
-tables it wrote (layer ``silver_from_bronze``).
+``silver_refresh`` runs the load, then rebuilds every silver table that the reports read
+from the bronze tables it wrote.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.jobs import inputs
+from mercato.jobs.staging import replace_silver
 from mercato.plans import cleaning as C
 from mercato.plans import quality as Q
-from mercato.session import output_path
 from mercato.sources import landing as L
 from mercato.sources.bronze import BRONZE_TABLES, TYPED_TABLES, columns, schema
-from mercato.sources.publish import publish
+from mercato.sources.publish import publish, read_published
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -33,9 +33,14 @@ LANDING_LOADS = {
 
 
 def _typed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed typed table with exactly its bronze schema (landing columns dropped)."""
+    """A landed typed table in its bronze schema.
+
+    Transactions keep the landing file and load time: cleaning needs the load time to
+    choose between re-sent rows.
+    """
     df = inputs.bronze(spark, root, name)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields])
+    fixed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields]
+    return df.select(*fixed, *[c for c in df.columns if c not in columns(name)])
 
 
 def bronze_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -56,7 +61,7 @@ def bronze_load(spark: SparkSession, root: str) -> DataFrame:
     counts = []
     written = {}
     for name, df in bronze_frames(spark, root).items():
-        table = publish(spark, df.select(*columns(name)), root, "bronze", name)
+        table = publish(spark, df, root, "bronze", name)
         written[name] = table
         counts.append((name, table.count(), int(rej_by_table.get(name, 0))))
     result = spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_rejected bigint")
@@ -108,8 +113,11 @@ def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
     bronze_load(spark, root)
     counts = []
     for silver, bronze, clean in SILVER_FROM_BRONZE:
-        src = spark.read.parquet(output_path(spark, root, "bronze", bronze))
-        table = publish(spark, clean(src), root, "silver_from_bronze", silver)
+        rows = clean(read_published(spark, root, "bronze", bronze))
+        if silver == "transactions":
+            table = replace_silver(spark, root, silver, inputs.by_year(rows), ["transaction_year"])
+        else:
+            table = replace_silver(spark, root, silver, rows)
         counts.append((silver, table.count()))
     result = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return publish(spark, result, root, "silver_checks", "row_counts")
@@ -120,13 +128,13 @@ def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     frames = bronze_frames(spark, root)
     bronze = Q.row_counts([(n, frames[n]) for n in BRONZE_TABLES], layer="bronze")
-    silver = Q.row_counts([
-        ("customer_demographics", C.clean_customers(frames["customer_demographics"], AS_OF)),
-        ("financial_transactions", inputs.transactions(spark, root)),
-        ("promotions", inputs.promos(spark, root)),
-        ("marketing_campaigns", inputs.camps(spark, root)),
-        ("product_reviews", C.clean_reviews(frames["product_reviews"])),
-    ], layer="silver")
+    silver = Q.silver_counts([
+        ("customer_demographics", frames["customer_demographics"], "customer_id"),
+        ("financial_transactions", C.complete_transactions(frames["financial_transactions"]), "transaction_id"),
+        ("promotions", C.complete_intervals(frames["promotions_data"], "promotion_id"), "promotion_id"),
+        ("marketing_campaigns", C.complete_intervals(frames["marketing_campaigns"], "campaign_id"), "campaign_id"),
+        ("product_reviews", C.complete_reviews(frames["product_reviews"]), "review_id"),
+    ])
     return bronze.unionByName(silver)
 
 

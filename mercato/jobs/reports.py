@@ -25,7 +25,7 @@ from mercato.plans import promotions as P
 from mercato.plans import response as R
 from mercato.plans import sales as S
 from mercato.session import output_path
-from mercato.sources.publish import export_csv, publish
+from mercato.sources.publish import export_csv, new_version, publish
 
 
 def _run(spark: SparkSession, root: str, run: str, reports: dict[str, Callable[[], DataFrame]]) -> DataFrame:
@@ -178,15 +178,17 @@ def marketing_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segmentation_run(spark: SparkSession, root: str) -> DataFrame:
     """Customers with cluster and RFM segment; exports them as CSV and publishes the
-    cluster profiles, cluster quality, k sweep and segment summary."""
+    cluster profiles, cluster separation, k sweep and segment summary."""
     rfm = rfm_table(spark, root)
     out = (rfm.select("customer_name", "region", "recency_days", "frequency", "monetary")
            .join(SJ.clusters(spark, root), "customer_name")
            .join(SJ.segments(spark, root).select("customer_name", "segment"), "customer_name"))
     table = publish(spark, out, root, "reports/customer_segmentation", "customer_segments")
     export_csv(table, output_path(spark, root, "exports", "customer_segments_csv"))
-    publish(spark, SJ.cluster_profiles(spark, root), root, "reports/customer_segmentation", "cluster_profiles")
-    publish(spark, SJ.cluster_quality(spark, root), root, "reports/customer_segmentation", "cluster_quality")
+    profiles = publish(spark, SJ.cluster_profiles(spark, root), root, "reports/customer_segmentation",
+                       "cluster_profiles")
+    export_csv(profiles, output_path(spark, root, "exports", "cluster_profiles_csv"))
+    publish(spark, SJ.cluster_separation(spark, root), root, "reports/customer_segmentation", "cluster_separation")
     publish(spark, SJ.kmeans_sweep(spark, root), root, "reports/customer_segmentation", "kmeans_sweep")
     publish(spark, SJ.segment_summary(spark, root), root, "reports/customer_segmentation", "segment_summary")
     return table
@@ -215,7 +217,7 @@ def promotion_response_run(spark: SparkSession, root: str) -> DataFrame:
     export_csv(RJ.feature_importance(spark, root), output_path(spark, root, "exports", "feature_importance_csv"))
     export_csv(RJ.discount_scenarios(spark, root), output_path(spark, root, "exports", "promotion_scenarios_csv"))
     export_csv(RJ.history_segment_lift(spark, root), output_path(spark, root, "exports", "lift_by_segment_csv"))
-    RJ.forest_model(spark, root).write().overwrite().save(output_path(spark, root, "models", "response_forest"))
+    RJ.forest_model(spark, root).save(new_version(output_path(spark, root, "models", "response_forest")))
     return board
 
 
@@ -229,10 +231,9 @@ def purchase_propensity_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train logistic regression and a random forest to predict a purchase in the next
     thirty days; report test-set AUC, accuracy, precision and recall per model."""
     df = propensity_table(spark, root)
-    flags = R.holdout_split(df, key="customer_name", seed=42)
     data = VectorAssembler(inputCols=PROPENSITY_INPUTS, outputCol="raw", handleInvalid="keep").transform(
-        df.join(flags, "customer_name").withColumn("label", F.col("will_purchase_next_30days").cast("double")))
-    train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
+        df.withColumn("label", F.col("will_purchase_next_30days").cast("double")))
+    train, test = R.split(data, key="customer_name", seed=42)
     scaler = StandardScaler(inputCol="raw", outputCol="features").fit(train)
     train, test = scaler.transform(train), scaler.transform(test)
     models = {

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.jobs.features import response_table
 from mercato.jobs.staging import staged_object, staged_table
@@ -18,11 +17,7 @@ def design(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_test(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    dm = design(spark, root)
-    flags = staged_table(spark, root, "response_split", lambda: R.holdout_split(response_table(spark, root),
-                                                                                seed=SEED))
-    j = dm.join(flags, "transaction_id")
-    return j.filter(~F.col("is_test")).drop("is_test"), j.filter(F.col("is_test")).drop("is_test")
+    return R.split(design(spark, root), seed=SEED)
 
 
 def forest_model(spark: SparkSession, root: str):
@@ -89,9 +84,7 @@ def history_segment_response(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _test_rows(spark: SparkSession, root: str) -> DataFrame:
-    rf = response_table(spark, root)
-    flags = R.holdout_split(rf, seed=SEED)
-    return rf.join(flags, "transaction_id").filter(F.col("is_test")).drop("is_test")
+    return R.split(response_table(spark, root), seed=SEED)[1]
 
 
 def history_segment_lift(spark: SparkSession, root: str) -> DataFrame:

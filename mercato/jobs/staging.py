@@ -2,7 +2,8 @@
 
 A feature table or fitted model used by several reports is built once per session
 and source: the table is published to the warehouse (so later steps read files, not
-a long lineage) and remembered for the rest of the session.
+a long lineage) and remembered for the rest of the session. Publishing a silver table
+anew forgets everything derived from that source, so later reports see the new data.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from mercato.sources.publish import publish
 
 _TABLES: dict[tuple, DataFrame] = {}
 _OBJECTS: dict[tuple, object] = {}
+SILVER = "silver"
 
 
 def _key(spark: SparkSession, root: str, name: str) -> tuple:
@@ -36,3 +38,15 @@ def staged_object(spark: SparkSession, root: str, name: str, build: Callable[[],
     if key not in _OBJECTS:
         _OBJECTS[key] = build()
     return _OBJECTS[key]
+
+
+def replace_silver(spark: SparkSession, root: str, name: str, df: DataFrame,
+                   partition_by: list[str] | None = None) -> DataFrame:
+    """Publish a new version of a silver table and forget what was derived from the old one."""
+    table = publish(spark, df, root, SILVER, name, partition_by)
+    app = spark.sparkContext.applicationId
+    for store in (_TABLES, _OBJECTS):
+        for key in [k for k in store if k[:2] == (app, root) and not k[2].startswith(f"{SILVER}/")]:
+            del store[key]
+    _TABLES[_key(spark, root, f"{SILVER}/{name}")] = table
+    return table

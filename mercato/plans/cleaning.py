@@ -44,10 +44,7 @@ TRANSACTION_COLS = ["transaction_id", "transaction_date", "transaction_type", "a
 def transaction_order(df: DataFrame) -> list[Column]:
     """The survivor order among rows of one transaction id: latest date, then latest
     load, then largest amount, then the other columns ascending with NULL last."""
-    order = [F.col("transaction_date").desc_nulls_last()]
-    if "loaded_at" in df.columns:
-        order.append(F.col("loaded_at").desc_nulls_last())
-    order.append(F.col("amount").desc_nulls_last())
+    order = [F.col(c).desc_nulls_last() for c in ("transaction_date", "loaded_at", "amount")]
     return order + tie_breakers(df, ["transaction_id", "transaction_date", "amount", "loaded_at"])
 
 
@@ -83,9 +80,13 @@ def sales_of(tx: DataFrame) -> DataFrame:
     return tx.filter(F.col("transaction_type") == F.lit("Sale"))
 
 
+def complete_intervals(df: DataFrame, key: str) -> DataFrame:
+    """Rows with an id and a start date on or before their end date."""
+    return df.filter(F.col(key).isNotNull() & (F.col("start_date") <= F.col("end_date")))
+
+
 def _interval_rows(df: DataFrame, key: str) -> DataFrame:
-    req = df.filter(F.col(key).isNotNull() & F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                    & (F.col("start_date") <= F.col("end_date")))
+    req = complete_intervals(df, key)
     order = [F.col("start_date").asc(), F.col("end_date").desc()]
     order += tie_breakers(df, [key, "start_date", "end_date"])
     return keep_first(req, [key], order)
@@ -136,9 +137,13 @@ def clean_customers(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def complete_reviews(df: DataFrame) -> DataFrame:
+    """Rows with an id, a product and a date."""
+    return df.dropna(subset=["review_id", "product_id", "review_date"])
+
+
 def clean_reviews(df: DataFrame) -> DataFrame:
-    req = df.filter(F.col("review_id").isNotNull() & F.col("product_id").isNotNull()
-                    & F.col("review_date").isNotNull())
+    req = complete_reviews(df)
     order = [F.col("review_date").desc()] + tie_breakers(df, ["review_id", "review_date"])
     kept = keep_first(req, ["review_id"], order)
     r = F.col("rating")

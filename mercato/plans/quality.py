@@ -26,6 +26,15 @@ def row_counts(tables: Sequence[tuple[str, DataFrame]], layer: str | None = None
     return out
 
 
+def silver_counts(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Rows that cleaning keeps per table: the distinct keys among its complete rows.
+
+    Only the key column is read and shuffled, never the rows.
+    """
+    keys = [(name, df.filter(F.col(key).isNotNull()).select(key).distinct()) for name, df, key in tables]
+    return row_counts(keys, layer="silver")
+
+
 def key_null_profile(specs: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
     """Per (table, key, column): rows, distinct non-null keys, rows where the column is NULL."""
     out = None

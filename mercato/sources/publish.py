@@ -1,24 +1,53 @@
-"""Writing tables: replace a published table whole, export CSV, list landing files."""
+"""Writing tables: versioned publication, CSV exports, listing landing files.
+
+A published table is a folder of versions. Every publication writes a new version folder
+and never touches an earlier one, so a session that is reading a table keeps its files
+while another session, in any process, publishes the table again. Readers resolve the
+newest complete version once, when they open the table. Old versions stay until the
+owner of the warehouse expires them.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import output_path
 
 
+def new_version(path: str) -> str:
+    """A version folder under ``path`` that no other writer uses; later ones sort later."""
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version under ``path``, or None."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
+    done = (n for n in names if n.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS")))
+    newest = next(done, None)
+    return newest and f"{path}/{newest}"
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the table as re-read.
+    """Write ``df`` as the new version of the Parquet table at ``path``; return it as re-read.
 
-    Returning the re-read table cuts the lineage: later steps start from the written
+    Returning the re-read version cuts the lineage: later steps start from the written
     files, which survive the loss of any executor.
     """
-    w = df.write.mode("overwrite")
+    version = new_version(path)
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    w.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
 def publish(spark: SparkSession, df: DataFrame, source_root: str, layer: str, name: str,
@@ -27,10 +56,20 @@ def publish(spark: SparkSession, df: DataFrame, source_root: str, layer: str, na
     return publish_table(df, output_path(spark, source_root, layer, name), partition_by)
 
 
+def read_published(spark: SparkSession, source_root: str, layer: str, name: str) -> DataFrame:
+    """The newest version of a published table."""
+    path = output_path(spark, source_root, layer, name)
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no published version under {path}")
+    return spark.read.parquet(version)
+
+
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV files with a header line, replacing ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return path
+    """Write ``df`` as CSV files with a header line in a new version folder; return that folder."""
+    version = new_version(path)
+    df.write.option("header", True).csv(version)
+    return version
 
 
 def files_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -1,23 +1,17 @@
 """Incremental ingestion of transaction landing files with Structured Streaming.
 
 Landing files (Parquet, the columns of the landed transactions table) are read as a
-file stream. Each micro-batch is merged into the silver transactions table by
-``foreachBatch``:
+file stream. Each micro-batch writes only its own rows:
 
 - incoming rows pass the silver row rules and are reduced to one row per id, with the
-  same choice as the batch cleaning job;
-- the silver table is partitioned by a hash bucket of the id, so a batch reads and
-  rewrites only the buckets it touches (dynamic partition overwrite); the merged buckets
-  are checkpointed first, so the rewrite never reads the files it replaces;
-- a winner is replaced only when the incoming row wins the choice against it, so
-  re-sent and late rows apply whenever they arrive, in any batch order;
-- the change each batch makes to daily sales per region (old winner out, new winner
-  in) is written as that batch's delta file, named by batch id and written before the
-  silver merge. A replayed batch keeps its first delta and redoes the (idempotent)
-  merge, so restarts never count a row twice. Daily sales are the sum of the deltas.
-
-Silver rows keep the raw landed values (``_raw``) that the choice compares, next to
-the repaired columns.
+  same choice as the batch cleaning job, and go to a folder named by the batch id;
+- a batch that is replayed after a stop finds its complete folder and leaves it, so no
+  row is lost or counted twice, and no earlier batch is ever rewritten;
+- readers choose the winner of each id among all batches. The choice is a total order on
+  the landed values, so late and re-sent rows apply whenever they arrive, in any batch
+  order, and the result equals batch cleaning of the whole table;
+- :func:`compact` reduces all batches so far to one row per id in a new folder, which
+  readers then use in place of those batches. Run it from time to time.
 """
 
 from __future__ import annotations
@@ -29,14 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators.dedupe import keep_first
-from mercato.plans.cleaning import (TRANSACTION_COLS, complete_transactions, repair_transactions,
+from mercato.plans.cleaning import (TRANSACTION_COLS, complete_transactions, repair_transactions, sales_of,
                                     transaction_order)
-from mercato.session import checkpoint_root
+from mercato.sources.publish import latest_version, new_version
 
 RAW_COLS = TRANSACTION_COLS + ["source_file", "loaded_at"]
-SILVER_COLS = ["transaction_id", "transaction_date", "transaction_type", "amount", "payment_method", "entity",
-               "region", "account_code", "transaction_year", "transaction_quarter", "transaction_month"]
-DEFAULT_BUCKETS = 64
 
 
 def landing_schema() -> T.StructType:
@@ -46,103 +37,77 @@ def landing_schema() -> T.StructType:
         "loaded_at timestamp")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _sale_contrib(df: DataFrame, sign: int) -> DataFrame:
-    """Daily (count, revenue) contribution of silver rows that are sales, with a sign."""
-    sales = df.filter(F.col("transaction_type") == F.lit("Sale"))
-    return sales.select("transaction_date", "region", F.lit(sign).cast("bigint").alias("sales_count"),
-                        (F.col("amount") * F.lit(sign)).cast("decimal(22,2)").alias("revenue"))
-
-
-class TransactionMerger:
-    """The ``foreachBatch`` function: merge one micro-batch into silver and log its delta."""
-
-    def __init__(self, silver_path: str, delta_path: str, buckets: int = DEFAULT_BUCKETS):
-        self.silver_path = silver_path
-        self.delta_path = delta_path
-        self.buckets = buckets
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checkpoint_root(spark)
-        incoming = complete_transactions(batch.select(*RAW_COLS))
-        incoming = keep_first(incoming, ["transaction_id"], transaction_order(incoming))
-        incoming = incoming.withColumn("_bucket", _bucket(self.buckets)).checkpoint()
-        touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        if _exists(spark, self.silver_path):
-            stored = (spark.read.parquet(self.silver_path).filter(F.col("_bucket").isin(touched))
-                      .select("_raw.*", "_bucket"))
-        else:
-            stored = incoming.limit(0)
-        stored = stored.checkpoint()
-        both = stored.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1)))
-        winners = keep_first(both, ["transaction_id"], transaction_order(both.drop("_src"))).checkpoint()
-        delta_file = f"{self.delta_path}/batch={batch_id}"
-        if not _exists(spark, f"{delta_file}/_SUCCESS"):
-            changed_ids = winners.filter(F.col("_src") == 1).select("transaction_id")
-            old = repair_transactions(stored.join(changed_ids, "transaction_id", "left_semi"))
-            new = repair_transactions(winners.filter(F.col("_src") == 1))
-            delta = (_sale_contrib(old, -1).unionByName(_sale_contrib(new, 1))
-                     .groupBy("transaction_date", "region").agg(F.sum("sales_count").alias("sales_count"),
-                                                                F.sum("revenue").alias("revenue")))
-            delta.write.mode("overwrite").parquet(delta_file)
-        staged = winners.withColumn("_raw", F.struct(*[F.col(c) for c in RAW_COLS]))
-        out = repair_transactions(staged, carry=["_raw", "_bucket"])
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.silver_path))
+def winners(rows: DataFrame) -> DataFrame:
+    """One landed row per transaction id, by the choice of the cleaning job."""
+    rows = complete_transactions(rows.select(*RAW_COLS))
+    return keep_first(rows, ["transaction_id"], transaction_order(rows))
+
+
+def _batch_path(state_dir: str, batch_id: int) -> str:
+    return f"{state_dir}/batches/{batch_id:012d}"
+
+
+def _compacted_path(state_dir: str, batch_id: int) -> str:
+    return f"{state_dir}/compacted/{batch_id:012d}"
+
+
+def _ids(spark: SparkSession, folder: str) -> list[int]:
+    """The batch ids under ``folder`` that have a completely written version, ascending."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(n) for n in names if n.isdigit() and latest_version(spark, f"{folder}/{n}"))
+
+
+def write_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """The ``foreachBatch`` step: write the batch's winners once."""
+    path = _batch_path(state_dir, batch_id)
+    if latest_version(batch.sparkSession, path) is None:
+        winners(batch).write.parquet(new_version(path))
+
+
+def landed_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest compacted table and the rows of every batch after it."""
+    upto = max(_ids(spark, f"{state_dir}/compacted"), default=-1)
+    paths = [_batch_path(state_dir, b) for b in _ids(spark, f"{state_dir}/batches") if b > upto]
+    paths += [_compacted_path(state_dir, upto)] if upto >= 0 else []
+    files = [latest_version(spark, p) for p in paths]
+    return spark.read.schema(landing_schema()).parquet(*files) if files else spark.createDataFrame([], landing_schema())
+
+
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Reduce everything ingested so far to one row per id, in a new folder."""
+    done = _ids(spark, f"{state_dir}/batches")
+    if done:
+        winners(landed_rows(spark, state_dir)).write.parquet(new_version(_compacted_path(state_dir, done[-1])))
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 20,
-                 buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
+                 available_now: bool = True):
     """Start the ingest stream; returns the running ``StreamingQuery``.
 
-    ``state_dir`` holds the silver table, the per-batch deltas and the stream checkpoint
-    (the committed progress a restart resumes from).
+    ``state_dir`` holds the batches and the stream checkpoint (the committed progress a
+    restart resumes from).
     """
     stream = (spark.readStream.schema(landing_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("recursiveFileLookup", "true").parquet(landing_dir))
-    merger = TransactionMerger(silver_path(state_dir), delta_path(state_dir), buckets)
-    writer = (stream.writeStream.foreachBatch(merger)
+    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, batch_id, state_dir))
               .option("checkpointLocation", os.path.join(state_dir, "_stream_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 20,
-               buckets: int = DEFAULT_BUCKETS) -> None:
+def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 20) -> None:
     """Process every landing file not yet committed, then stop."""
-    q = start_ingest(spark, landing_dir, state_dir, max_files_per_trigger, buckets, available_now=True)
-    q.awaitTermination()
-
-
-def silver_path(state_dir: str) -> str:
-    return os.path.join(state_dir, "silver_transactions")
-
-
-def delta_path(state_dir: str) -> str:
-    return os.path.join(state_dir, "daily_sales_deltas")
+    start_ingest(spark, landing_dir, state_dir, max_files_per_trigger, available_now=True).awaitTermination()
 
 
 def silver_transactions(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The silver transactions maintained by the stream (same columns as batch cleaning)."""
-    return spark.read.parquet(silver_path(state_dir)).select(*SILVER_COLS)
+    """The silver transactions ingested so far (same columns and rows as batch cleaning)."""
+    return repair_transactions(winners(landed_rows(spark, state_dir)))
 
 
 def daily_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Sales count and revenue per (date, region), summed over all committed batch deltas."""
-    deltas = spark.read.parquet(delta_path(state_dir))
-    agg = deltas.groupBy("transaction_date", "region").agg(
-        F.sum("sales_count").alias("sales_count"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
-    return agg.filter(F.col("sales_count") != 0)
+    """Sales count and revenue per (date, region) of everything ingested so far."""
+    return sales_of(silver_transactions(spark, state_dir)).groupBy("transaction_date", "region").agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("amount").cast("decimal(22,2)").alias("revenue"))
