@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import band, basket, grade, pct_of, round_double, round_mean
+from mercato.functions.columns import band, basket, grade, mean_dec, pct_of, round_double, round_mean
 from mercato.operators.interval_join import attach_intervals
 from mercato.operators.windows import with_previous, with_share
 
@@ -204,43 +204,52 @@ def campaign_type_sales(sc: DataFrame) -> DataFrame:
         round_mean("campaign_budget", 2).alias("avg_campaign_budget"))
 
 
-def overall_rates(camps: DataFrame) -> tuple[Decimal | None, Decimal | None]:
-    """Mean conversion rate over all campaigns, and mean of positive costs per acquisition."""
-    row = camps.agg(F.avg("conversion_rate").alias("r"),
-                    F.avg(F.when(F.col("cost_per_acquisition") > 0, F.col("cost_per_acquisition"))).alias("c")).first()
-    return row["r"], row["c"]
+def overall_sums(camps: DataFrame) -> dict[str, Decimal]:
+    """Sum and count of the conversion rates, and of the positive costs per acquisition.
 
+    Thresholds on a mean are tested as products with these, so no rounded mean decides.
+    """
+    cpa = F.when(F.col("cost_per_acquisition") > 0, F.col("cost_per_acquisition"))
+    row = camps.agg(F.sum("conversion_rate").alias("rate_sum"), F.count("conversion_rate").alias("rate_n"),
+                    F.sum(cpa).alias("cpa_sum"), F.count(cpa).alias("cpa_n")).first()
+    return {k: Decimal(v or 0) for k, v in row.asDict().items()}
 
-def _lit_or_null(v, typ: str) -> Column:
-    return F.lit(v).cast(typ) if v is not None else F.lit(None).cast(typ)
+
+def _exact(v: Column | Decimal, typ: str) -> Column:
+    return (F.lit(v) if isinstance(v, Decimal) else v).cast(typ)
 
 
 def campaigns_to_replicate(camps: DataFrame, factor: float = 1.5, n: int = 10) -> DataFrame:
-    r, c = overall_rates(camps)
-    rate_floor = _lit_or_null(None if r is None else r * Decimal(str(factor)), "decimal(38,12)")
-    cpa_cap = _lit_or_null(c, "decimal(38,12)")
-    kept = camps.filter((F.col("conversion_rate") > rate_floor) & (F.col("cost_per_acquisition") < cpa_cap))
-    out = kept.orderBy(F.col("conversion_rate").desc(), F.col("campaign_id").asc()).limit(n)
+    t = overall_sums(camps)
+    fast = (_exact(F.col("conversion_rate"), "decimal(5,4)") * _exact(t["rate_n"], "decimal(14,0)")
+            > _exact(t["rate_sum"] * Decimal(str(factor)), "decimal(30,8)"))
+    cheap = (_exact(F.col("cost_per_acquisition"), "decimal(24,8)") * _exact(t["cpa_n"], "decimal(13,0)")
+             < _exact(t["cpa_sum"], "decimal(38,8)"))
+    out = camps.filter(fast & cheap).orderBy(F.col("conversion_rate").desc(), F.col("campaign_id").asc()).limit(n)
     return out.select("campaign_id", "campaign_name", "campaign_type", "product_category", "target_audience",
                       "budget", _rate_pct().alias("conversion_pct"),
                       round_double(F.col("cost_per_acquisition"), 2).alias("cpa"))
 
 
-def _recommend(m: Column, r: Decimal | None, up: float, down: float, labels: tuple[str, str, str]) -> Column:
+def _recommend(total: dict[str, Decimal], up: float, down: float, labels: tuple[str, str, str]) -> Column:
+    """The label of a group whose mean rate lies above ``up`` or below ``down`` times the overall mean."""
     raise_label, cut_label, hold_label = labels
-    hi = _lit_or_null(None if r is None else r * Decimal(str(up)), "decimal(38,12)")
-    lo = _lit_or_null(None if r is None else r * Decimal(str(down)), "decimal(38,12)")
-    return F.when(m > hi, F.lit(raise_label)).when(m < lo, F.lit(cut_label)).otherwise(F.lit(hold_label))
+    own = _exact(F.sum("conversion_rate"), "decimal(18,4)") * _exact(total["rate_n"], "decimal(14,0)")
+    rows = _exact(F.count("conversion_rate"), "decimal(14,0)")
+
+    def bound(times: float) -> Column:
+        return _exact(total["rate_sum"] * Decimal(str(times)), "decimal(22,8)") * rows
+
+    return F.when(own > bound(up), raise_label).when(own < bound(down), cut_label).otherwise(hold_label)
 
 
 def budget_recommendation(camps: DataFrame, up: float = 1.2, down: float = 0.8,
                           labels: tuple[str, str, str] = ("raise 20%", "cut 20%", "hold")) -> DataFrame:
-    r, _ = overall_rates(camps)
-    agg = camps.groupBy("campaign_type").agg(F.sum("budget").alias("total_budget"), conv_pct(), avg_cpa(),
-                                             F.avg("conversion_rate").alias("__rate"))
+    advice = _recommend(overall_sums(camps), up, down, labels).alias("recommendation")
+    agg = camps.groupBy("campaign_type").agg(F.sum("budget").alias("total_budget"), conv_pct(), avg_cpa(), advice)
     agg = with_share(agg, "total_budget", "budget_share")
     return agg.select("campaign_type", "total_budget", "budget_share", "avg_conversion_pct", "avg_cpa",
-                      _recommend(F.col("__rate"), r, up, down, labels).alias("recommendation"))
+                      "recommendation")
 
 
 # Audience priority tiers by unrounded mean conversion rate.
@@ -257,18 +266,18 @@ def audience_priority(camps: DataFrame) -> DataFrame:
 def campaign_summary(camps: DataFrame) -> DataFrame:
     """One row, from one aggregate over the campaigns and their per-type and per-audience means."""
     by_type = camps.filter(F.col("campaign_type").isNotNull()).groupBy("campaign_type").agg(
-        F.avg("conversion_rate").alias("m"))
+        mean_dec("conversion_rate").alias("m"))
     by_aud = camps.filter(F.col("target_audience").isNotNull()).groupBy("target_audience").agg(
-        F.avg("conversion_rate").alias("m"))
+        mean_dec("conversion_rate").alias("m"))
     base = camps.select(F.lit("c").alias("kind"), F.lit(None).cast("string").alias("name"),
-                        F.lit(None).cast("decimal(38,12)").alias("m"), "budget", "conversion_rate",
+                        F.lit(None).cast("decimal(38,18)").alias("m"), "budget", "conversion_rate",
                         "cost_per_acquisition")
     nulls = [F.lit(None).cast("decimal(12,2)").alias("budget"), F.lit(None).cast("decimal(5,4)").alias("conversion_rate"),
              F.lit(None).cast("decimal(24,8)").alias("cost_per_acquisition")]
     t = by_type.select(F.lit("t").alias("kind"), F.col("campaign_type").alias("name"),
-                       F.col("m").cast("decimal(38,12)").alias("m"), *nulls)
+                       F.col("m").cast("decimal(38,18)").alias("m"), *nulls)
     a = by_aud.select(F.lit("a").alias("kind"), F.col("target_audience").alias("name"),
-                      F.col("m").cast("decimal(38,12)").alias("m"), *nulls)
+                      F.col("m").cast("decimal(38,18)").alias("m"), *nulls)
     both = base.unionByName(t).unionByName(a)
     is_c = F.col("kind") == "c"
     key = F.struct((-F.col("m")).alias("v"), F.col("name").alias("t"))

@@ -113,15 +113,14 @@ def _pair_cols(x: str, y: str) -> tuple[Column, Column]:
 
 def _corr_exprs(x: str, y: str, tag: str) -> list[Column]:
     a, b = _pair_cols(x, y)
-    return [F.covar_samp(a, b).alias(f"cov_{tag}"), F.stddev_samp(a).alias(f"sa_{tag}"),
-            F.stddev_samp(b).alias(f"sb_{tag}")]
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    r = F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+    return [F.when(varies, r).alias(f"r_{tag}")]
 
 
 def _corr_value(row, tag: str) -> float | None:
-    cov, sa, sb = row[f"cov_{tag}"], row[f"sa_{tag}"], row[f"sb_{tag}"]
-    if cov is None or not sa or not sb:
-        return None
-    return cov / (sa * sb)
+    """NULL when either side is constant over the rows where both are present."""
+    return row[f"r_{tag}"]
 
 
 # Numeric columns of the propensity table screened against the label.
@@ -147,13 +146,13 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = HEATMAP_COLS) -> Dat
     """All ordered pairs of ``cols`` with their Pearson correlation (long form)."""
     pairs = list(combinations(range(len(cols)), 2))
     exprs = [e for i, j in pairs for e in _corr_exprs(cols[i], cols[j], f"{i}_{j}")]
-    exprs += [F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{i}") for i, c in enumerate(cols)]
+    exprs += [(F.min(c) < F.max(c)).alias(f"varies_{i}") for i, c in enumerate(cols)]
     row = df.agg(*exprs).first()
     data = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
             if i == j:
-                val = 1.0 if row[f"sd_{i}"] else None
+                val = 1.0 if row[f"varies_{i}"] else None
             else:
                 a, b = min(i, j), max(i, j)
                 val = _corr_value(row, f"{a}_{b}")

@@ -82,8 +82,7 @@ def score_rfm(metrics: DataFrame) -> DataFrame:
 
 
 def customer_rfm(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    metrics = rfm_metrics(sales, as_of).persist()
-    return score_rfm(metrics)
+    return score_rfm(rfm_metrics(sales, as_of))
 
 
 # -- Purchase propensity -----------------------------------------------------------------
@@ -108,13 +107,18 @@ def propensity_features(sales: DataFrame, promos: DataFrame, camps: DataFrame,
     """
     cutoff = as_of - dt.timedelta(days=horizon)
     s = customer_sales(sales, as_of)
-    hist = s.filter(F.col("transaction_date") <= F.lit(cutoff))
-    base = hist.groupBy(F.col("entity").alias("customer_name")).agg(
-        _latest_region().alias("region"), F.count(F.lit(1)).alias("total_purchases"),
-        F.sum("amount").alias("__spent"), _mean_amount().alias("avg_transaction_value"),
-        F.max("transaction_date").alias("__last"), F.min("transaction_date").alias("__first"),
-        F.count_distinct(F.trunc("transaction_date", "month")).alias("active_months"))
-    base = base.filter((F.col("__spent") > 0) & (F.col("total_purchases") > 0))
+    past = F.col("transaction_date") <= F.lit(cutoff)
+    # Who counts as a customer is decided over all sales up to as_of; the history uses the earlier ones.
+    base = s.groupBy(F.col("entity").alias("customer_name")).agg(
+        F.max_by("region", F.when(past, F.struct("transaction_date", "transaction_id"))).alias("region"),
+        F.count_if(past).alias("total_purchases"), F.sum("amount").alias("__all_spent"),
+        F.sum(F.when(past, F.col("amount"))).alias("__spent"),
+        F.max(F.when(past, F.col("transaction_date"))).alias("__last"),
+        F.min(F.when(past, F.col("transaction_date"))).alias("__first"),
+        F.count_distinct(F.when(past, F.trunc("transaction_date", "month"))).alias("active_months"),
+        F.max(F.when(past, 0).otherwise(1)).alias("__buy"))
+    base = base.filter((F.col("__all_spent") > 0) & (F.col("total_purchases") > 0))
+    hist = s.filter(past)
     hsales = hist.select("transaction_id", "transaction_date", "amount", "entity", "region")
     pr = attach_intervals(hsales, promos.select("region", "start_date", "end_date", "promotion_id",
                                                 "discount_percentage"),
@@ -128,21 +132,18 @@ def propensity_features(sales: DataFrame, promos: DataFrame, camps: DataFrame,
     cm_agg = cm.groupBy(F.col("entity").alias("customer_name")).agg(
         F.count_distinct("campaign_id").alias("campaigns_exposed"),
         F.avg(F.col("conversion_rate").cast("double")).alias("__conv"))
-    future = (s.filter(F.col("transaction_date") > F.lit(cutoff))
-              .select(F.col("entity").alias("customer_name")).distinct().withColumn("__buy", F.lit(1)))
-    joined = (base.join(pr_agg, "customer_name", "left").join(cm_agg, "customer_name", "left")
-              .join(future, "customer_name", "left"))
+    joined = base.join(pr_agg, "customer_name", "left").join(cm_agg, "customer_name", "left")
     days = F.datediff(F.lit(cutoff), F.col("__last")).cast("int")
     return joined.select(
         "customer_name", "region", "total_purchases", F.col("__spent").cast("double").alias("total_spent"),
-        "avg_transaction_value",
+        (F.col("__spent").cast("double") / F.col("total_purchases").cast("double")).alias("avg_transaction_value"),
         F.datediff(F.col("__last"), F.col("__first")).cast("int").alias("customer_lifetime_days"),
         days.alias("days_since_last_purchase"), "active_months",
         F.coalesce(F.col("promotions_received"), F.lit(0).cast("bigint")).alias("promotions_received"),
         F.coalesce(F.col("__disc"), F.lit(0.0)).alias("avg_discount_received"),
         F.coalesce(F.col("campaigns_exposed"), F.lit(0).cast("bigint")).alias("campaigns_exposed"),
         F.coalesce(F.col("__conv"), F.lit(0.0)).alias("avg_campaign_conversion"),
-        F.coalesce(F.col("__buy"), F.lit(0)).cast("int").alias("will_purchase_next_30days"),
+        F.col("__buy").cast("int").alias("will_purchase_next_30days"),
         propensity_segment(days).alias("propensity_segment"))
 
 

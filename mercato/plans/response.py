@@ -61,14 +61,22 @@ def response_design_matrix(rf: DataFrame) -> DataFrame:
 
 
 def holdout_split(df: DataFrame, key: str = "transaction_id", seed: int = 42, test_buckets: int = 5) -> DataFrame:
-    """``is_test`` when the first 8 hex digits of md5('<seed>:<key>') are divisible by 5 (about 20%)."""
+    """Each key with its ``is_test`` flag (about one in ``test_buckets``)."""
+    return df.select(key, is_test(key, seed, test_buckets).alias("is_test"))
+
+
+def is_test(key: str = "transaction_id", seed: int = 42, test_buckets: int = 5) -> Column:
+    """Whether the first 8 hex digits of md5('<seed>:<key>') are divisible by ``test_buckets``.
+
+    The flag follows from the key alone, so a split is a filter and needs no join.
+    """
     h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, 8), 16, 10)
-    return df.select(key, (F.pmod(h.cast("bigint"), F.lit(test_buckets)) == 0).alias("is_test"))
+    return F.pmod(h.cast("bigint"), F.lit(test_buckets)) == 0
 
 
-def split(dm: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    flagged = dm.join(holdout_split(dm, seed=seed), "transaction_id")
-    return flagged.filter(~F.col("is_test")).drop("is_test"), flagged.filter(F.col("is_test")).drop("is_test")
+def split(df: DataFrame, key: str = "transaction_id", seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows."""
+    return df.filter(~is_test(key, seed)), df.filter(is_test(key, seed))
 
 
 # -- Linear models from the Gram matrix ---------------------------------------------------
@@ -144,20 +152,13 @@ def _vectors(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-# Smallest number of training sales in a tree leaf: at least 200, and at least 1% of the
-# training rows. Sale amounts are heavy-tailed (a few are huge); small leaves chase those
-# and predict worse than the training mean.
-MIN_LEAF_SALES = 200
-MIN_LEAF_SHARE = 0.01
-
-
-def leaf_size(train: DataFrame) -> int:
-    return max(MIN_LEAF_SALES, int(train.count() * MIN_LEAF_SHARE))
+# Smallest number of training sales in a tree leaf, the same at every data size. Sale amounts
+# are heavy-tailed (a few are huge), and smaller leaves chase single sales.
+MIN_LEAF_SALES = 50
 
 
 def fit_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42,
-               min_leaf: int | None = None):
-    min_leaf = min_leaf or leaf_size(train)
+               min_leaf: int = MIN_LEAF_SALES):
     est = RandomForestRegressor(featuresCol="features", labelCol="amount", numTrees=trees, maxDepth=depth,
                                 featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
                                 maxBins=32, minInstancesPerNode=min_leaf)
@@ -165,8 +166,7 @@ def fit_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int =
 
 
 def fit_boosted(train: DataFrame, iters: int = 100, depth: int = 5, rate: float = 0.1, seed: int = 42,
-                min_leaf: int | None = None):
-    min_leaf = min_leaf or leaf_size(train)
+                min_leaf: int = MIN_LEAF_SALES):
     # MLlib fits each tree to twice the residual (the gradient of squared error), so a
     # step of rate / 2 gives the usual learning rate ``rate``.
     est = GBTRegressor(featuresCol="features", labelCol="amount", maxIter=iters, maxDepth=depth,

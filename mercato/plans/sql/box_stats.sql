@@ -6,7 +6,7 @@ base AS (
            CAST(date_diff('day', min(transaction_date), max(transaction_date)) AS INTEGER) AS customer_lifetime_days,
            CAST(date_diff('day', max(transaction_date), DATE '2025-12-02') AS INTEGER) AS days_since_last_purchase,
            count(DISTINCT date_trunc('month', transaction_date)) AS active_months
-    FROM hist GROUP BY entity HAVING sum(amount) > 0),
+    FROM hist WHERE entity IN (SELECT entity FROM cs GROUP BY entity HAVING sum(amount) > 0) GROUP BY entity),
 pr AS (SELECT h.entity, count(DISTINCT p.promotion_id) AS n, avg(CAST(p.discount_percentage AS DOUBLE)) AS d
        FROM hist h JOIN promos p ON h.region = p.region AND h.transaction_date BETWEEN p.start_date AND p.end_date GROUP BY h.entity),
 cm AS (SELECT h.entity, count(DISTINCT c.campaign_id) AS n, avg(CAST(c.conversion_rate AS DOUBLE)) AS r

@@ -78,7 +78,7 @@ def test_kmeans_laws_on_customers(spark, sf0001):
     d = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2)
     assert (d[np.arange(len(x)), lab] <= d.min(axis=1) + 1e-9).all()
     assert [tuple(c) for c in cent] == sorted(tuple(c) for c in cent)
-    q = SJ.cluster_quality(spark, sf0001).first()
+    q = SJ.cluster_separation(spark, sf0001).first()
     spread = np.array([np.sqrt(((x[lab == k] - cent[k]) ** 2).sum(axis=1)).mean() for k in range(5)])
     db = np.mean([max((spread[i] + spread[j]) / np.linalg.norm(cent[i] - cent[j]) for j in range(5) if j != i)
                   for i in range(5)])
