@@ -29,8 +29,6 @@ from mercato.llm import word_encoder
 
 # Cost, in tokens of padding, of ending a sequence after a sentence and inside one.
 SENTENCE_PENALTY, BREAK_PENALTY = 4, 64
-# Ends inside a sentence are considered at every so many tokens of a text without sentence ends.
-BREAK_EVERY = 512
 # Tokens that are packed at a time.
 WINDOW_TOKENS = 1 << 20
 
@@ -43,10 +41,15 @@ def sentence_ends(tokenizer_file: str) -> np.ndarray:
     return np.array(sorted({i[0] for i in ids if len(i) == 1}), "<u4")
 
 
-def possible_ends(ids: np.ndarray, document_ends: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions after which a sequence may end, ascending, with the penalty of each."""
+def possible_ends(ids: np.ndarray, document_ends: np.ndarray, stops: np.ndarray,
+                  length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions after which a sequence may end, ascending, with the penalty of each.
+
+    Ends inside a sentence are considered four times per sequence length.
+    """
+    every = max(1, length // 4)
     penalty = np.full(len(ids) + 1, -1, np.int64)
-    penalty[BREAK_EVERY::BREAK_EVERY] = BREAK_PENALTY
+    penalty[every::every] = BREAK_PENALTY
     penalty[1:][np.isin(ids, stops)] = SENTENCE_PENALTY
     penalty[document_ends] = 0
     penalty[-1] = 0
@@ -110,7 +113,7 @@ class Packer:
         ids = np.concatenate([h[3] for h in self.held])
         ends = np.cumsum([len(h[3]) for h in self.held])
         whole = [h[1] + len(h[3]) == h[2] for h in self.held]
-        cuts = best_cuts(*possible_ends(ids, ends[whole], self.stops), self.length)
+        cuts = best_cuts(*possible_ends(ids, ends[whole], self.stops, self.length), self.length)
         tail = cuts[-2] if len(cuts) > 1 else 0
         if last:
             cuts = cuts[:-1] + list(tail + np.cumsum(powers_of_two(cuts[-1] - tail, self.length)))
