@@ -79,17 +79,25 @@ def _positions(lengths: Column) -> Column:
     return F.flatten(moved)
 
 
-def matches(text: Column, pattern: str, needs: str | None = None) -> Column:
-    """All leftmost, non-overlapping matches: start, end (code points), value and the text just before."""
-    gaps = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.zip_with(F.slice(gaps, 1, F.size(found)), found,
-                         lambda g, m: F.struct(F.length(g).alias("gap"), F.length(m).alias("size")))
+def search(text: Column, pattern: str, needs: str | None = None) -> tuple[Column, Column]:
+    """All leftmost, non-overlapping matches and the texts between them: the two passes over the text."""
+    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    if needs:
+        there = F.contains(text, F.lit(needs))
+        between = F.when(there, between).otherwise(F.array(F.lit("")))
+        found = F.when(there, found).otherwise(F.expr("cast(array() as array<string>)"))
+    return between, found
+
+
+def matches(between: Column, found: Column) -> Column:
+    """What :func:`search` found: start, end (code points), value and the text just before."""
+    gaps = F.slice(between, 1, F.size(found))
+    lengths = F.zip_with(gaps, found, lambda g, m: F.struct(F.length(g).alias("gap"), F.length(m).alias("size")))
     texts = F.zip_with(gaps, found, lambda g, m: F.struct(m.alias("value"), F.right(g, F.lit(CONTEXT_CHARS)).alias("before")))
-    out = F.zip_with(_positions(lengths), F.slice(texts, 1, F.size(found)), lambda p, t: F.struct(
+    out = F.zip_with(_positions(lengths), texts, lambda p, t: F.struct(
         p["start"].alias("start"), p["end"].alias("end"), t["value"].alias("value"), t["before"].alias("before")))
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)")
-    return F.when(F.contains(text, F.lit(needs)), out).otherwise(none) if needs else out
+    return F.when(F.size(found) > 0, out).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -186,14 +194,19 @@ def train_classifier(counts: dict[str, int], post: dict[str, float], steps: int
 def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row: the spans of personal data, those of the exact kinds apart from the judged ones."""
     body = F.coalesce(F.col(text), F.lit(""))
+    patterns = BASE_KINDS | {"number": NUMBER, "name": NAME}
+    # Searching is a step of its own, so that what follows reads its results and does not search again.
+    searched = docs.select(F.col(key).alias("key"), *[c.alias(f"{k}_{part}") for k, p in patterns.items()
+                           for part, c in zip(("between", "found"), search(body, p, NEEDS.get(k)))])
+    placed = searched.select(F.col("key").alias(key), *[
+        matches(F.col(f"{k}_between"), F.col(f"{k}_found")).alias(k) for k in patterns])
 
     def valid(kind: str) -> Column:
-        return F.filter(matches(body, BASE_KINDS[kind], NEEDS.get(kind)), lambda m: _valid(kind, m["value"])).alias(kind)
+        return F.filter(kind, lambda m: _valid(kind, m["value"])).alias(kind)
 
-    exact = docs.select(F.col(key), *map(valid, BASE_KINDS),
-        F.filter(matches(body, NUMBER), lambda m: ~m["before"].rlike(r"\+[0-9][ ().0-9-]*$")
-                 & ~(F.length(_digits(m["value"])).between(14, 19) & F.call_function("luhn_check", _digits(m["value"])))).alias("number"),
-        matches(body, NAME).alias("name"))
+    part_of_phone = r"\+[0-9][ ().0-9-]*$"
+    other = F.filter("number", lambda m: ~m["before"].rlike(part_of_phone) & ~_valid("card", m["value"]))
+    exact = placed.select(F.col(key), *map(valid, BASE_KINDS), other.alias("number"), "name")
     base = F.concat(*[_spans(F.col(k), k, i) for i, k in enumerate(BASE_KINDS)])
     judged = F.concat(_judged(F.col("number"), "number", 4, _number_votes), _judged(F.col("name"), "name", 5, _name_votes))
     found = materialize(exact.select(F.col(key), base.alias("base"), judged.alias("judged")))
