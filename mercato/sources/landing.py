@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 INVENTORY_PREFIX = "landing/inventory/"
@@ -32,12 +32,12 @@ LANDING_COLS = ["source_file", "line_number"]
 class Field:
     name: str
     kind: str  # 'text', 'whole', 'decimal', 'date'
-    limit: int | None = None  # text length limit
+    limit: int | None = None  # text length limit; None: any length
     precision: int = 0
     scale: int = 0
 
 
-def _text(name: str, limit: int) -> Field:
+def _text(name: str, limit: int | None = None) -> Field:
     return Field(name, "text", limit)
 
 
@@ -77,6 +77,41 @@ EMPLOYEE_FIELDS = [
     _text("region", 100), _text("country", 100), _text("email", 200),
 ]
 
+# CSV layouts of the tables that usually arrive typed.
+TABLE_FIELDS = {
+    "financial_transactions": [
+        _text("transaction_id", 50), _date("transaction_date"), _text("transaction_type", 50), _decimal("amount", 12, 2),
+        _text("payment_method", 50), _text("entity", 200), _text("region", 100), _text("account_code", 50),
+    ],
+    "promotions_data": [
+        _text("promotion_id", 50), _text("product_category", 100), _text("promotion_type", 100),
+        _decimal("discount_percentage", 5, 2), _date("start_date"), _date("end_date"), _text("region", 100),
+    ],
+    "marketing_campaigns": [
+        _text("campaign_id", 50), _text("campaign_name", 200), _text("campaign_type", 100), _text("product_category", 100),
+        _text("target_audience", 100), _date("start_date"), _date("end_date"), _text("region", 100),
+        _decimal("budget", 12, 2), _whole("reach"), _decimal("conversion_rate", 5, 4),
+    ],
+    "customer_demographics": [
+        _whole("customer_id"), _text("name", 100), _date("date_of_birth"), _text("gender", 20), _text("region", 100),
+        _text("country", 100), _text("city", 100), _text("marital_status", 50), _decimal("annual_income", 12, 2),
+    ],
+    "product_reviews": [
+        _whole("review_id"), _text("product_id", 50), _text("reviewer_id", 50), _text("reviewer_name", 100),
+        _whole("rating"), _date("review_date"), _text("review_title", 200), _text("review_text"),
+    ],
+    "customer_service_interactions": [
+        _text("interaction_id", 50), _date("interaction_date"), _text("interaction_type", 50), _text("issue_category", 100),
+        _text("description"), _whole("duration_minutes"), _text("resolution_status", 50), _text("follow_up_required", 10),
+        _whole("customer_satisfaction"),
+    ],
+    "logistics_and_shipping": [
+        _text("shipment_id", 50), _text("order_id", 50), _date("ship_date"), _date("estimated_delivery"),
+        _text("shipping_method", 50), _text("status", 50), _decimal("shipping_cost", 10, 2),
+        _text("destination_region", 100), _text("destination_country", 100), _text("carrier", 200),
+    ],
+}
+
 # Date layouts accepted in CSV files: ISO, US month/day/year, and day-month name-year.
 CSV_DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy"]
 JSON_DATE_FORMATS = ["yyyy-MM-dd"]
@@ -134,7 +169,7 @@ def _json_convert(v: Column, vtype: Column, f: Field) -> tuple[Column, Column]:
 def _csv_convert(s: Column, f: Field) -> tuple[Column, Column]:
     present = s.isNotNull()
     if f.kind == "text":
-        return s, ~present | (F.length(s) <= f.limit)
+        return s, F.lit(True) if f.limit is None else ~present | (F.length(s) <= f.limit)
     if f.kind == "whole":
         conv = F.when(s.rlike(_WHOLE_RE), s.try_cast("bigint"))
         return conv, ~present | conv.isNotNull()
@@ -209,16 +244,27 @@ SOURCES = {
 }
 
 
+def _table_lines(table: str):
+    """Predicate on a source file: it is the table's CSV file, or one of several in the table's folder."""
+    def test(c: Column) -> Column:
+        return (c == F.lit(f"landing/{table}.csv")) | c.startswith(f"landing/{table}/")
+    return test
+
+
+# CSV deliveries of the typed tables. They come as files only (see load_files).
+TABLE_SOURCES = {table: (_table_lines(table), fields, "csv") for table, fields in TABLE_FIELDS.items()}
+
+
 def parse_source(landing: DataFrame, table: str) -> DataFrame:
     """All non-header, non-blank lines of one source with typed values and reject reason."""
-    selector, fields, fmt = SOURCES[table]
+    selector, fields, fmt = (SOURCES | TABLE_SOURCES)[table]
     lines = landing.filter(selector(F.col("source_file")))
     return _parse_json(lines, fields) if fmt == "json" else _parse_csv(lines, fields)
 
 
 def load_source(landing: DataFrame, table: str) -> DataFrame:
     """Accepted rows of one landing source: source_file, line_number and the typed columns."""
-    fields = SOURCES[table][1]
+    fields = (SOURCES | TABLE_SOURCES)[table][1]
     parsed = parse_source(landing, table)
     return parsed.filter(F.col("reject_reason").isNull()).select(*LANDING_COLS, *[f.name for f in fields])
 
@@ -283,21 +329,26 @@ def read_landing_files(spark: SparkSession, path: str, folder: str = "landing")
 
     ``source_file`` is the file's path from the ``folder`` component on (for example
     ``landing/inventory/inventory-000.json``), which is how the loads above select their
-    files. Each file is read whole and split into numbered lines, so one file is handled
-    by one task; landing files are bounded in size, and many files spread over many tasks.
+    files. A large file is read in blocks by many tasks: the lines are counted per block
+    first, and each line's number is its place in its block after all earlier blocks.
     """
-    raw = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-           .select(F.col("_metadata.file_path").alias("path"), "value"))
-    rel = F.regexp_extract(F.col("path"), f"(/|^)({folder}/.*)$", 2)
-    lines = raw.select(rel.alias("source_file"), F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
-    return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+    raw = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    blocks = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return raw.join(shifts, ["path", "block"]).select(
+        F.regexp_extract("path", f"(/|^)({folder}/.*)$", 2).alias("source_file"),
+        (F.col("at") + F.col("shift")).alias("line_number"), "line")
 
 
 def load_files(spark: SparkSession, path: str, table: str, folder: str = "landing") -> DataFrame:
     """Typed rows of one landing source read straight from its files under ``path``.
 
-    ``table`` is one of ``inventory``, ``store_locations`` (JSON) or
-    ``supplier_information``, ``employee_records`` (CSV); rejected lines are left out
-    (see :func:`rejects`).
+    ``table`` is any bronze table: ``inventory`` and ``store_locations`` come as JSON, the
+    other nine as CSV, in ``<table>.csv`` or in several files in a folder ``<table>``, each
+    with a header line and without line breaks inside fields. Rejected lines are left out;
+    ``rejects(read_landing_files(spark, path), table)`` returns them with their reason.
     """
     return load_source(read_landing_files(spark, path, folder), table)
