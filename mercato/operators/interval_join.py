@@ -9,9 +9,9 @@ one month, so every (sale, interval) pair is produced once, and the exact date t
 stays as the join's residual condition.
 
 The interval side is reference data (hundreds to thousands of rows). It is broadcast
-only after its exploded size has been counted against a limit; beyond the limit the
-join shuffles on ``(region, month)``, which spreads even a hot region over many tasks,
-and adaptive execution may still pick a broadcast at run time.
+only after its exploded rows and their size have been measured against limits; beyond
+them the join shuffles on ``(region, day)``, which spreads even a hot region over many
+tasks, and adaptive execution may still pick a broadcast at run time.
 """
 
 from __future__ import annotations
@@ -21,12 +21,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest exploded interval table that is broadcast (rows of a few dozen bytes each).
+# Largest exploded interval table that is broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 _BIN = "__iv_month"
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` may go to every executor, by its row count and the length of its rows as JSON."""
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    return size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
+
+
 def explode_months(intervals: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
     """One row per interval and calendar month it touches, in column ``__iv_month``."""
     return intervals.withColumn(
@@ -53,15 +60,16 @@ def attach_intervals(facts: DataFrame, intervals: DataFrame, *, fact_key: str =
                   & (F.col(start) <= F.col(end)))
           .select(F.col(interval_key).alias("__iv_key"), F.col(start).alias("__iv_start"),
                   F.col(end).alias("__iv_end"), *keep))
-    iv = explode_months(iv, "__iv_start", "__iv_end")
-    n = iv.count()
-    if n <= max_broadcast_rows:
-        iv = F.broadcast(iv)
-    f = facts.withColumn("__fact_month", F.trunc(F.col(fact_date), "month"))
-    cond = ((f[fact_key] == iv["__iv_key"]) & (f["__fact_month"] == iv[_BIN])
-            & (f[fact_date] >= iv["__iv_start"]) & (f[fact_date] <= iv["__iv_end"]))
-    out = f.join(iv, cond, how)
-    return out.drop("__fact_month", "__iv_key", "__iv_start", "__iv_end", _BIN)
+    months = explode_months(iv, "__iv_start", "__iv_end")
+    if fits_broadcast(months, max_broadcast_rows):
+        side, fact_bin = F.broadcast(months), F.trunc(F.col(fact_date), "month")
+    else:
+        side, fact_bin = explode_days(iv, "__iv_start", "__iv_end", _BIN), F.col(fact_date)
+    f = facts.withColumn("__fact_bin", fact_bin)
+    cond = ((f[fact_key] == side["__iv_key"]) & (f["__fact_bin"] == side[_BIN])
+            & (f[fact_date] >= side["__iv_start"]) & (f[fact_date] <= side["__iv_end"]))
+    out = f.join(side, cond, how)
+    return out.drop("__fact_bin", "__iv_key", "__iv_start", "__iv_end", _BIN)
 
 
 def explode_days(intervals: DataFrame, start: str = "start_date", end: str = "end_date",
@@ -82,7 +90,6 @@ def attach_daily(facts: DataFrame, daily: DataFrame, *, fact_key: str = "region"
     bounded by the reference data (intervals times their length); it is broadcast only
     when counted under the limit, otherwise both sides shuffle on ``(region, date)``.
     """
-    n = daily.count()
-    side = F.broadcast(daily) if n <= max_broadcast_rows else daily
+    side = F.broadcast(daily) if fits_broadcast(daily, max_broadcast_rows) else daily
     cond = (facts[fact_key] == side[daily_key]) & (facts[fact_date] == side[daily_day])
     return facts.join(side, cond, how).drop(daily_key, daily_day)

@@ -197,15 +197,15 @@ def test_binned_join_matches_brute_force(spark):
                                 region=["N", "S"][i % 2]))
     sales = C.clean_transactions(tx(spark, sales_rows))
     promos = spark.createDataFrame(promo_rows, PROMO)
-    got = sorted((r["transaction_id"], r["promotion_id"] or "") for r in attach_intervals(
-        sales, promos.select("region", "start_date", "end_date", "promotion_id"),
-        interval_cols=["promotion_id"]).select("transaction_id", "promotion_id").collect())
+    broadcast, shuffled = [sorted((r["transaction_id"], r["promotion_id"] or "") for r in attach_intervals(
+        sales, promos.select("region", "start_date", "end_date", "promotion_id"), interval_cols=["promotion_id"],
+        max_broadcast_rows=limit).select("transaction_id", "promotion_id").collect()) for limit in (1_000_000, 0)]
     want = []
     for s in sales.collect():
         hits = [p[0] for p in promo_rows if s["region"] is not None and p[6] == s["region"]
                 and p[4] <= s["transaction_date"] <= p[5]]
         want += [(s["transaction_id"], h) for h in hits] or [(s["transaction_id"], "")]
-    assert got == sorted(want)
+    assert broadcast == shuffled == sorted(want)
 
 
 def test_zero_day_promotion_has_no_revenue_per_day(spark):
