@@ -69,6 +69,10 @@ def inventory_rows(spark: SparkSession, root: str) -> DataFrame:
     return landing_src.inventory_json_load(landing(spark, root))
 
 
+def inventory(spark: SparkSession, root: str) -> DataFrame:
+    return staged_table(spark, root, "inventory", lambda: cleaning.clean_inventory(inventory_rows(spark, root)), layer="silver")
+
+
 def store_rows(spark: SparkSession, root: str) -> DataFrame:
     return landing_src.store_json_load(landing(spark, root))
 
