@@ -6,7 +6,8 @@ the votes per host. Every page is then read again: its text comes from the conta
 its host's winning path, or from its own best one where that path is missing. A page whose
 own layout misleads (a long notice, a short article) is thus put right by its neighbours.
 
-Votes are added up before they are shuffled, so a host may hold any share of the pages.
+Votes are added up before they are shuffled, and the pages of a host are dealt over several
+parts for the second reading, so a host may hold any share of the pages.
 """
 
 from __future__ import annotations
@@ -156,7 +157,8 @@ def agreed_paths(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     return counts.groupBy("host").agg(F.min_by("path", F.struct(-F.col("count"), F.col("path"))).alias("path"))
 
 
-def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: str = "page_id") -> DataFrame:
+def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: str = "page_id",
+                 parts_per_host: int = 64) -> DataFrame:
     """Per page: its main text and how many characters that has.
 
     A null or empty page has an empty text. A page without a host, or whose host never
@@ -169,6 +171,8 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: st
             yield pd.Series([main_text(t, p) for t, p in zip(texts, paths)], dtype=object)
 
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"),
-                        F.coalesce(host(F.col(url)), F.lit("")).alias("host"))
-    found = rows.join(agreed_paths(pages, url, html), "host", "left").select("key", "url", read("html", "path").alias("text"))
+                        F.coalesce(host(F.col(url)), F.lit("")).alias("host"),
+                        F.pmod(F.xxhash64(key, url, html), F.lit(parts_per_host)).alias("part"))
+    paths = agreed_paths(pages, url, html).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts_per_host - 1)).cast("array<bigint>")))
+    found = rows.join(paths, ["host", "part"], "left").select("key", "url", read("html", "path").alias("text"))
     return found.select(F.col("key").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))
