@@ -14,6 +14,8 @@ for several groups at once (groups are columns of a table, or classes of a label
    thousand distinct values however many rows share them, and a running count over
    that small table gives the exact value at each rank.
 
+The brackets of a group travel as one array, so no pass repeats a value per rank.
+
 Only the requested numbers reach the driver.
 """
 
@@ -24,7 +26,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 APPROX_ACCURACY = 10_000
 
@@ -51,53 +52,52 @@ def _ranks_for(n: int, probs: Sequence[float]) -> list[int]:
     return sorted(out)
 
 
+def _with_brackets(vals: DataFrame, plan: dict[str | None, list[tuple]]) -> DataFrame:
+    """Each value with the array of its group's brackets: rank, bounds, and values below the lower one."""
+    rows = vals.sparkSession.createDataFrame(
+        list(plan.items()), "g string, brackets array<struct<r:bigint,lo:double,hi:double,below:bigint>>")
+    return vals.join(F.broadcast(rows), vals[_G].eqNullSafe(rows["g"])).drop("g")
+
+
 def grouped_percentiles(long: DataFrame, probs: Sequence[float],
                         accuracy: int = APPROX_ACCURACY) -> dict[str | None, list[float | None]]:
     """Percentiles with linear interpolation (position ``p * (n - 1)``) per group of a
     long-form ``(__g, __v)`` table. NULL values are ignored; an empty group gives None."""
-    spark = long.sparkSession
     vals = long.filter(F.col(_V).isNotNull())
     d = 3.0 / accuracy
     fracs = sorted({min(1.0, max(0.0, p + s * d)) for p in probs for s in (-1, 1)})
     stats = vals.groupBy(_G).agg(
         F.count(F.lit(1)).alias("n"), F.min(_V).alias("lo"), F.max(_V).alias("hi"),
         F.percentile_approx(_V, F.array(*[F.lit(f) for f in fracs]), accuracy).alias("q")).collect()
-    plan = []
+    plan: dict[str | None, list[tuple]] = {}
     info = {}
     for row in stats:
         g, n = row[_G], row["n"]
         q = dict(zip(fracs, row["q"]))
         info[g] = (n, row["lo"], row["hi"])
+        plan[g] = []
         for r in _ranks_for(n, probs):
             p = r / (n - 1) if n > 1 else 0.0
             lo = q[min(fracs, key=lambda f: abs(f - max(0.0, p - d)))]
             hi = q[min(fracs, key=lambda f: abs(f - min(1.0, p + d)))]
-            lo, hi = min(lo, hi), max(lo, hi)
-            plan.append((g, r, float(lo), float(hi)))
+            plan[g].append((r, float(min(lo, hi)), float(max(lo, hi)), 0))
     if not plan:
         return {}
-    schema = T.StructType([T.StructField(_G, T.StringType()), T.StructField("r", T.LongType()),
-                           T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())])
-    plan_df = F.broadcast(spark.createDataFrame(plan, schema))
-    on = vals[_G].eqNullSafe(plan_df[_G])
-    checks = (vals.join(plan_df, on).groupBy(plan_df[_G], "r")
-              .agg(F.count_if(F.col(_V) < F.col("lo")).alias("b"), F.count_if(F.col(_V) <= F.col("hi")).alias("u"))
-              .collect())
-    fixed = []
-    for row in checks:
-        g, r, b, u = row[_G], row["r"], row["b"], row["u"]
+    most = max(map(len, plan.values()))
+    counts = [F.count_if(test).alias(f"{name}{i}") for i in range(most) for name, test in (
+        ("below", F.col(_V) < F.get("brackets", F.lit(i))["lo"]), ("upto", F.col(_V) <= F.get("brackets", F.lit(i))["hi"]))]
+    for row in _with_brackets(vals, plan).groupBy(_G).agg(*counts).collect():
+        g = row[_G]
         _, lo_g, hi_g = info[g]
-        lo, hi = next((x[2], x[3]) for x in plan if x[0] == g and x[1] == r)
-        if b > r:
-            lo, b = lo_g, 0
-        if u < r + 1:
-            hi = hi_g
-        fixed.append((g, r, float(lo), float(hi), int(b)))
-    schema2 = T.StructType(schema.fields + [T.StructField("b", T.LongType())])
-    plan2 = F.broadcast(spark.createDataFrame(fixed, schema2))
-    cand = (vals.join(plan2, vals[_G].eqNullSafe(plan2[_G]))
-            .filter((F.col(_V) >= F.col("lo")) & (F.col(_V) <= F.col("hi")))
-            .groupBy(plan2[_G].alias("g"), "r", "b", F.col(_V).alias("v")).count())
+        for i, (r, lo, hi, _) in enumerate(plan[g]):
+            below, upto = row[f"below{i}"], row[f"upto{i}"]
+            if below > r:
+                lo, below = float(lo_g), 0
+            plan[g][i] = (r, lo, hi if upto > r else float(hi_g), below)
+    hits = F.filter("brackets", lambda x: (F.col(_V) >= x["lo"]) & (F.col(_V) <= x["hi"]))
+    cand = (_with_brackets(vals, plan).select(F.col(_G).alias("g"), F.col(_V).alias("v"), hits.alias("hits"))
+            .filter(F.size("hits") > 0).groupBy("g", "v", "hits").count()
+            .select("g", "v", "count", F.explode("hits").alias("x")).select("g", "v", "count", "x.r", F.col("x.below").alias("b")))
     w = Window.partitionBy("g", "r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     picked = (cand.withColumn("cum", F.sum("count").over(w) + F.col("b"))
               .filter(F.col("cum") >= F.col("r") + 1).groupBy("g", "r").agg(F.min("v").alias("v")).collect())
