@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs import inputs
@@ -48,8 +50,8 @@ def yearly_campaign_investment(spark: SparkSession, root: str) -> DataFrame:
     return M.yearly_campaign_investment(_c(spark, root))
 
 
-def quarterly_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return M.quarterly_campaigns(_c(spark, root))
+def quarterly_campaigns(spark: SparkSession, root: str, as_of: dt.date = M.DEFAULT_AS_OF) -> DataFrame:
+    return M.quarterly_campaigns(_c(spark, root), as_of)
 
 
 def regional_campaign_rank(spark: SparkSession, root: str) -> DataFrame:

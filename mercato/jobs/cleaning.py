@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs import inputs
@@ -27,8 +29,8 @@ def clean_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, root, C.clean_campaigns(inputs.bronze(spark, root, "marketing_campaigns")), "campaigns")
 
 
-def clean_customers(spark: SparkSession, root: str) -> DataFrame:
-    df = C.clean_customers(inputs.bronze(spark, root, "customer_demographics"))
+def clean_customers(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    df = C.clean_customers(inputs.bronze(spark, root, "customer_demographics"), as_of)
     return _publish(spark, root, df, "customers")
 
 
@@ -58,5 +60,5 @@ def clean_suppliers(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, root, C.clean_suppliers(inputs.supplier_rows(spark, root)), "suppliers")
 
 
-def clean_employees(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, root, C.clean_employees(inputs.employee_rows(spark, root)), "employees")
+def clean_employees(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    return _publish(spark, root, C.clean_employees(inputs.employee_rows(spark, root), as_of), "employees")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs import inputs
@@ -9,37 +11,42 @@ from mercato.jobs.staging import staged_table
 from mercato.plans import exploration as E
 from mercato.plans import features as FT
 
-# Feature tables are built for this date; sales after it are ignored.
+# Feature tables are built for this date unless another is given; sales after it are ignored.
 AS_OF = FT.DEFAULT_AS_OF
 
 
-def rfm_table(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "customer_metrics",
-                        lambda: FT.customer_rfm(inputs.sales(spark, root), AS_OF), layer="analytics")
+def _dated(name: str, as_of: dt.date) -> str:
+    """The name of a feature table; one of another date than the usual one never replaces it."""
+    return name if as_of == AS_OF else f"{name}_{as_of:%Y%m%d}"
+
+
+def rfm_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return staged_table(spark, root, _dated("customer_metrics", as_of),
+                        lambda: FT.customer_rfm(inputs.sales(spark, root), as_of), layer="analytics")
 
 
-def propensity_table(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "purchase_propensity_data",
+def propensity_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return staged_table(spark, root, _dated("purchase_propensity_data", as_of),
                         lambda: FT.propensity_features(inputs.sales(spark, root), inputs.promos(spark, root),
-                                                       inputs.camps(spark, root), AS_OF), layer="analytics")
+                                                       inputs.camps(spark, root), as_of), layer="analytics")
 
 
-def response_table(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "promotion_response_data",
-                        lambda: FT.response_features(inputs.sales(spark, root), inputs.promos(spark, root), AS_OF),
+def response_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return staged_table(spark, root, _dated("promotion_response_data", as_of),
+                        lambda: FT.response_features(inputs.sales(spark, root), inputs.promos(spark, root), as_of),
                         layer="analytics")
 
 
-def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return rfm_table(spark, root)
+def customer_rfm(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return rfm_table(spark, root, as_of)
 
 
-def propensity_features(spark: SparkSession, root: str) -> DataFrame:
-    return propensity_table(spark, root)
+def propensity_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return propensity_table(spark, root, as_of)
 
 
-def response_features(spark: SparkSession, root: str) -> DataFrame:
-    return response_table(spark, root)
+def response_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return response_table(spark, root, as_of)
 
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:

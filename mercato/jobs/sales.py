@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs import inputs
@@ -20,12 +22,12 @@ def yearly_sales_growth(spark: SparkSession, root: str) -> DataFrame:
     return S.yearly_sales_growth(inputs.sales(spark, root))
 
 
-def quarterly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return S.quarterly_sales(inputs.sales(spark, root))
+def quarterly_sales(spark: SparkSession, root: str, as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
+    return S.quarterly_sales(inputs.sales(spark, root), as_of)
 
 
-def monthly_sales_growth(spark: SparkSession, root: str) -> DataFrame:
-    return S.monthly_sales_growth(inputs.sales(spark, root))
+def monthly_sales_growth(spark: SparkSession, root: str, as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
+    return S.monthly_sales_growth(inputs.sales(spark, root), as_of)
 
 
 def sales_seasonality(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +46,8 @@ def top_entities(spark: SparkSession, root: str) -> DataFrame:
     return S.top_entities(inputs.sales(spark, root))
 
 
-def regional_sales_growth(spark: SparkSession, root: str) -> DataFrame:
-    return S.regional_sales_growth(inputs.sales(spark, root))
+def regional_sales_growth(spark: SparkSession, root: str, as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
+    return S.regional_sales_growth(inputs.sales(spark, root), as_of)
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -84,8 +86,10 @@ def dash_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     return S.dash_sales_kpis(inputs.sales(spark, root))
 
 
-def dash_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return S.dash_monthly_sales(inputs.sales(spark, root))
+def dash_monthly_sales(spark: SparkSession, root: str, period: str = "last_12_months",
+                       as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
+    """Monthly sales of a period: ``last_12_months``, ``last_24_months``, ``current_year`` or ``all``."""
+    return S.dash_monthly_sales(inputs.sales(spark, root), period, as_of)
 
 
 def dash_regional_sales(spark: SparkSession, root: str) -> DataFrame:
