@@ -5,6 +5,8 @@ of the best one, written as tags and classes without numbers (``div.post-#``). S
 the votes per host. Every page is then read again: its text comes from the container at
 its host's winning path, or from its own best one where that path is missing. A page whose
 own layout misleads (a long notice, a short article) is thus put right by its neighbours.
+As an article may lie in several containers, the page then adds what stands around that one
+and belongs to it: the rest of its article element, or running text beside it.
 
 Votes are added up before they are shuffled, and the pages of a host are dealt over several
 parts for the second reading, so a host may hold any share of the pages.
@@ -32,6 +34,7 @@ CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
                   "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 PARAGRAPHS = {"p", "pre", "blockquote", "li", "dd"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|notification|alert|popup|modal|"
     r"menu|nav\w*|breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|disqus|replies|respond|shar(?:e|ing)|social|"
@@ -131,12 +134,38 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, str, int]]) -> tuple
     return max(scores, key=lambda p: (scores[p], p), default=None)
 
 
+def whole_article(blocks: list[tuple[tuple[str, ...], str, str, int]], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The article element around a container, or else its farthest parent that adds running text and few links.
+
+    The ``div`` elements right below the body are parts of the page, not of its article, and add nothing.
+    """
+    for depth, step in enumerate(path, 1):
+        if step.split(".")[0] == "article":
+            return path[:depth]
+    beside: dict[int, list[int]] = {}  # by the depth of the parent: characters, and those of running text
+    for steps, tag, text, linked in blocks:
+        depth = next((i for i, (a, b) in enumerate(zip(steps, path)) if a != b), min(len(steps), len(path)))
+        if 0 < depth < len(path):
+            counts = beside.setdefault(depth, [0, 0])
+            counts[0] += len(text)
+            part_of_page = path[depth - 1].split(".")[0] == "body" and len(steps) > depth and steps[depth].split(".")[0] == "div"
+            if len(steps) == depth or tag in PARAGRAPHS | HEADINGS and not part_of_page:
+                counts[1] += len(text) - linked
+    widest = len(path)
+    for depth in sorted(beside, reverse=True):
+        if 2 * beside[depth][1] <= beside[depth][0]:
+            break
+        widest = depth
+    return path[:widest]
+
+
 def main_text(html: str, agreed: str | None) -> str:
-    """The blocks of the container at the agreed path, or else of the page's best one, one per line."""
+    """The blocks of the article around the agreed path, or else around the page's best container, one per line."""
     blocks = read_blocks(html)
     path = tuple(agreed.split(">")) if agreed else None
     if path is None or all(b[0][:len(path)] != path for b in blocks):
         path = best_container(blocks) or ()
+    path = whole_article(blocks, path)
     return "\n".join(text for steps, _, text, _ in blocks if steps[:len(path)] == path)
 
 

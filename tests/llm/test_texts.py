@@ -99,6 +99,23 @@ def test_pages_of_a_host_agree(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got)
 
 
+LONG = "A sentence of the made-up article. " * 9
+
+
+@pytest.mark.parametrize("body", [
+    "<article><h1>Head</h1><p>Lead</p><div class='entry-content'><p>{0}</p></div></article>",
+    "<main><h1>Head</h1><p>Lead</p><div class='text'><div><p>{0}</p></div></div></main>",
+    "<section class='intro'><h1>Head</h1><p>Lead</p></section><section class='body'><p>{0}</p></section>",
+    "<div id='page'><div class='intro'><h1>Head</h1><p>Lead</p></div><div class='body'><p>{0}</p></div></div>"
+    "<div class='more'><p>Other things</p></div>",
+    "<div><div class='top'><h1>Head</h1><p>Lead</p></div><div class='body'><p>{0}</p></div></div><ul><li><a>Other things</a></ul>",
+])
+def test_articles_in_several_containers_are_whole(spark, body):
+    rows = [(i, f"https://a.example.com/{i}", f"<body>{body.format(LONG)}</body>") for i in range(3)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in got] == [f"Head\nLead\n{LONG.strip()}"] * 3
+
+
 def test_toxicity_is_learned_and_held_out(spark, documents):
     words = ["thing", "house", "walks", "green", "slow", "river"]
     rng = np.random.default_rng(1)
