@@ -15,7 +15,8 @@ parts for the second reading, so a host may hold any share of the pages.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from html import unescape
 
@@ -39,6 +40,14 @@ NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|notification|alert|popup|modal|"
     r"menu|nav\w*|breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|disqus|replies|respond|shar(?:e|ing)|social|"
     r"related|recommended|newsletter|subscribe|signup|login|search|pagination|pager)(?:[\s_-]|$)", re.I)
+# Names that say what a layout has, not what the element is: has-sidebar, no-left-sidebar, content-sidebar-wrap.
+LAYOUT = re.compile(
+    r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-]+(?:(?:left|right|both|top|sticky|fixed|main|primary)[_-]+)?[a-z]+|"
+    r"content[_-]+[a-z]+[_-]+wrap(?:per)?)(?=[\s_-]|$)", re.I)
+# Names of noise with running text of its own, which may be longer than the article.
+TALK = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notices?|notification|alert|popup|modal|comments?|disqus|"
+    r"replies|respond|related|recommended|newsletter|subscribe|signup|login)(?:[\s_-]|$)", re.I)
 ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|alert|dialog)", re.I)
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|"
@@ -47,23 +56,68 @@ NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
 
 
 @lru_cache(20_000)
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """The step of an element in a path, and whether it holds something else than the article."""
+def _element(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The step of an element in a path, whether it looks like noise, and whether such noise has running text of its own."""
     names = ["".join(m) for m in NAMED.findall(attributes)] if attributes else []
     step = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for n in names for c in n.split()})])
     whole = tag in ("html", "body", "article", "main")
+    names = [LAYOUT.sub("", n) for n in names]
     noise = tag in DROPPED or not whole and (any(map(NOISE.search, names)) or bool(ROLES.search(attributes)))
-    return step, noise
+    talk = tag in DROPPED - {"form"} or any(map(TALK.search, names)) or bool(ROLES.search(attributes))
+    return step, noise, talk
+
+
+@dataclass
+class Region:
+    """An element that looks like noise (or the page), and what it holds outside such elements further in."""
+
+    parent: int
+    talk: bool
+    in_article: bool
+    text: float = 0
+    mains: int = 0
+    articles: int = 0
+    titles: int = 0
+
+
+def wrappers(regions: list[Region]) -> set[int]:
+    """The regions that are no noise, as the page's article lies in them; the first region is the page."""
+    total = [replace(r) for r in regions]
+    for r in reversed(total[1:]):
+        for name in ("text", "mains", "articles", "titles"):
+            setattr(total[r.parent], name, getattr(total[r.parent], name) + getattr(r, name))
+    kept = {0}
+    text, marked = regions[0].text, regions[0].mains + regions[0].articles
+    for i, (own, held) in enumerate(zip(regions, total)):
+        if not i or own.parent not in kept:
+            continue
+        most = 2 * held.text > total[0].text
+        article = not marked and (held.mains or held.articles and (most or held.articles == 1 and not own.talk))
+        beside = marked and not own.in_article
+        if article or most and not own.talk and not beside and (held.titles or 10 * text < held.text):
+            kept.add(i)
+            text, marked = text + own.text, marked + own.mains + own.articles
+    return kept - {0}
 
 
 def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, str, int]]:
     """The blocks of a page in order: path of the enclosing elements, innermost tag, text, characters in links."""
+    tokens = TOKEN.findall(html)
+    blocks, regions = _read(tokens, frozenset())
+    kept = wrappers(regions)
+    return _read(tokens, kept)[0] if kept else blocks
+
+
+def _read(tokens: list[tuple[str, ...]], kept: Set[int]) -> tuple[list[tuple[tuple[str, ...], str, str, int]], list[Region]]:
+    """The blocks outside noise, and all regions that look like it; those with a number in ``kept`` are read."""
     blocks: list[tuple[tuple[str, ...], str, str, int]] = []
     tags: list[str] = []
     steps: list[str] = []
     noisy = 0  # depth at which dropped content began, counted from 1
     held: list[str] = []
     linked = links = 0
+    regions = [Region(-1, False, False)]
+    inside = [(0, 0)]  # depth and number of the regions that are open
 
     def flush() -> None:
         nonlocal linked
@@ -80,9 +134,14 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, str, int]]:
         del tags[depth:], steps[depth:]
         if noisy > depth:
             noisy = 0
+        while inside[-1][0] > depth:
+            inside.pop()
 
-    for raw, slash, tag, attributes, text in TOKEN.findall(html):
+    for raw, slash, tag, attributes, text in tokens:
         if text:
+            if not links:
+                block = next((t for t in reversed(tags) if t not in INLINE), "")
+                regions[inside[-1][1]].text += len(text.strip()) * (1 if block in PARAGRAPHS else 0.3)
             if not noisy:
                 held.append(text)
                 linked += len(text) if links else 0
@@ -109,14 +168,22 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, str, int]]:
                 break
             if tags[depth] not in INLINE:
                 break
-        step, noise = _element(tag, attributes)
+        step, noise, talk = _element(tag, attributes)
         tags.append(tag)
         steps.append(step)
         links += tag == "a"
-        if noise and not noisy:
-            noisy = len(tags)
+        if noise:
+            regions.append(Region(inside[-1][1], talk, "article" in tags or "main" in tags))
+            inside.append((len(tags), len(regions) - 1))
+            if not noisy and len(regions) - 1 not in kept:
+                noisy = len(tags)
+        elif tag in ("main", "article", "h1"):
+            region = regions[inside[-1][1]]
+            region.mains += tag == "main"
+            region.articles += tag == "article" and not talk
+            region.titles += tag == "h1"
     flush()
-    return blocks
+    return blocks, regions
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, str, int]]) -> tuple[str, ...] | None:

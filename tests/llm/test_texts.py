@@ -116,6 +116,25 @@ def test_articles_in_several_containers_are_whole(spark, body):
     assert [r["text"] for r in got] == [f"Head\nLead\n{LONG.strip()}"] * 3
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<div class='content-sidebar-wrap'><article><p>{0}</p></article></div>", "{0}"),
+    ("<div class='sidebar-layout'><article><p>{0}</p></article></div><div class='end'><p>End</p></div>", "{0}"),
+    ("<main><div class='header-layout'><p>{0}</p></div></main>", "{0}"),
+    ("<div class='has-sidebar'><div><p>{0}</p></div><div class='sidebar'><p>Side</p></div></div>", "{0}"),
+    ("<div class='no-sidebar with-banner'><p>{0}</p></div>", "{0}"),
+    ("<form><div class='sidebar-right'><h1>Head</h1><p>{0}</p><div class='comments'><p>{0}{0}</p></div></div></form>", "Head\n{0}"),
+    ("<div class='sidebar-layout'><div class='widget-area'><p>{0}</p></div><nav><a>Menu</a></nav></div>", "{0}"),
+    # Noise stays noise, however long it is.
+    ("<div class='post'><p>Short</p></div><div id='comments'><article class='comment-body'><p>{0}</p></article></div>", "Short"),
+    ("<article><p>Short</p></article><div class='sidebar'><p>{0}</p></div>", "Short"),
+    ("<div class='cookie-notice'><p>{0}</p></div><div id='app'></div>", ""),
+    ("<div class='header-with-search'><p>Search</p></div><div class='post'><p>{0}</p></div>", "{0}"),
+])
+def test_wrappers_named_after_noise_are_read(page, text):
+    got = page_text.main_text(f"<body>{page.format(LONG)}</body>", None)
+    assert " ".join(got.split()) == " ".join(text.format(LONG).split())
+
+
 def test_toxicity_is_learned_and_held_out(spark, documents):
     words = ["thing", "house", "walks", "green", "slow", "river"]
     rng = np.random.default_rng(1)
