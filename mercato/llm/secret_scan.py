@@ -34,8 +34,13 @@ SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3,
              "passwort": 3, "contraseña": 3, "clave": 2, "connection": 1, "dsn": 2, "salt": 2, "webhook": 2}
 HARMLESS = {"public", "name", "id", "path", "file", "url", "length", "type", "field", "label", "count", "primary", "foreign"}
 NEEDED = 5.0
+# A type between a name and its value: after a colon any, after a blank only those that cannot be the name itself.
+_ONE = r"[&*]{0,2}(?:'\w{1,40}[ \t]+)?(?:(?:mut|dyn)[ \t]+)?(?:\[\w{0,20}\])?[^\W\d][\w.:]{0,80}(?:[<\[][^\n=;(){}\"]{0,80}[>\]])?[?!]?(?:\[\])?"
+_TYPE = (rf"(?:[?!]?[ \t]{{0,20}}:[ \t]{{0,20}}({_ONE}(?:[ \t]{{0,9}}\|[ \t]{{0,9}}{_ONE}){{0,4}})"
+         r"|[ \t]{1,20}(?:\*?string|\[\w{0,20}\](?:byte|string)|(?i:n?(?:var)?char2?)\(\w{1,9}\))|\[\w{0,20}\])"
+         r"(?=[ \t]{0,20}:?=[ \t]{0,20}[\"']|[ \t]{1,20}:?=[ \t])")
 ASSIGNMENT = re.compile(
-    r"([^\W\d][\w.-]{0,80})[\"'\]]{0,2}[ \t]{0,20}(?::=|=>|[:=])[ \t]{0,20}"
+    rf"([^\W\d][\w.-]{{0,80}})(?:{_TYPE}|[\"'\]]{{0,2}})[ \t]{{0,20}}(?::=|=>|[:=])[ \t]{{0,20}}"
     r"(?:\"((?:[^\"\\\n]|\\.)*+)\"|'((?:[^'\\\n]|\\.)*+)'|([^\s\"',;(){}\[\]<>]++))")
 PARTS = re.compile(r"[^\W\d_]+?(?=[A-Z][a-z]|[\W\d_]|$)|[^\W\d_]+")
 PLACEHOLDER = re.compile(r"(?i)^(?:\$\{.*|<.*|%\(?.*|\{\{.*|x+|\*+|.*(?:example|changeme|placeholder|your[_-]).*|none|null|true|false)$")
@@ -62,9 +67,10 @@ def named_secrets(text: str) -> list[tuple[int, int]]:
     literals: dict[str, tuple[int, int]] = {}
     found = set()
     for m in ASSIGNMENT.finditer(text):
-        name = m[1]
+        # What looks like a type can be the name after all, as in ``else: token = "..."``.
+        name = m[2] if m[2] and m[2][0].islower() and name_score(m[2]) > name_score(m[1]) else m[1]
         group = m.lastindex
-        place = literals.get(m[4]) if group == 4 else None  # a name that holds a literal, or a bare value
+        place = literals.get(m[5]) if group == 5 else None  # a name that holds a literal, or a bare value
         start, end = place or m.span(group)
         literals[name] = start, end
         score = name_score(name)

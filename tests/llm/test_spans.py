@@ -81,6 +81,18 @@ def test_long_numbers_with_telling_words_are_added(documents):
     assert not any(v.startswith("98765") for f in found for v in f)
 
 
+@pytest.mark.parametrize("line", [
+    'client_secret: str = "{}"', 'client_secret: Union[str, None] = "{}"', 'client_secret: str | None = "{}"',
+    "const dbPassword: string = '{}';", 'let token: &str = "{}";', "static TOKEN: &'static str = \"{}\";",
+    'var apiSecret string = "{}"', 'apiSecret []byte = "{}"', 'String dbPassword = "{}";', 'const string dbPassword = "{}";',
+    'char api_secret[] = "{}";', "DECLARE @password varchar(50) = '{}'", 'else: token = "{}"', 'seed = "{}"\nclient_secret: str = seed',
+    'user: admin, password = "{}"', 'config["password"] = "{}"', '"password": "{}"'])
+def test_secrets_in_typed_declarations(line):
+    value = "Zx81kQ9-aa_77Tq"  # made up for the test
+    assert secret_scan.mask(line.format(value)) == line.format("[secret]")
+    assert value not in secret_scan.mask(f'client_secret: Optional[str] = "{value}"')
+
+
 def test_literals_reach_sensitive_names():
     text = 'seed = "Zx81kQ9-aa_77Tq"\nclient_secret = seed\npublic_key = "abcDEF12345ghiJKL"\nprivateKey: \'abcDEF12345ghiJKL\''
     named = [text[a:b] for a, _, b, k in secret_scan.find_spans(text)[1] if k == secret_scan.NAMED]
