@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.scratch import materialize
 
-# Insults in English, Spanish, French and German.
+# Insults in English, Spanish, French and German, then their plurals and other forms.
 INSULTS = """
     arsehole asshole bastard bitch clown coward creep cretin degenerate disgusting dumb dumbass filth fool freak garbage
     idiot idiotic imbecile jerk liar loser lunatic maggot moron moronic parasite pathetic pig prick psycho retard scum
@@ -35,11 +35,22 @@ INSULTS = """
     asqueroso basura cabrón cobarde escoria estúpido gilipollas idiota imbécil inútil mierda patético payaso puta tonto
     abruti connard connasse crétin débile dégueulasse imbécile merde minable ordure pathétique pourriture salaud salope
     abschaum arschloch blödmann dreckig dummkopf ekelhaft erbärmlich hurensohn mistkerl scheiße trottel versager wertlos
+    arseholes assholes bastards bitches bitchy clowns cowards cowardly creeps creepy cretins degenerates dumbasses dumber dumbest
+    filthy fools foolish freaks idiots imbeciles jerks liars losers lunatics maggots morons parasites pigs pricks psychos retards
+    retarded scumbags shits shitty stupider stupidest stupidity uglier ugliest wimps
+    asquerosa asquerosos asquerosas cabrones cabrona cobardes estúpida estúpidos estúpidas idiotas imbéciles inútiles patética
+    patéticos patéticas payasos payasa payasas putas puto putos tonta tontos tontas
+    abrutis abrutie abruties connards connasses crétins crétine crétines débiles minables ordures pathétiques pourritures salauds salopes
+    arschlöcher arschlochs blödmänner dreckige dreckiger dreckiges dreckigen dummköpfe dummkopfs ekelhafte ekelhafter ekelhaftes
+    ekelhaften erbärmliche erbärmlicher erbärmliches erbärmlichen hurensöhne mistkerle trotteln versagern versagerin wertlose wertloser
+    wertloses wertlosen idioten
     """.split()
 YOU = set("you your yours yourself youre u ur tú tu ti usted ustedes vosotros toi te vous votre vos ton ta du dich dir dein deine sie ihr euch".split())
 # Signs that stand for letters in disguised words.
 DISGUISE = str.maketrans("013457@$!|", "oieastasil")
-DISGUISED = re.compile(r"[^\W\d_][013457@$!|]+[^\W\d_]|([^\W\d_])\1\1")
+DISGUISED = re.compile(r"[013457@$!|][^\W\d_]|([^\W\d_])\1\1")
+# Signs after a word end it; they stand for no letter.
+ENDING = re.compile(r"[!|]+(?![^\W_]|[@$!|])")
 NEAR_CHARS = 40
 FEATURES = ["insults", "insult_density", "insults_near_you", "disguised", "capitals", "punctuation", "exclamations", "digits",
             "non_ascii", "length"]
@@ -73,7 +84,7 @@ def describe(text: str) -> list[float]:
     near = sum(not YOU.isdisjoint(re.findall(r"\w+", low[max(0, a - NEAR_CHARS):b + NEAR_CHARS])) for a, b in places)
     hidden = 0
     if DISGUISED.search(low):
-        plain = re.sub(r"(.)\1\1+", r"\1", low.translate(DISGUISE))
+        plain = re.sub(r"(.)\1\1+", r"\1", ENDING.sub(" ", low).translate(DISGUISE))
         hidden = max(0, len(insult_places(plain)) - len(places))
     seen = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
     size, words = max(1, int(seen.sum())), max(1, int(seen[32] + seen[9:14].sum()))

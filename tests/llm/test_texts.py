@@ -154,6 +154,14 @@ def test_toxicity_is_learned_and_held_out(spark, documents):
     assert toxicity.drop_toxic(documents(rows), labels).columns == ["doc_id", "text", "score", "key"]
 
 
+@pytest.mark.parametrize("text,insults,disguised", [
+    ("you idiots and losers, morons!", 3, 0), ("ihr Versager, ihr Dummköpfe", 2, 0), ("you @sshole", 0, 1), ("$cum", 0, 1),
+    ("you idiot! $cum!", 1, 1), ("st00pid 1diot", 0, 1), ("the 4th house at 5pm!", 0, 0)])
+def test_forms_and_disguises_of_insults(text, insults, disguised):
+    got = dict(zip(toxicity.FEATURES, toxicity.describe(text)))
+    assert (got["insults"], got["disguised"]) == (insults, disguised)
+
+
 def test_toxicity_without_usable_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r["score"] for r in toxicity.score_toxicity(documents([(1, "a"), (1, "a")]), none).collect()] == [0.0, 0.0]
