@@ -159,13 +159,8 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     return banded.join(groups.select("band"), "band")
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Per row: the size of its shingle set and the smallest id among its near duplicates.
-
-    ``text_key`` is a hash of the text, which tells rows apart that share an id. A null text
-    counts as an empty one; texts without words are linked with nothing, not even each
-    other. Repeated rows are copies like any others. Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """The rows of :func:`near_duplicates`, and whether each one ``stays`` when its group is cut down to one document."""
     body = F.coalesce(F.col(text), F.lit(""))
     source = docs.select(F.col(key).alias("key"), F.xxhash64(body).alias("text_key"), body.alias("text"))
     kind = source.schema["key"].dataType.simpleString()
@@ -185,22 +180,38 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     links = tiles.groupBy("band", "low", "high").applyInArrow(_link_tile, "a binary, b binary")
 
     connected = connected_components(links).withColumnRenamed("node", "digest")
-    joined = classes.select("digest", "key").join(connected, "digest", "left").withColumn(
+    joined = classes.select("digest", "key", "text_key").join(connected, "digest", "left").withColumn(
         "component", F.coalesce("component", "digest"))
-    smallest = joined.groupBy("component").agg(F.min("key").alias("component_key"))
-    by_class = joined.join(smallest, "component").select("digest", "component_key")
+    smallest = joined.groupBy("component").agg(
+        F.min(F.struct(F.col("key").isNull().alias("last"), "key", "text_key")).alias("chosen"))
+    by_class = joined.join(smallest, "component").select(
+        "digest", F.col("chosen.key").alias("component_key"), F.col("chosen.text_key").alias("component_text"))
     return signed.select("key", "text_key", "n_shingles", "digest").join(by_class, "digest", "left").select(
         F.col("key").alias(key), "text_key", "n_shingles",
         F.coalesce("component_key", "key").alias("component_id"),
-        F.coalesce(F.col("key") == F.coalesce("component_key", "key"), F.lit(False)).alias("kept"))
+        F.coalesce(F.col("key") == F.coalesce("component_key", "key"), F.lit(False)).alias("kept"),
+        (F.col("digest").isNull() | F.col("key").eqNullSafe(F.col("component_key"))
+         & (F.col("text_key") == F.col("component_text"))).alias("stays"))
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Per row: the size of its shingle set and the smallest id among its near duplicates.
+
+    ``text_key`` is a hash of the text, which tells rows apart that share an id. A null text
+    counts as an empty one; texts without words are linked with nothing, not even each
+    other. Repeated rows are copies like any others. Other columns are ignored.
+    """
+    return _grouped(docs, text, key).drop("stays")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns as they are.
 
-    Documents without words all stay. Of rows that are the same document again, one stays.
+    The one with the smallest id stays, and among texts that share it the one with the smallest
+    hash; a document without an id stays only if no document of its group has one. Documents
+    without words all stay. Of rows that are the same document again, one stays.
     """
-    kept = near_duplicates(docs, text, key).filter(F.col("kept") | F.col(key).isNull())
+    kept = _grouped(docs, text, key).filter("stays")
     once = kept.groupBy(F.col(key).alias("__key"), F.col("text_key").alias("__text")).agg(F.count(F.lit(1)).alias("__n"))
     same = (F.col(key).eqNullSafe(F.col("__key"))
             & (F.xxhash64(F.coalesce(F.col(text), F.lit(""))) == F.col("__text")))

@@ -61,6 +61,16 @@ def test_near_duplicates_equal_brute_force(documents):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted({i for i in sets if root[i] == i})
 
 
+def test_one_document_of_a_group_stays_whatever_its_ids(documents):
+    words = [[f"{w}{i}" for i in range(60)] for w in "abc"]
+    copies = [[" ".join([*w, *["end"] * n]) for n in range(3)] for w in words]
+    rows = [(None, copies[0][0]), (5, copies[0][1]), (None, copies[0][2]),  # one id in the group
+            (None, copies[1][0]), (None, copies[1][1]),  # none
+            (7, copies[2][0]), (7, copies[2][1]), (8, copies[2][2]), (None, ""), (9, "")]  # one id for two texts
+    left = [(r["doc_id"], (r["text"] or "-")[:1]) for r in drop_near_duplicates(documents(rows)).collect()]
+    assert sorted(left, key=str) == sorted([(5, "a"), (None, "b"), (7, "c"), (None, "-"), (9, "-")], key=str)
+
+
 def test_near_duplicates_of_nothing(documents):
     assert near_duplicates(documents([])).count() == 0
 
