@@ -34,11 +34,14 @@ BASE_KINDS = {
 # A text without this character cannot hold the kind.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 
-NUMBER = r"(?<![\p{L}0-9_.@+-])[0-9](?:[ ()-]?[0-9]){6,18}+(?![\p{L}0-9_@])"
-NAME = r"(?<![\p{L}0-9_])\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++(?![\p{L}0-9_])"
+NUMBER = r"(?<![\p{L}0-9_.@+-])(?:\((?=[0-9]{2,5}\)))?[0-9](?:(?:\) |[ ()-])?[0-9]){6,18}+(?![\p{L}0-9_@])"
+# Titles and other words before a name, which are no part of it.
+TITLES = "mr|mrs|ms|miss|dr|prof|professor|herr|herrn|frau|don|doña|sr|sra|señor|señora|mme|monsieur|madame"
+BEFORE_NAMES = "name|contact|dear|signed|author|von|nombre|nom|hello|liebe|lieber|estimado|estimada|querido|querida|cher|chère"
+_NO_TITLE = rf"(?!(?iu:{TITLES}|{BEFORE_NAMES})(?![\p{{L}}0-9_]))"
 
 # Number layouts: grouped card, national identity number, national telephone number.
-LAYOUTS = r"^([0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}[ -][0-9]{3}[ -][0-9]{4})$"
+LAYOUTS = r"^([0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}[ -][0-9]{3}[ -][0-9]{4}|\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4})$"
 # First digits of the card numbers of large issuers.
 ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65|35)"
 NUMBER_WORDS = (r"(?iu)(card|visa|tel|phone|call|mobile|fax|ssn|social security|passport|account|karte|telefon|konto|"
@@ -48,8 +51,13 @@ OTHER_NUMBER_WORDS = r"(?iu)(order|invoice|isbn|issn|version|page|item|sku|part|
 GIVEN_NAMES = ["Anna", "Carlos", "Carmen", "Claire", "Daniel", "David", "Elena", "Emily", "Emma", "Hans", "Isabel",
                "James", "Jean", "John", "José", "Juan", "Julia", "Karl", "Laura", "Lucas", "Luis", "Maria", "María",
                "Marie", "Mary", "Michael", "Paul", "Peter", "Pierre", "Robert", "Sarah", "Sophie", "Thomas", "William"]
-NAME_WORDS = (r"(?iu)(\b(mr|mrs|ms|dr|prof|herr|frau|sr|sra|señor|señora|mme|monsieur|madame)\.? |"
-              r"(name|contact|dear|signed|author|von|de parte de|nombre|nom)\W{1,3})$")
+# A capitalised word before a given name and a surname is no part of the name either.
+_GIVEN = f"(?:{'|'.join(GIVEN_NAMES)})"
+_NO_WORD = rf"(?!(?!{_GIVEN} )\p{{Lu}}\p{{Ll}}++ {_GIVEN} \p{{Lu}}\p{{Ll}})"
+# The pair comes first, so that the lists are tried only where there is one.
+NAME = (rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}}\p{{Ll}})(?<![\p{{L}}0-9_]){_NO_TITLE}{_NO_WORD}\p{{Lu}}\p{{Ll}}++ "
+        rf"{_NO_TITLE}\p{{Lu}}\p{{Ll}}++(?![\p{{L}}0-9_])")
+NAME_WORDS = rf"(?iu)(\b({TITLES})\.? |({BEFORE_NAMES}|de parte de)\W{{1,3}})$"
 SENTENCE_START = r"(^|[.!?:\n]\s*)$"
 CONTEXT_CHARS = 40
 

@@ -81,6 +81,16 @@ def test_long_numbers_with_telling_words_are_added(documents):
     assert not any(v.startswith("98765") for f in found for v in f)
 
 
+def test_names_after_titles_and_area_codes_are_candidates(documents):
+    # Names and numbers are made up for the test.
+    told = ["Mr John Smith", "Dear Maria Lopez", "Herr Hans Weber", "Thanks Mrs Emma Stone", "Yesterday Peter Brown"]
+    texts = [f"we saw {told[i % 5]} here, phone: (980) 555-62{i:02d}. It was in Green Valley then." for i in range(40)]
+    for r in personal_data.find_personal_data(documents(enumerate(texts))).collect():
+        i = r["doc_id"]
+        found = {texts[i][s["start"]:s["end"]] for s in r["spans"]}
+        assert found == {" ".join(told[i % 5].split()[-2:]), f"(980) 555-62{i:02d}"}
+
+
 @pytest.mark.parametrize("line", [
     'client_secret: str = "{}"', 'client_secret: Union[str, None] = "{}"', 'client_secret: str | None = "{}"',
     "const dbPassword: string = '{}';", 'let token: &str = "{}";', "static TOKEN: &'static str = \"{}\";",
