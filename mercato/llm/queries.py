@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import packing, page_text, personal_data, secret_scan, spans, subword_codec, token_counts, toxicity
+from mercato.llm import (fill_in_middle, language, packing, page_text, personal_data, phrases, secret_scan, spans, subword_codec,
+                         token_counts, toxicity)
 from mercato.llm.near_duplicates import near_duplicates
 from mercato.llm.nearest_neighbours import nearest_neighbours
 from mercato.llm.vector_duplicates import vector_duplicates
@@ -71,3 +72,21 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all vectors within their labels."""
     return vector_duplicates(read_table(spark, root, "embeddings"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged, with checksums of the result and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    back = cut.withColumn("restored", fill_in_middle.restored(F.col("output"), F.col("form")))
+    return back.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document."""
+    return language.identify_languages(read_table(spark, root, "documents"))

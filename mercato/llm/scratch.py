@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from mercato.session import checkpoint_root
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and return it as re-read.
 
     Later steps start from the files, so a lost executor costs no recomputation of what
     came before. The files stay with the session's checkpoints and are expired with them.
     """
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
