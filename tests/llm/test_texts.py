@@ -162,6 +162,24 @@ def test_forms_and_disguises_of_insults(text, insults, disguised):
     assert (got["insults"], got["disguised"]) == (insults, disguised)
 
 
+def test_toxic_words_of_another_language_are_learned_from_labels(spark, documents):
+    dice = np.random.default_rng(8)
+    syllables = ["ka", "to", "mi", "ru", "lo", "ne", "pi", "su"]
+    rows = []
+    for i in range(1500):
+        words = ["".join(dice.choice(syllables, 3)) for _ in range(60)]
+        if i % 4 == 0:
+            for at in dice.integers(0, 60, 4):
+                words[at] = "zwork" + dice.choice(syllables)
+        rows.append((i, " ".join(words)))
+    copies = [(1500 + i, "same copied words again " + rows[0][1]) for i in range(40)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 or i >= 1500)) for i in range(1540)], "doc_id long, toxic int")
+    learned = toxicity.fit(documents(rows + copies), labels).beginnings
+    assert learned and all(b.startswith("zwo") for b in learned)
+    got = [r for r in toxicity.score_toxicity(documents(rows), labels).collect() if r["held_out"]]
+    assert len(got) > 200 and all(r["predicted"] == (r["doc_id"] % 4 == 0) for r in got)
+
+
 def test_toxicity_without_usable_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r["score"] for r in toxicity.score_toxicity(documents([(1, "a"), (1, "a")]), none).collect()] == [0.0, 0.0]
