@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mercato.llm.scratch import materialize
+from mercato.llm.scratch import discard, materialize
 
 THRESHOLD = 10
 MAX_WORDS = 3
@@ -45,7 +45,8 @@ _BREAK = np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\v\f\r")] = True
 _IN_WORD[list(b" \t.,;:!?\n\v\f\r")] = False
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_COUNTS = "lang string, size int, start int, phrase string, slot int, n long"
+# One row per phrase and language: the language, a tab and the phrase; what ``_marked`` packs; and the number.
+_COUNTS = "entry string, mark long, n long"
 
 
 def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -58,6 +59,19 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
 
 
+def _marked(start: np.ndarray, size: int, slots: np.ndarray) -> np.ndarray:
+    """The scan in which a phrase became active, its number of words and its place, as one number; all follow from the phrase."""
+    return (start << 40) + (size << 32) + slots
+
+
+def _start() -> Column:
+    return F.shiftright("mark", 40)
+
+
+def _size() -> Column:
+    return F.shiftright("mark", 32).bitwiseAND(255)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """All words of the texts in order, in lower case, and whether each continues the piece of the one before it."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
@@ -126,10 +140,9 @@ def _scan(frequent, step: int, shards: int, max_words: int) -> Callable:
                 seed = xxh64_intdigest(lang.encode())
                 for block in _blocks(texts):
                     for size, start, phrases, slots, n in count_active(block, seed, frequent.value, step, shards, max_words):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)),
-                             pa.array(start.astype(np.int32)), phrases, pa.array(slots), pa.array(n.astype(np.int64))],
-                            ["lang", "size", "start", "phrase", "slot", "n"])
+                        entries = pc.binary_join_element_wise(pa.scalar(lang), phrases, "\t")
+                        yield pa.RecordBatch.from_arrays([entries, pa.array(_marked(start, size, slots)), pa.array(n.astype(np.int64))],
+                                                         ["entry", "mark", "n"])
     return run
 
 
@@ -138,8 +151,8 @@ def _mark_frequent(frequent: np.ndarray, counts: DataFrame, threshold: int, max_
 
     Spark builds the bitmap of their places, so what arrives here is bounded by the size of the array.
     """
-    slot = F.col("slot") + 1  # Spark's bitmaps hold whole numbers from 1 on
-    maps = counts.filter((F.col("n") >= threshold) & (F.col("size") < max_words)).groupBy(
+    slot = F.col("mark").bitwiseAND((1 << 32) - 1) + 1  # Spark's bitmaps hold whole numbers from 1 on
+    maps = counts.filter((F.col("n") >= threshold) & (_size() < max_words)).groupBy(
         F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     found = False
     for r in maps.collect():
@@ -166,15 +179,18 @@ def count_phrases(texts: DataFrame, threshold: int = THRESHOLD, max_words: int =
         rows = dealt.filter(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             _scan(known, step, shards, max_words), _COUNTS)
         if counted:
-            rows = rows.unionByName(counted[-1].filter(F.col("start") + shards > step))
-        counted.append(materialize(rows.groupBy("lang", "size", "start", "phrase").agg(F.min("slot").alias("slot"), F.sum("n").alias("n"))))
+            rows = rows.unionByName(counted[-1].filter(_start() + shards > step))
+        counted.append(materialize(rows.groupBy("entry").agg(F.min("mark").alias("mark"), F.sum("n").alias("n"))))
         known.unpersist()
         if _mark_frequent(frequent, counted[-1], threshold, max_words, step + 1):
             newest = step + 1
         step += 1
-    complete = [c.filter((F.col("start") + shards == i + 1) & ((F.col("size") == 1) | (F.col("n") >= threshold)))
-                for i, c in enumerate(counted)]
-    return reduce(DataFrame.unionByName, complete).select("lang", "size", "phrase", "n")
+    complete = reduce(DataFrame.unionByName, (
+        c.filter((_start() + shards == i + 1) & ((_size() == 1) | (F.col("n") >= threshold))) for i, c in enumerate(counted)))
+    counts = materialize(complete.select(F.regexp_extract("entry", r"(?s)^(.*)\t", 1).alias("lang"), _size().cast("int").alias("size"),
+                                         F.substring_index("entry", "\t", -1).alias("phrase"), "n"))
+    discard(dealt, *counted)
+    return counts
 
 
 def _part(first: Column, size: Column) -> Column:
@@ -192,7 +208,7 @@ def mine_phrases(docs: DataFrame, text: str = "text", language: str = "lang", to
     repeated rows count as often as they occur, and an empty table has no phrases.
     """
     texts = docs.select(F.coalesce(language, F.lit("und")).alias("lang"), F.col(text).alias("text")).filter(F.length("text") > 0)
-    counts = materialize(count_phrases(texts, threshold, max_words, shards))
+    counts = count_phrases(texts, threshold, max_words, shards)
     totals = counts.filter("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     parts = counts.filter((F.col("size") < max_words) & (F.col("n") >= threshold)).select("lang", "phrase", "n")
     phrases = counts.filter("size > 1").withColumnRenamed("n", "a")
@@ -212,7 +228,9 @@ def mine_phrases(docs: DataFrame, text: str = "text", language: str = "lang", to
     exact = {c: F.col(c).cast("decimal(16,0)") for c in ("a", "l", "r")}
     score = F.call_function("div", F.lit(SCORE_UNIT).cast("decimal(7,0)") * exact["a"] * exact["a"], exact["l"] * exact["r"])
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn(
-        "rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
+    # The best of each part first, so that the task that ranks a language gets a bounded number of rows.
+    best = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("phrase"), F.lit(16)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
     return best.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
