@@ -6,13 +6,27 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.scratch import materialize
+from mercato.llm.scratch import discard, materialize
+
+# Tasks that the links of one node are dealt over.
+PARTS = 64
 
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
+def _with_least(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with the smallest ``b`` of each ``a`` as ``low``, and that value alone per ``a``.
+
+    The links of a node are dealt over parts, so that one with a large share of all links occupies many tasks.
+    """
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    by_part = dealt.groupBy("a", "part").agg(F.min("b").alias("low"))
+    least = by_part.groupBy("a").agg(F.min("low").alias("low"))
+    return dealt.join(by_part.drop("low").join(least, "a"), ["a", "part"]).drop("part"), least
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node reachable from it, ``component``, for every linked node.
 
@@ -26,12 +40,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(least, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = _with_least(both)[0].filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        known, least = _with_least(large)
+        small = (known.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(least.select("a", F.col("low").alias("b"))))
-        edges = materialize(small.distinct())
+        last, edges = edges, materialize(small.distinct())
+        discard(last)
         before, state = state, _state(edges)
         if state == before:
             break
