@@ -7,6 +7,7 @@ half-up (Spark's ``round`` rounds half-up on decimals); results are cast to doub
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +52,26 @@ def basket(amount: str | Column = "amount") -> Column:
     return round_mean(amount, 2)
 
 
+def round_quotient(numer: Column, denom: Column, scale: int = 2) -> Column:
+    """``numer / denom`` of decimals or integers, rounded half-up to ``scale`` places, as double; NULL when ``denom`` is 0.
+
+    The quotient is rounded once, from its exact value, however many places it has.
+    """
+    unit = 10 ** scale
+    doubled = F.abs(numer) * F.lit(Decimal(2 * unit)) + F.abs(denom)
+    whole = F.when(denom != 0, F.call_function("div", doubled, F.abs(denom) * F.lit(Decimal(2))))
+    return F.when((numer < 0) == (denom < 0), whole).otherwise(-whole).cast("double") / F.lit(float(unit))
+
+
+def grade_mean(c: str, cuts: Sequence[tuple[Decimal, str]], otherwise: str) -> Column:
+    """:func:`grade` of the exact mean of column ``c``, as an aggregate: its sum is compared with thresholds times its count."""
+    expr = None
+    for threshold, label in cuts:
+        test = F.sum(c) > F.lit(threshold) * F.count(c).cast(_COUNT_DEC)
+        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
+    return expr.otherwise(F.lit(otherwise))
+
+
 def pct_of(numer: Column, denom: Column, scale: int = 2, exact_counts: bool = False) -> Column:
     """round(100 * numer / denom, scale) as double; NULL when ``denom`` is 0 or NULL.
 

@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import band, basket, grade, mean_dec, pct_of, round_double, round_mean
+from mercato.functions.columns import band, basket, grade, grade_mean, mean_dec, pct_of, round_double, round_mean, round_quotient
 from mercato.operators.interval_join import attach_intervals
 from mercato.operators.windows import with_previous, with_share
 
@@ -77,8 +77,8 @@ TYPE_GRADE_OTHER = "needs work"
 
 def campaign_type_efficiency(camps: DataFrame) -> DataFrame:
     agg = camps.groupBy("campaign_type").agg(*spend(), conv_pct(), avg_cpa(), conversions_sum(),
-                                             F.avg("conversion_rate").alias("__rate"))
-    out = with_conversions(agg).withColumn("grade", grade(F.col("__rate"), TYPE_GRADES, TYPE_GRADE_OTHER))
+                                             grade_mean("conversion_rate", TYPE_GRADES, TYPE_GRADE_OTHER).alias("grade"))
+    out = with_conversions(agg)
     return out.select("campaign_type", "campaign_count", "total_budget", "total_reach", "avg_conversion_pct",
                       "avg_cpa", "conversions", "blended_cpa", "grade")
 
@@ -114,8 +114,8 @@ AUDIENCE_GRADES = [(Decimal("0.08"), "premium"), (Decimal("0.06"), "good")]
 
 def audience_performance(camps: DataFrame) -> DataFrame:
     agg = camps.groupBy("target_audience").agg(*spend(), conv_pct(), avg_cpa(), conversions_sum(),
-                                               F.avg("conversion_rate").alias("__rate"))
-    out = with_conversions(agg).withColumn("grade", grade(F.col("__rate"), AUDIENCE_GRADES, "standard"))
+                                               grade_mean("conversion_rate", AUDIENCE_GRADES, "standard").alias("grade"))
+    out = with_conversions(agg)
     return out.select("target_audience", "campaign_count", "total_budget", "total_reach", "avg_conversion_pct",
                       "avg_cpa", "conversions", "blended_cpa", "grade")
 
@@ -169,7 +169,7 @@ ROI_CLASSES = [(50, "excellent"), (0, "positive"), (-25, "marginal")]
 def campaign_roi(camps: DataFrame, conversion_value: float = 100, n: int = 25) -> DataFrame:
     c = converting(camps)
     est = F.col("reach") * F.col("conversion_rate") * F.lit(Decimal(str(conversion_value)))
-    roi = round_double(F.try_divide((est - F.col("budget")) * 100, F.col("budget")), 2)
+    roi = round_quotient((est - F.col("budget")) * 100, F.col("budget"))
     out = c.select("campaign_id", "campaign_name", "campaign_type", "product_category", "budget",
                    est.cast("double").alias("est_revenue"), roi.alias("roi_pct"))
     out = out.withColumn("roi_class", grade(F.col("roi_pct"), ROI_CLASSES, "negative"))
@@ -258,9 +258,8 @@ AUDIENCE_PRIORITY = [(Decimal("0.08"), "top"), (Decimal("0.06"), "high")]
 
 def audience_priority(camps: DataFrame) -> DataFrame:
     agg = camps.groupBy("target_audience").agg(F.count(F.lit(1)).alias("campaign_count"), conv_pct(), avg_cpa(),
-                                               F.avg("conversion_rate").alias("__rate"))
-    return agg.select("target_audience", "campaign_count", "avg_conversion_pct", "avg_cpa",
-                      grade(F.col("__rate"), AUDIENCE_PRIORITY, "standard").alias("priority"))
+                                               grade_mean("conversion_rate", AUDIENCE_PRIORITY, "standard").alias("priority"))
+    return agg.select("target_audience", "campaign_count", "avg_conversion_pct", "avg_cpa", "priority")
 
 
 def campaign_summary(camps: DataFrame) -> DataFrame:

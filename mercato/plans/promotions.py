@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import (band, basket, grade, growth_pct, mean_dec, month_name, pct_of,
-                                       round_double, round_mean)
+                                       round_double, round_mean, round_quotient)
 from mercato.operators.dedupe import keep_first
 from mercato.operators.interval_join import attach_daily, attach_intervals, explode_days
 from mercato.operators.windows import with_share
@@ -223,11 +223,11 @@ def _promotions_with_sales(promos: DataFrame, sp: DataFrame) -> DataFrame:
 def promotion_duration_bands(promos: DataFrame, sp: DataFrame) -> DataFrame:
     p = _promotions_with_sales(promos, sp)
     disc = F.col("discount_percentage")
-    weighted = F.try_divide(F.sum(F.when(disc.isNotNull(), disc * 100 * F.col("w"))),
-                            F.sum(F.when(disc.isNotNull(), F.col("w"))).cast("decimal(20,0)"))
+    weighted = round_quotient(F.sum(F.when(disc.isNotNull(), disc * 100 * F.col("w"))),
+                              F.sum(F.when(disc.isNotNull(), F.col("w"))).cast("decimal(20,0)"))
     agg = p.groupBy(band(F.col("promotion_duration_days"), DURATION_BANDS, DURATION_BAND_OTHER,
                          strict=False).alias("duration_band")).agg(
-        F.count(F.lit(1)).alias("promotion_count"), round_double(weighted, 2).alias("avg_discount_pct"),
+        F.count(F.lit(1)).alias("promotion_count"), weighted.alias("avg_discount_pct"),
         F.sum("n").alias("sales_count"), F.sum("rev").cast("decimal(22,2)").alias("revenue"))
     return agg.withColumn("revenue_per_promotion",
                           round_double(F.try_divide(F.col("revenue"), F.col("promotion_count")), 2))
@@ -260,7 +260,7 @@ def promotion_timing(promos: DataFrame, sp: DataFrame) -> DataFrame:
                     month_name("start_date").alias("start_month")).agg(
         F.sum("w").alias("joined_rows"), F.sum("rev").alias("__rev"), F.sum("n").alias("__n"))
     return agg.select("start_quarter", "start_month", "joined_rows",
-                      round_double(F.try_divide(F.col("__rev"), F.col("__n")), 2).alias("avg_basket"))
+                      round_quotient(F.col("__rev"), F.col("__n").cast("decimal(20,0)")).alias("avg_basket"))
 
 
 def promotion_summary(promos: DataFrame, sp: DataFrame) -> DataFrame:
