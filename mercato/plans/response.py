@@ -18,7 +18,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,11 +152,32 @@ def _vectors(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-# Smallest number of training sales in a tree leaf, the same at every data size. Sale amounts
-# are heavy-tailed (a few are huge), and smaller leaves chase single sales.
+# Smallest number of training sales in a tree leaf. Sale amounts are heavy-tailed (a few are
+# huge), and smaller leaves chase single sales.
 MIN_LEAF_SALES = 50
 
 
+def choose_leaf(train: DataFrame, depth: int = 5, folds: int = 4, seed: int = 42) -> int:
+    """The smallest leaf, from ``MIN_LEAF_SALES`` up to all sales in steps of four, with which a tree predicts best.
+
+    Only training sales take part: each fold is predicted by a tree grown on the others.
+    """
+    rows = _vectors(train).select("features", "amount", F.pmod(F.xxhash64("transaction_id"), F.lit(folds)).alias("fold")).persist()
+    sales, leaf, errors = rows.count(), MIN_LEAF_SALES, {}
+    while not errors or leaf < 4 * sales:
+        est = DecisionTreeRegressor(featuresCol="features", labelCol="amount", maxDepth=depth, maxBins=32,
+                                    minInstancesPerNode=min(leaf, max(1, sales)), seed=seed)
+        errors[leaf] = sum(
+            est.fit(rows.filter(F.col("fold") != f)).transform(rows.filter(F.col("fold") == f))
+            .agg(F.sum((F.col("amount") - F.col("prediction")) ** 2)).first()[0] or 0.0 for f in range(folds))
+        best = min(errors, key=errors.__getitem__)
+        if leaf >= 16 * best:
+            break  # two steps beyond the best one, larger leaves no longer help
+        leaf *= 4
+    rows.unpersist()
+    return best
+
+
 def fit_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42,
                min_leaf: int = MIN_LEAF_SALES):
     est = RandomForestRegressor(featuresCol="features", labelCol="amount", numTrees=trees, maxDepth=depth,
@@ -166,7 +187,9 @@ def fit_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int =
 
 
 def fit_boosted(train: DataFrame, iters: int = 100, depth: int = 5, rate: float = 0.1, seed: int = 42,
-                min_leaf: int = MIN_LEAF_SALES):
+                min_leaf: int | None = None):
+    """Boosted trees; without ``min_leaf`` the size of their leaves is chosen by :func:`choose_leaf`."""
+    min_leaf = min_leaf or choose_leaf(train, depth, seed=seed)
     # MLlib fits each tree to twice the residual (the gradient of squared error), so a
     # step of rate / 2 gives the usual learning rate ``rate``.
     est = GBTRegressor(featuresCol="features", labelCol="amount", maxIter=iters, maxDepth=depth,
