@@ -33,9 +33,9 @@ def transactions(spark: SparkSession, root: str) -> DataFrame:
                         layer="silver", partition_by=["transaction_year"])
 
 
-def by_year(tx: DataFrame, parts_per_year: int = 16) -> DataFrame:
-    """Rows dealt by year and a hash of the id, so each task writes few files and no year waits on one task."""
-    return tx.repartition(F.col("transaction_year"), F.pmod(F.xxhash64("transaction_id"), F.lit(parts_per_year)))
+def by_year(tx: DataFrame) -> DataFrame:
+    """Rows dealt by year, where adaptive execution divides a large year over as many tasks as its size asks for."""
+    return tx.hint("rebalance", "transaction_year")
 
 
 def sales(spark: SparkSession, root: str) -> DataFrame:

@@ -18,12 +18,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "mercato",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "mercato",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
+    """Create (or reuse) a session with the settings the library expects.
+
+    Without ``shuffle_partitions`` the number that the cluster is configured with stays.
+    """
     b = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
