@@ -10,6 +10,7 @@ from the bronze tables it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,27 @@ def bronze_load(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, result, root, "bronze_checks", "load_summary")
 
 
+def csv_landing_load(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Load the seven tables that usually arrive typed from their CSV files under ``landing_root``, and profile them.
+
+    Each bronze table is replaced whole; rejected records are kept beside them with their reason. One row per
+    table and column: records loaded and rejected, and the NULLs and characters in the loaded ones.
+    """
+    records = L.read_csv_records(spark, landing_root)
+    profiles = []
+    for table in TYPED_TABLES:
+        loaded = publish(spark, L.load_source(records, table).drop(*L.LANDING_COLS), landing_root, "bronze", table)
+        rejected = publish(spark, L.rejects(records, table), landing_root, "bronze_rejects", table)
+        found = loaded.agg(F.count(F.lit(1)).alias("rows_loaded"), F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_values"),
+            F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).cast("long").alias("characters")) for c in columns(table)]).alias("columns"))
+        profiles.append(found.select(F.lit(table).alias("table_name"), "rows_loaded", F.lit(rejected.count()).cast("long").alias("rows_rejected"),
+                                     F.inline("columns")))
+    result = reduce(DataFrame.unionByName, profiles).select(
+        "table_name", "column_name", "rows_loaded", "rows_rejected", "null_values", "characters")
+    return publish(spark, result, landing_root, "bronze_checks", "csv_profile")
+
+
 def _post_load_profiles(spark: SparkSession, root: str, bronze: dict[str, DataFrame], landing: DataFrame) -> None:
     publish(spark, Q.row_counts(list(bronze.items())), root, "bronze_checks", "table_row_counts")
     publish(spark, Q.key_null_profile(_key_specs(bronze)), root, "bronze_checks", "key_null_profile")

@@ -25,7 +25,7 @@ from mercato.plans import promotions as P
 from mercato.plans import response as R
 from mercato.plans import sales as S
 from mercato.session import output_path
-from mercato.sources.publish import export_csv, new_version, publish
+from mercato.sources.publish import export_csv, export_files, new_version, publish, read_csv
 
 
 def _run(spark: SparkSession, root: str, run: str, reports: dict[str, Callable[[], DataFrame]]) -> DataFrame:
@@ -176,14 +176,36 @@ def marketing_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 # -- Notebook runs --------------------------------------------------------------------------
 
+def _customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer with cluster and RFM segment."""
+    rfm = rfm_table(spark, root)
+    return (rfm.select("customer_name", "region", "recency_days", "frequency", "monetary")
+            .join(SJ.clusters(spark, root), "customer_name")
+            .join(SJ.segments(spark, root).select("customer_name", "segment"), "customer_name"))
+
+
+def export_result_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the results of the segmentation and of the response models as six CSV files; report what each holds.
+
+    The figures are read back from the files. A rerun writes the files anew, next to the earlier ones.
+    """
+    files = export_files({
+        "customer_segments_results.csv": _customer_segments(spark, root),
+        "cluster_profiles.csv": SJ.cluster_profiles(spark, root),
+        "model_performance.csv": RJ.model_leaderboard(spark, root),
+        "feature_importance.csv": RJ.feature_importance(spark, root),
+        "promotion_scenarios.csv": RJ.discount_scenarios(spark, root),
+        "lift_by_segment.csv": RJ.history_segment_lift(spark, root),
+    }, output_path(spark, root, "exports", "results"))
+    written = [(name, read_csv(spark, path)) for name, path in files.items()]
+    return spark.createDataFrame([(name, df.count(), ",".join(df.columns)) for name, df in written],
+                                 "file_name string, data_rows long, column_names string")
+
+
 def customer_segmentation_run(spark: SparkSession, root: str) -> DataFrame:
     """Customers with cluster and RFM segment; exports them as CSV and publishes the
     cluster profiles, cluster separation, k sweep and segment summary."""
-    rfm = rfm_table(spark, root)
-    out = (rfm.select("customer_name", "region", "recency_days", "frequency", "monetary")
-           .join(SJ.clusters(spark, root), "customer_name")
-           .join(SJ.segments(spark, root).select("customer_name", "segment"), "customer_name"))
-    table = publish(spark, out, root, "reports/customer_segmentation", "customer_segments")
+    table = publish(spark, _customer_segments(spark, root), root, "reports/customer_segmentation", "customer_segments")
     export_csv(table, output_path(spark, root, "exports", "customer_segments_csv"))
     profiles = publish(spark, SJ.cluster_profiles(spark, root), root, "reports/customer_segmentation",
                        "cluster_profiles")

@@ -117,7 +117,7 @@ CSV_DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy"]
 JSON_DATE_FORMATS = ["yyyy-MM-dd"]
 
 # Field texts read as NULL in CSV files.
-CSV_NULL_TOKENS = ["NULL", "null"]
+CSV_NULL_TOKENS = ["", "NULL", "null"]
 
 _WHOLE_RE = r"^[+-]?[0-9]+$"
 _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -221,7 +221,8 @@ def _parse_json(lines: DataFrame, fields: list[Field]) -> DataFrame:
 def _parse_csv(lines: DataFrame, fields: list[Field]) -> DataFrame:
     n = len(fields)
     schema = ", ".join(f"c{i} string" for i in range(n))
-    parsed = F.from_csv(F.col("line"), schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    # With multiLine, line breaks inside quotes stay as they are.
+    parsed = F.from_csv(F.col("line"), schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true"})
     staged = (lines.filter((F.col("line_number") > 1) & ~_is_blank(F.col("line")))
               .withColumn("__row", parsed))
     values, oks = [], []
@@ -332,15 +333,48 @@ def read_landing_files(spark: SparkSession, path: str, folder: str = "landing")
     files. A large file is read in blocks by many tasks: the lines are counted per block
     first, and each line's number is its place in its block after all earlier blocks.
     """
-    raw = spark.read.text(path, recursiveFileLookup=True).select(
+    return _numbered_lines(spark.read.text(path, recursiveFileLookup=True), folder).select(*LANDING_COLS, "line")
+
+
+def _odd_quotes(line: Column) -> Column:
+    """1 if a line has an odd number of double quotes, so that it opens or closes a field with line breaks, else 0."""
+    return F.pmod(F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit(""))), F.lit(2))
+
+
+def _numbered_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Lines with their number in their file, and the lines with an odd number of quotes in earlier blocks, ``odd_before``."""
+    raw = text.select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
-    blocks = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    blocks = raw.groupBy("path", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.sum(_odd_quotes(F.col("line"))).alias("odd"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    shifts = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"),
+                           F.coalesce(F.sum("odd").over(earlier), F.lit(0)).alias("odd_before"))
     return raw.join(shifts, ["path", "block"]).select(
         F.regexp_extract("path", f"(/|^)({folder}/.*)$", 2).alias("source_file"),
-        (F.col("at") + F.col("shift")).alias("line_number"), "line")
+        (F.col("at") + F.col("shift")).alias("line_number"), "line", "block", "odd_before")
+
+
+def read_csv_records(spark: SparkSession, path: str, folder: str = "landing") -> DataFrame:
+    """Records of CSV landing files, like :func:`read_landing_files`, but with line breaks inside quoted fields.
+
+    A line break ends a record if an even number of quotes precedes it in the file. The quotes are counted
+    per block first, so a large file is read by many tasks, and only the lines of records with several lines
+    are brought together. ``line_number`` is that of a record's first line. A quote that is never closed takes
+    what follows in its file into its record.
+    """
+    lines = _numbered_lines(spark.read.text(path, recursiveFileLookup=True, lineSep="\n"), folder)
+    odd = _odd_quotes(F.col("line"))
+    in_block = Window.partitionBy("source_file", "block").orderBy("line_number").rowsBetween(Window.unboundedPreceding, 0)
+    # Odd lines up to this one: 2k - 1 from the line that opens the k-th such field on, and 2k on the line that closes it.
+    counted = lines.select(*LANDING_COLS, "line", odd.alias("odd"), (F.col("odd_before") + F.sum(odd).over(in_block)).alias("upto"))
+    alone = (F.col("upto") % 2 == 0) & (F.col("odd") == 0)
+    joined = counted.filter(~alone).groupBy("source_file", F.ceil(F.col("upto") / 2).alias("field")).agg(
+        F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("lines"))
+    whole = counted.filter(alone).select(*LANDING_COLS, "line").unionByName(joined.select(
+        "source_file", F.col("lines")[0]["line_number"].alias("line_number"), F.array_join("lines.line", "\n").alias("line")))
+    return whole.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
 
 
 def load_files(spark: SparkSession, path: str, table: str, folder: str = "landing") -> DataFrame:
@@ -348,7 +382,8 @@ def load_files(spark: SparkSession, path: str, table: str, folder: str = "landin
 
     ``table`` is any bronze table: ``inventory`` and ``store_locations`` come as JSON, the
     other nine as CSV, in ``<table>.csv`` or in several files in a folder ``<table>``, each
-    with a header line and without line breaks inside fields. Rejected lines are left out;
-    ``rejects(read_landing_files(spark, path), table)`` returns them with their reason.
+    with a header line. Rejected records are left out; :func:`rejects` returns them with their
+    reason, from the same records.
     """
-    return load_source(read_landing_files(spark, path, folder), table)
+    read = read_landing_files if (SOURCES | TABLE_SOURCES)[table][2] == "json" else read_csv_records
+    return load_source(read(spark, path, folder), table)

@@ -65,13 +65,33 @@ def read_published(spark: SparkSession, source_root: str, layer: str, name: str)
     return spark.read.parquet(version)
 
 
+# CSV as most readers expect it: text unchanged, quotes doubled inside quotes, NULL as an empty field.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV files with a header line in a new version folder; return that folder."""
     version = new_version(path)
-    df.write.option("header", True).csv(version)
+    df.write.csv(version, **CSV_OPTIONS)
     return version
 
 
+def export_files(frames: dict[str, DataFrame], path: str) -> dict[str, str]:
+    """Write several tables as CSV under fixed names in one new version folder; return where each one lies.
+
+    Each name is a folder of part files, so that a table of any size is written, and read, by many tasks.
+    """
+    version = new_version(path)
+    for name, df in frames.items():
+        df.write.csv(f"{version}/{name}", **CSV_OPTIONS)
+    return {name: f"{version}/{name}" for name in frames}
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An exported table, all columns as text."""
+    return spark.read.csv(path, multiLine=True, **CSV_OPTIONS)
+
+
 def files_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The files present under ``root`` (path, size, modification time), without reading them."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)

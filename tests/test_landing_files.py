@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 from decimal import Decimal
 
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from mercato.plans.inventory import inventory_reorder_report
 from mercato.sources import landing as L
 from mercato.sources.bronze import TYPED_TABLES, columns, schema
+from mercato.sources.publish import export_files, read_csv
 
 D = dt.date
 
@@ -67,6 +70,36 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_fields_with_line_breaks_across_blocks(spark, tmp_path):
+    folder = tmp_path / "landing" / "product_reviews"
+    folder.mkdir(parents=True)
+    texts = [f'text {i} says "hi", ok' + "\n \n" * (i % 4) + 'x' * (i % 97) + ('\r\nend"' if i % 5 == 0 else "") for i in range(800)]
+    header = ",".join(columns("product_reviews"))
+    records = [f'{i},PRD-1,,"A\n""B""",5,2020-01-01,,"{t.replace(chr(34), chr(34) * 2)}"' for i, t in enumerate(texts)]
+    (folder / "a.csv").write_bytes("\n".join([header, *records]).encode())
+    (folder / "b.csv").write_bytes(f'{header}\r\n900,PRD-1,"",NULL,"null",2020-01-01,"",last\r\n901,PRD-2\r\n'.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = {r["review_id"]: r for r in L.load_files(spark, str(tmp_path), "product_reviews").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [got[i]["review_text"] for i in range(800)] == texts and got[7]["reviewer_name"] == 'A\n"B"' and len(got) == 802
+    assert list(got[900])[3:] == ["PRD-1", None, None, None, D(2020, 1, 1), None, "last"] and got[901]["product_id"] == "PRD-2"
+    assert [got[i]["line_number"] for i in range(3)] == [2, 5, 9]
+
+
+def test_exported_text_reads_back_unchanged(spark, tmp_path):
+    values = ["\tNorth", " x ", 'say "no"', "a,b", "line\nbreak", "cr\r\nlf", "back\\slash", '"', None, "ünï"]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, t string")
+    files = export_files({"one.csv": df, "empty.csv": df.limit(0)}, str(tmp_path / "out"))
+    assert {int(r["i"]): r["t"] for r in read_csv(spark, files["one.csv"]).collect()} == dict(enumerate(values))
+    assert read_csv(spark, files["empty.csv"]).columns == ["i", "t"]
+    parts = [p.read_text(newline="") for p in (tmp_path / "out").rglob("one.csv/*.csv")]
+    records = [r for p in parts for r in list(csv.reader(io.StringIO(p, newline="")))[1:]]
+    assert {int(i): t for i, t in records} == {i: v or "" for i, v in enumerate(values)}
+
+
 def test_reorder_report_counts_null_regions_together(spark):
     silver = spark.createDataFrame(
         [("P1", None, "W", 0, None, 3, True), ("P2", None, "W", 2, 5, None, True), ("P3", "N", "W", 1, 1, 1, True),
