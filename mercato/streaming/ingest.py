@@ -17,6 +17,7 @@ file stream. Each micro-batch writes only its own rows:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def _compacted_path(state_dir: str, batch_id: int) -> str:
     return f"{state_dir}/compacted/{batch_id:012d}"
 
 
-def _ids(spark: SparkSession, folder: str) -> list[int]:
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """The batch ids under ``folder`` that have a completely written version, ascending."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -68,8 +69,8 @@ def write_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
 
 def landed_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest compacted table and the rows of every batch after it."""
-    upto = max(_ids(spark, f"{state_dir}/compacted"), default=-1)
-    paths = [_batch_path(state_dir, b) for b in _ids(spark, f"{state_dir}/batches") if b > upto]
+    upto = max(batch_ids(spark, f"{state_dir}/compacted"), default=-1)
+    paths = [_batch_path(state_dir, b) for b in batch_ids(spark, f"{state_dir}/batches") if b > upto]
     paths += [_compacted_path(state_dir, upto)] if upto >= 0 else []
     files = [latest_version(spark, p) for p in paths]
     return spark.read.schema(landing_schema()).parquet(*files) if files else spark.createDataFrame([], landing_schema())
@@ -77,29 +78,32 @@ def landed_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def compact(spark: SparkSession, state_dir: str) -> None:
     """Reduce everything ingested so far to one row per id, in a new folder."""
-    done = _ids(spark, f"{state_dir}/batches")
+    done = batch_ids(spark, f"{state_dir}/batches")
     if done:
         winners(landed_rows(spark, state_dir)).write.parquet(new_version(_compacted_path(state_dir, done[-1])))
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 20,
-                 available_now: bool = True):
+                 available_now: bool = True, write: Callable[[DataFrame, int, str], None] = write_batch):
     """Start the ingest stream; returns the running ``StreamingQuery``.
 
+    ``write(batch, batch_id, state_dir)`` stores one batch. It may be called again for a batch after a stop.
+
     ``state_dir`` holds the batches and the stream checkpoint (the committed progress a
     restart resumes from).
     """
     stream = (spark.readStream.schema(landing_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("recursiveFileLookup", "true").parquet(landing_dir))
-    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, batch_id, state_dir))
+    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: write(df, batch_id, state_dir))
               .option("checkpointLocation", os.path.join(state_dir, "_stream_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 20) -> None:
+def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 20,
+               write: Callable[[DataFrame, int, str], None] = write_batch) -> None:
     """Process every landing file not yet committed, then stop."""
-    start_ingest(spark, landing_dir, state_dir, max_files_per_trigger, available_now=True).awaitTermination()
+    start_ingest(spark, landing_dir, state_dir, max_files_per_trigger, write=write).awaitTermination()
 
 
 def silver_transactions(spark: SparkSession, state_dir: str) -> DataFrame:
