@@ -36,7 +36,7 @@ SCORE_UNIT = 1_000_000
 FILTER_BITS = 24
 NEVER = 255
 # Bytes of text counted at a time.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -180,13 +180,15 @@ def count_phrases(texts: DataFrame, threshold: int = THRESHOLD, max_words: int =
             _scan(known, step, shards, max_words), _COUNTS)
         if counted:
             rows = rows.unionByName(counted[-1].filter(_start() + shards > step))
-        counted.append(materialize(rows.groupBy("entry").agg(F.min("mark").alias("mark"), F.sum("n").alias("n"))))
+        totals = rows.groupBy("entry").agg(F.min("mark").alias("mark"), F.sum("n").alias("n"))
+        # Phrases that have now passed every shard stay only if they are frequent; words all count for the total.
+        counted.append(materialize(totals.filter((_start() + shards > step + 1) | (_size() == 1) | (F.col("n") >= threshold))))
         known.unpersist()
         if _mark_frequent(frequent, counted[-1], threshold, max_words, step + 1):
             newest = step + 1
         step += 1
     complete = reduce(DataFrame.unionByName, (
-        c.filter((_start() + shards == i + 1) & ((_size() == 1) | (F.col("n") >= threshold))) for i, c in enumerate(counted)))
+        c.filter(_start() + shards == i + 1) for i, c in enumerate(counted)))
     counts = materialize(complete.select(F.regexp_extract("entry", r"(?s)^(.*)\t", 1).alias("lang"), _size().cast("int").alias("size"),
                                          F.substring_index("entry", "\t", -1).alias("phrase"), "n"))
     discard(dealt, *counted)
