@@ -31,7 +31,7 @@ NAMED = "named"
 # How strongly a part of a name speaks for a secret.
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "credential": 3,
              "credentials": 3, "private": 1, "access": 1, "auth": 2, "bearer": 3, "signing": 1, "encryption": 1, "key": 1,
-             "passwort": 3, "contraseña": 3, "clave": 2, "connection": 1, "dsn": 2, "salt": 2, "webhook": 2}
+             "passwort": 3, "contraseña": 3, "basic": 3, "clave": 2, "connection": 1, "dsn": 2, "salt": 2, "webhook": 2}
 HARMLESS = {"public", "name", "id", "path", "file", "url", "length", "type", "field", "label", "count", "primary", "foreign"}
 NEEDED = 5.0
 # A type between a name and its value: after a colon any, after a blank only those that cannot be the name itself.
@@ -42,6 +42,18 @@ _TYPE = (rf"(?:[?!]?[ \t]{{0,20}}:[ \t]{{0,20}}({_ONE}(?:[ \t]{{0,9}}\|[ \t]{{0,
 ASSIGNMENT = re.compile(
     rf"([^\W\d][\w.-]{{0,80}})(?:{_TYPE}|[\"'\]]{{0,2}})[ \t]{{0,20}}(?::=|=>|[:=])[ \t]{{0,20}}"
     r"(?:\"((?:[^\"\\\n]|\\.)*+)\"|'((?:[^'\\\n]|\\.)*+)'|([^\s\"',;(){}\[\]<>]++))")
+# More of a literal that is put together from several, as in "abc" + "def".
+CONTINUED = re.compile(r"[ \t]*(?:[+.]|\\?\n)?[ \t]*(?:\"((?:[^\"\\\n]|\\.)++)\"|'((?:[^'\\\n]|\\.)++)')")
+# Other notations, each with a text that must occur for it to be looked for: the first group is a name, the last one its value.
+NOTATIONS = [
+    ("</", re.compile(r"<([^\W\d][\w:.-]{0,80})(?:\s[^<>]{0,200})?>\s*([^<>\s]{8,})\s*</\1\s*>")),
+    ("value=", re.compile(r"(?:key|name)=[\"']([^\"'\n]{1,80})[\"']\s+value=[\"']([^\"'\n]+)[\"']")),
+    ("uthorization", re.compile(r"[Aa]uthorization[\"']?\s{0,9}[:=]\s{0,9}[\"']?(Bearer|bearer|Basic|basic|[Tt]oken)\s+([^\s\"',;]{8,})")),
+    ("--", re.compile(r"(?<![\w-])--([A-Za-z][\w-]{1,60})[ \t]+[\"']?([^\s\"'-][^\s\"']{7,})")),
+    (":", re.compile(r"(?m)^([ \t]*+)([^\W\d][\w.-]{0,80}):[ \t]*[|>][+-]?[ \t]*\n((?:\1[ \t]+\S[^\n]*(?:\n|\Z))+)")),
+]
+# Names whose values may have blanks; those of the second kind may be plain words.
+SPOKEN, WORDS = {"password", "passwd", "pwd", "passwort", "contraseña"}, {"passphrase"}
 PARTS = re.compile(r"[^\W\d_]+?(?=[A-Z][a-z]|[\W\d_]|$)|[^\W\d_]+")
 PLACEHOLDER = re.compile(r"(?i)^(?:\$\{.*|<.*|%\(?.*|\{\{.*|x+|\*+|.*(?:example|changeme|placeholder|your[_-]).*|none|null|true|false)$")
 
@@ -62,20 +74,47 @@ def value_score(value: str) -> float:
     return entropy * min(1.0, kinds / 2)
 
 
+def is_secret(name: str, value: str, quoted: bool = False) -> bool:
+    """Whether the name is sensitive and the value looks like one that it would have."""
+    score = name_score(name)
+    if score < 2:
+        return False
+    if quoted and " " in value.strip() and len(value) <= 64:
+        parts = {p.lower() for p in PARTS.findall(name)}
+        return bool(parts & WORDS or parts & SPOKEN and re.search(r"\d|[^\w\s.,;:!?'-]", value) and not PLACEHOLDER.match(value))
+    return value_score(value) > 0 and score + value_score(value) >= NEEDED
+
+
+def is_call(text: str, end: int) -> bool:
+    """Whether a value that ends at ``end`` is the name of a function that is called there."""
+    return text[end:end + 1] == "(" and (text[end - 1].isalnum() or text[end - 1] == "_")
+
+
 def named_secrets(text: str) -> list[tuple[int, int]]:
     """Literals that reach a sensitive name, by position."""
-    literals: dict[str, tuple[int, int]] = {}
+    literals: dict[str, list[tuple[int, int]]] = {}
     found = set()
+    for needed, notation in NOTATIONS:
+        for m in notation.finditer(text) if needed in text else ():
+            name, value, start = m[m.lastindex - 1], m[m.lastindex], m.start(m.lastindex)
+            if is_secret(name, "".join(value.split())) and not is_call(text, m.end(m.lastindex)):
+                found.add((start + len(value) - len(value.lstrip()), start + len(value.rstrip())))
     for m in ASSIGNMENT.finditer(text):
         # What looks like a type can be the name after all, as in ``else: token = "..."``.
         name = m[2] if m[2] and m[2][0].islower() and name_score(m[2]) > name_score(m[1]) else m[1]
         group = m.lastindex
-        place = literals.get(m[5]) if group == 5 else None  # a name that holds a literal, or a bare value
-        start, end = place or m.span(group)
-        literals[name] = start, end
-        score = name_score(name)
-        if score >= 2 and score + value_score(text[start:end]) >= NEEDED and value_score(text[start:end]) > 0:
-            found.add((start, end))
+        places = literals.get(m[5]) if group == 5 else None  # a name that holds a literal, or a bare value
+        if places is None:
+            if group == 5 and is_call(text, m.end(5)):
+                continue
+            places = [m.span(group)]
+            more = CONTINUED.match(text, m.end()) if group < 5 else None
+            while more:
+                places.append(more.span(more.lastindex))
+                more = CONTINUED.match(text, more.end())
+        literals[name] = places
+        if is_secret(name, "".join(text[a:b] for a, b in places), group < 5):
+            found.update(places)
     return sorted(found)
 
 
@@ -85,7 +124,7 @@ def find_spans(text: str) -> tuple[list[tuple], list[tuple]]:
             for m in pattern.finditer(text) if len(m[1]) >= SHORTEST[kind]]
     base.sort()
     more = []
-    if "=" in text or ":" in text:
+    if any(sign in text for sign in ("=", ":", "</", "--")):
         ends = []
         for _, _, end, _ in base:
             ends.append(max(end, ends[-1] if ends else 0))
@@ -117,11 +156,16 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
 
 
 def mask(text: str, mark: str = "[secret]") -> str:
-    """``text`` with the value of every found span, or run of overlapping spans, replaced by ``mark``."""
+    """``text`` with the value of every found span, or run of overlapping spans, replaced by ``mark``.
+
+    Functions that are called for a value stay, as in ``token = read_token(path)``.
+    """
     out, at = [], 0
     for start, _, end, kind in find_spans(text)[1]:
         if kind == "assign":
             start = BASE[kind].match(text, start).start(1)
+            if is_call(text, end):
+                continue
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)

@@ -103,6 +103,35 @@ def test_secrets_in_typed_declarations(line):
     assert value not in secret_scan.mask(f'client_secret: Optional[str] = "{value}"')
 
 
+@pytest.mark.parametrize("line", [
+    "<password>{}</password>", '<add key="ApiSecret" value="{}"/>', "Authorization: Bearer {}", "login --password {} --user ann",
+    "'Authorization': 'Basic {}'"])
+def test_secrets_in_other_notations(line):
+    value = "Zx81kQ9-aa_77Tq"  # made up for the test
+    assert secret_scan.mask(line.format(value)) == line.format("[secret]")
+
+
+def test_secrets_in_parts_blocks_and_with_blanks():
+    # All values are made up for the test.
+    assert secret_scan.mask('client_secret = "Zx81k" + "Q9-aa_77Tq"') == 'client_secret = "[secret]" + "[secret]"'
+    block = "a: 1\nprivate_key: |\n  Zx81kQ9aa77TqLmN\n  8rTq0PzYw3\nnext: 2\n"
+    assert secret_scan.mask(block) == "a: 1\nprivate_key: |\n  [secret]\nnext: 2\n"
+    assert secret_scan.mask('db_password = "my dog is 7 years!"') == 'db_password = "[secret]"'
+    assert secret_scan.mask('passphrase: "correct horse battery"') == 'passphrase: "[secret]"'
+
+
+@pytest.mark.parametrize("text", [
+    'secret := os.Getenv("X")', "token = read_access_token(path)", "<p>password</p>", "use --password to log in --verbose now",
+    'password: "please enter it again"', "notes: |\n  some text here\n  and more\n", "x -- secret things happen"])
+def test_calls_and_prose_stay(text):
+    assert secret_scan.mask(text) == text
+
+
+def test_masking_rows_with_nulls_and_repeats(documents):
+    rows = documents([(1, None), (2, "password=hunter2hunter2"), (2, "password=hunter2hunter2"), (3, "")])
+    assert [r[0] for r in rows.select(secret_scan.mask_secrets(rows["text"])).collect()] == [None, "password=[secret]", "password=[secret]", ""]
+
+
 def test_literals_reach_sensitive_names():
     text = 'seed = "Zx81kQ9-aa_77Tq"\nclient_secret = seed\npublic_key = "abcDEF12345ghiJKL"\nprivateKey: \'abcDEF12345ghiJKL\''
     named = [text[a:b] for a, _, b, k in secret_scan.find_spans(text)[1] if k == secret_scan.NAMED]
