@@ -40,10 +40,13 @@ NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|notification|alert|popup|modal|"
     r"menu|nav\w*|breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|disqus|replies|respond|shar(?:e|ing)|social|"
     r"related|recommended|newsletter|subscribe|signup|login|search|pagination|pager)(?:[\s_-]|$)", re.I)
-# Names that say what a layout has, not what the element is: has-sidebar, no-left-sidebar, content-sidebar-wrap.
+# Names that say what a layout has, not what the element is (has-sidebar, no-left-sidebar, content-sidebar-wrap), and
+# sections of scientific articles.
 LAYOUT = re.compile(
     r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-]+(?:(?:left|right|both|top|sticky|fixed|main|primary)[_-]+)?[a-z]+|"
-    r"content[_-]+[a-z]+[_-]+wrap(?:per)?)(?=[\s_-]|$)", re.I)
+    r"content[_-]+[a-z]+[_-]+wrap(?:per)?|related[_-]+(?:works?|research|literature|studies))(?=[\s_-]|$)", re.I)
+# Names that paragraphs of an article have where it points something out.
+CALLOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:notices?|alert)(?=[\s_-]|$)", re.I)
 # Names of noise with running text of its own, which may be longer than the article.
 TALK = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notices?|notification|alert|popup|modal|comments?|disqus|"
@@ -56,15 +59,18 @@ NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
 
 
 @lru_cache(20_000)
-def _element(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """The step of an element in a path, whether it looks like noise, and whether such noise has running text of its own."""
+def _element(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """The step of an element in a path, whether it looks like noise, whether such noise has running text of its own,
+    and whether it is none inside an article: its header, and paragraphs that point something out."""
     names = ["".join(m) for m in NAMED.findall(attributes)] if attributes else []
     step = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for n in names for c in n.split()})])
     whole = tag in ("html", "body", "article", "main")
     names = [LAYOUT.sub("", n) for n in names]
     noise = tag in DROPPED or not whole and (any(map(NOISE.search, names)) or bool(ROLES.search(attributes)))
     talk = tag in DROPPED - {"form"} or any(map(TALK.search, names)) or bool(ROLES.search(attributes))
-    return step, noise, talk
+    own = tag == "header" or tag in PARAGRAPHS | HEADINGS
+    own = own and not any(NOISE.search(CALLOUT.sub("", n)) for n in names) and not ROLES.search(attributes)
+    return step, noise, talk, own
 
 
 @dataclass
@@ -168,7 +174,8 @@ def _read(tokens: list[tuple[str, ...]], kept: Set[int]) -> tuple[list[tuple[tup
                 break
             if tags[depth] not in INLINE:
                 break
-        step, noise, talk = _element(tag, attributes)
+        step, noise, talk, own = _element(tag, attributes)
+        noise = noise and not (own and ("article" in tags or tag != "header" and "main" in tags))
         tags.append(tag)
         steps.append(step)
         links += tag == "a"
@@ -233,7 +240,12 @@ def main_text(html: str, agreed: str | None) -> str:
     if path is None or all(b[0][:len(path)] != path for b in blocks):
         path = best_container(blocks) or ()
     path = whole_article(blocks, path)
-    return "\n".join(text for steps, _, text, _ in blocks if steps[:len(path)] == path)
+    inside = [i for i, (steps, *_) in enumerate(blocks) if steps[:len(path)] == path]
+    if inside and all(blocks[i][1] != "h1" for i in inside):
+        # The title may stand before the article, in an element around it.
+        titles = [i for i in range(inside[0]) if blocks[i][1] == "h1" and blocks[i][0][:-1] == path[:len(blocks[i][0]) - 1]]
+        inside = titles[-1:] + inside
+    return "\n".join(blocks[i][2] for i in inside)
 
 
 def host(url: Column) -> Column:

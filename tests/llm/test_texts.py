@@ -86,6 +86,14 @@ PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><bo
 the  page.<p>Second.<form><p>Form</p></form></div><div id="comments"><p>Reader comment</p></div><footer>Foot</footer></body>"""
 
 
+def test_pages_without_text_or_with_clashing_columns(spark):
+    schema = "page_id long, url string, html string, text string, part int, path string, host string"
+    long = "<p>" + "word &amp; " * 50_000 + "</p>"
+    pages = spark.createDataFrame([(1, "https://a.example.com", long, "x", 1, "y", "z")], schema)
+    assert page_text.extract_text(pages).first()["text"] == " ".join(["word &"] * 50_000)
+    assert page_text.extract_text(pages.limit(0)).collect() == []
+
+
 def test_pages_of_a_host_agree(spark):
     rows = [(i, f"https://a.example.com/{i}", PAGE.format(n=i, notice="x")) for i in range(5)]
     # The aside of this page is longer than its article.
@@ -124,6 +132,10 @@ def test_articles_in_several_containers_are_whole(spark, body):
     ("<div class='no-sidebar with-banner'><p>{0}</p></div>", "{0}"),
     ("<form><div class='sidebar-right'><h1>Head</h1><p>{0}</p><div class='comments'><p>{0}{0}</p></div></div></form>", "Head\n{0}"),
     ("<div class='sidebar-layout'><div class='widget-area'><p>{0}</p></div><nav><a>Menu</a></nav></div>", "{0}"),
+    ("<article><p>{0}</p><section id='related-work'><h2>Related work</h2><p>Others</p></section></article>", "{0} Related work Others"),
+    ("<article><p>{0}</p><p class='alert'>Mind this</p><p class='ad'>Buy</p></article>", "{0} Mind this"),
+    ("<main><h1>Head</h1><article><p>{0}</p></article></main>", "Head {0}"),
+    ("<header><h1>Site</h1></header><article><header><h1>Head</h1><p>Lead</p></header><p>{0}</p></article>", "Head Lead {0}"),
     # Noise stays noise, however long it is.
     ("<div class='post'><p>Short</p></div><div id='comments'><article class='comment-body'><p>{0}</p></article></div>", "Short"),
     ("<article><p>Short</p></article><div class='sidebar'><p>{0}</p></div>", "Short"),
