@@ -37,8 +37,8 @@ _random = np.random.default_rng(2024)
 _FACTORS = _random.integers(1, 1 << 62, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(1, 1 << 62, PERMUTATIONS, np.uint64)
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-# Classes of a group in one block; a tile compares two blocks.
-TILE_ROWS = 256
+# Classes, and their shingles, of a group in one block; a tile compares two blocks.
+TILE_ROWS, TILE_SHINGLES = 256, 1 << 21
 # Shingles hashed at a time, so that the work fits the processor's cache.
 BLOCK = 1 << 15
 
@@ -126,7 +126,7 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[keep], number[column[keep]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(sets), len(sets)))  # whole numbers, exact in double precision
     width = 4096
     for first in range(0, int(shared.sum()), width):
         part = slice(*np.searchsorted(column, [first, first + width]))
@@ -151,7 +151,7 @@ def _link_tile(tile: pa.Table) -> pa.Table:
 
 def _candidate_groups(classes: DataFrame) -> DataFrame:
     """Classes by the groups in which they collide; groups with the same members count once."""
-    banded = classes.select("digest", F.explode("bands").alias("band"))
+    banded = classes.select("digest", "n_shingles", F.explode("bands").alias("band"))
     member = F.xxhash64("digest")
     groups = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(member).alias("x"),
                                          F.bit_xor(F.xxhash64(member)).alias("y"))
@@ -168,15 +168,17 @@ def _grouped(docs: DataFrame, text: str, key: str) -> DataFrame:
         _sign, f"key {kind}, text_key long, n_shingles long, digest binary, bands array<long>"))
     classes = signed.filter("digest is not null").groupBy("digest").agg(
         F.min(F.struct(F.col("key").isNull().alias("last"), "key", "text_key")).alias("first"),
-        F.first("bands").alias("bands")).select("digest", "bands", "first.key", "first.text_key")
+        F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")).select(
+            "digest", "bands", "n_shingles", "first.key", "first.text_key")
     candidates = materialize(_candidate_groups(classes))
 
     # The texts of the classes that collide are read again: keeping every set would cost more than the texts.
-    wanted = classes.drop("bands").join(candidates.select("digest").distinct(), "digest")
+    wanted = classes.drop("bands", "n_shingles").join(candidates.select("digest").distinct(), "digest")
     same = source["key"].eqNullSafe(wanted["key"]) & (source["text_key"] == wanted["text_key"])
     found = source.join(wanted, same).select("digest", "text").dropDuplicates(["digest"])
     sets = materialize(found.mapInArrow(_add_shingles, "digest binary, shingles binary"))
-    tiles = deal_tiles(candidates, ["band"], "digest", TILE_ROWS).join(sets, "digest")
+    share = F.greatest(F.lit(1 / TILE_ROWS), F.col("n_shingles") / TILE_SHINGLES)
+    tiles = deal_tiles(candidates, ["band"], "digest", share).drop("n_shingles").join(sets, "digest")
     links = tiles.groupBy("band", "low", "high").applyInArrow(_link_tile, "a binary, b binary")
 
     connected = connected_components(links).withColumnRenamed("node", "digest")

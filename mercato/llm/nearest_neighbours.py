@@ -8,7 +8,8 @@ A vector is ranked by its exact distance only if, within that bound, it could be
 nearest. The bound holds for nearly every pair, not for all, so recall is close to one.
 
 The searched vectors are dealt into blocks and the queries into others, and each pair of
-blocks is one task's work that returns only its best few per query.
+blocks is one task's work. Only codes and bounds travel there, and only the few candidates
+that the bounds allow come back. Their vectors are joined for the exact ranking.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ from mercato.llm.vectors import matrix, usable
 
 # Half-width of the error bound in standard deviations of the estimate.
 BOUND = 3.5
-BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
+BLOCK_VECTORS, BLOCK_QUERIES = 16384, 4096
+# Bounds computed at a time.
+PAIRS = 1 << 21
 SEED = 7
 
 
@@ -60,29 +64,47 @@ def distance_bounds(bits: np.ndarray, norm: np.ndarray, match: np.ndarray, queri
     return base - scale * (cosine + error) - slack, base - scale * (cosine - error) + slack
 
 
+CANDIDATES = "query_id long, query_row long, id long, row long, low double, high double"
+
+
 def _search(k: int, centres: dict[int, list[float]]):
     def run(found: pa.Table, asked: pa.Table) -> pa.Table:
-        rows: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-        if len(found) and len(asked):
-            vectors, queries = matrix(found.column("vector")), matrix(asked.column("wanted"))
-            bits = np.frombuffer(b"".join(found.column("bits").to_pylist()), np.uint8).reshape(len(found), -1)
-            low, high = distance_bounds(bits, found.column("norm").to_numpy(), found.column("match").to_numpy(),
-                                        queries, np.array(centres[vectors.shape[1]]))
-            ids = found.column("id").to_numpy()
-            for i, (query, query_id) in enumerate(zip(queries, asked.column("query").to_pylist())):
-                other = ids != query_id
-                worst = np.partition(high[i][other], k - 1)[k - 1] if other.sum() > k else np.inf
-                near = np.flatnonzero(other & (low[i] <= worst))
-                exact = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], exact))[:k]
-                rows["query_id"] += [query_id] * len(best)
-                rows["vec_id"] += ids[near][best].tolist()
-                rows["score"] += exact[best].tolist()
-        return pa.table(rows, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
-
+        if not len(found) or not len(asked):
+            return pa.table([[]] * 6, pa.schema(fields))
+        bits = np.frombuffer(b"".join(found.column("bits").to_pylist()), np.uint8).reshape(len(found), -1)
+        norm, match = found.column("norm").to_numpy(), found.column("match").to_numpy()
+        queries = matrix(asked.column("wanted"))
+        ids, rows, query_ids, query_rows = (t.column(c).to_numpy() for t, c in (
+            (found, "id"), (found, "row"), (asked, "query_id"), (asked, "query_row")))
+        parts, step = [], max(1, PAIRS // len(found))
+        for first in range(0, len(queries), step):
+            low, high = distance_bounds(bits, norm, match, queries[first:first + step], np.array(centres[queries.shape[1]]))
+            own = query_ids[first:first + step, None] == ids
+            low[own] = high[own] = np.inf
+            worst = np.partition(high, k - 1, axis=1)[:, k - 1:k] if len(found) > k else np.inf
+            i, j = np.nonzero(~own & (low <= worst))
+            parts.append((query_ids[first + i], query_rows[first + i], ids[j], rows[j], low[i, j], high[i, j]))
+        return pa.table([np.concatenate(c) for c in zip(*parts)], pa.schema(fields))
+
+    fields = [(c.split()[0], pa.float64() if c.endswith("double") else pa.int64()) for c in CANDIDATES.split(", ")]
     return run
 
 
+def distance(a: Column, b: Column) -> Column:
+    """Euclidean distance of two vectors of the same length."""
+    @F.arrow_udf("double")
+    def run(a: pa.Array, b: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(a).to_numpy(zero_copy_only=False)
+        out = np.empty(len(a))
+        for size in np.unique(sizes):
+            at = np.flatnonzero(sizes == size)
+            x, y = (matrix(pa.chunked_array([v.take(pa.array(at))])) for v in (a, b))
+            out[at] = np.sqrt(((x - y) ** 2).sum(axis=1))
+        return pa.array(out)
+
+    return run(a, b)
+
+
 def _encode_rows(centres: dict[int, list[float]]):
     def run(batches):
         for batch in batches:
@@ -113,11 +135,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, vector
         F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     # One mean vector for each vector length.
     longest = rows.agg(F.max("size")).first()[0] or 0
-    means = rows.groupBy("size").agg(*[F.avg(F.try_element_at("vector", F.lit(i + 1))).alias(f"m{i}") for i in range(longest)])
+    means = rows.groupBy("size").agg(*[F.avg(F.try_element_at("vector", F.lit(i + 1))).alias(f"m{i}") for i in range(max(1, longest))])
     centres = {r["size"]: [r[f"m{i}"] for i in range(r["size"])] for r in means.collect()}
 
-    index = materialize(rows.dropDuplicates(["id", "size", "vector"]).mapInArrow(
-        _encode_rows(centres), "id long, size int, vector array<double>, asks boolean, bits binary, norm double, match double"))
+    # Rows that share an id but not their vector are told apart by a hash of it.
+    index = materialize(rows.dropDuplicates(["id", "size", "vector"]).withColumn("row", F.xxhash64("vector")).mapInArrow(
+        _encode_rows(centres), "id long, size int, vector array<double>, asks boolean, row long, bits binary, norm double, match double"))
     sizes = index.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"),
                                       F.greatest(F.lit(1), F.ceil(F.count_if("asks") / BLOCK_QUERIES)).cast("int").alias("parts"))
     dealt = index.join(F.broadcast(sizes), "size")
@@ -126,9 +149,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, vector
     asked = (dealt.filter("asks").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     place = ["size", "block", "part"]
-    near = found.select(*place, "id", "vector", "bits", "norm", "match").groupBy(*place).cogroup(
-        asked.select(*place, "id", "vector").toDF(*place, "query", "wanted").groupBy(*place)).applyInArrow(
-            _search(k, centres), "query_id long, vec_id long, score double")
+    near = found.select(*place, "id", "row", "bits", "norm", "match").groupBy(*place).cogroup(
+        asked.select(*place, "id", "row", "vector").toDF(*place, "query_id", "query_row", "wanted").groupBy(*place)).applyInArrow(
+            _search(k, centres), CANDIDATES)
+    # Over all blocks, a candidate stays only if fewer than k others are surely nearer.
+    surest = Window.partitionBy("query_id", "query_row").orderBy("high", "id", "row").rowsBetween(Window.unboundedPreceding, -1)
+    possible = near.withColumn("nearer", F.count(F.lit(1)).over(surest))
+    worst = possible.filter(F.col("nearer") == k - 1).select("query_id", "query_row", F.col("high").alias("worst"))
+    possible = possible.join(worst, ["query_id", "query_row"], "left").filter(F.col("worst").isNull() | (F.col("low") <= F.col("worst")))
+    ranked = possible.join(index.select("id", "row", "vector"), ["id", "row"]).join(
+        index.filter("asks").select(F.col("id").alias("query_id"), F.col("row").alias("query_row"), F.col("vector").alias("wanted")),
+        ["query_id", "query_row"]).select("query_id", F.col("id").alias("vec_id"), distance(F.col("vector"), F.col("wanted")).alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+    return ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

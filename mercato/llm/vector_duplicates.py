@@ -68,7 +68,7 @@ def _compare(threshold: float):
         np.add.at(links, j, copies[i])
         root = local_roots(len(ids), i, j)
         at = np.flatnonzero(links)
-        return pa.table({"id": ids[at], "links": links[at], "root": ids[root[at]]})
+        return pa.table({"id": pa.array(ids[at], pa.binary()), "links": links[at], "root": pa.array(ids[root[at]], pa.binary())})
 
     return run
 
@@ -86,11 +86,12 @@ def vector_duplicates(vectors: DataFrame, threshold: float = 0.93, vector: str =
                           F.col(vector).cast("array<double>").alias("vector"),
                           (usable(F.col(vector)) & F.col(label).isNotNull() & F.col(key).isNotNull()).alias("used"))
     one = ["label", "size", "vector"]
+    # A class is known by its smallest id and a hash of its vector, which tells classes apart that share an id.
     classes = materialize(rows.filter("used").groupBy(*one).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-                          .withColumn("class", F.xxhash64("id", *one)))
-    tiles = deal_tiles(classes.select("class", "label", "size", "vector", "copies"), ["label", "size"], "class", TILE_ROWS)
+                          .withColumn("class", F.unhex(F.concat(*[F.lpad(F.hex(c), 16, "0") for c in (F.col("id"), F.xxhash64(*one))]))))
+    tiles = deal_tiles(classes.select("class", "label", "size", "vector", "copies"), ["label", "size"], "class", F.lit(1 / TILE_ROWS))
     found = materialize(tiles.withColumnRenamed("class", "id").groupBy("label", "size", "low", "high").applyInArrow(
-        _compare(threshold), "id long, links long, root long"))
+        _compare(threshold), "id binary, links long, root binary"))
     links = found.groupBy(F.col("id").alias("class")).agg(F.sum("links").alias("links"))
     component = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).select(
         F.col("node").alias("class"), "component")

@@ -6,8 +6,12 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import mercato.llm.near_duplicates as near_duplicates_module
+import mercato.llm.nearest_neighbours as neighbours_module
+import mercato.llm.vector_duplicates as vector_duplicates_module
 from mercato.llm.components import connected_components
 from mercato.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from mercato.llm.nearest_neighbours import nearest_neighbours
@@ -37,7 +41,10 @@ def test_components_of_chains_and_stars(spark):
     assert got == components({n for x in links for n in x}, links)
 
 
-def test_near_duplicates_equal_brute_force(documents):
+@pytest.mark.parametrize("tile_rows, tile_shingles", [(256, 1 << 21), (8, 100)])
+def test_near_duplicates_equal_brute_force(documents, monkeypatch, tile_rows, tile_shingles):
+    monkeypatch.setattr(near_duplicates_module, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(near_duplicates_module, "TILE_SHINGLES", tile_shingles)
     rng = random.Random(5)
     texts = []
     for _ in range(25):
@@ -89,7 +96,9 @@ def usable(v):
     return bool(v) and None not in v and np.isfinite(v).all() and np.any(v)
 
 
-def test_vector_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("tile_rows", [1024, 8])
+def test_vector_duplicates_equal_brute_force(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(vector_duplicates_module, "TILE_ROWS", tile_rows)
     rows, df = vectors(spark)
     data = {i: (np.array(v, np.float32).astype(float), label) for i, v, label in rows if usable(v) and label is not None}
     links = [(a, b) for a, (x, la) in data.items() for b, (y, lb) in data.items()
@@ -109,7 +118,19 @@ def test_error_bounds_lose_no_pair():
     assert set(zip(*similar_pairs(a, b, 0.95))) == set(zip(*np.nonzero(cosine >= 0.95)))
 
 
-def test_neighbours_are_the_nearest(spark):
+def test_neighbours_among_few_or_repeated_rows(spark):
+    schema = "vec_id long, embedding array<float>"
+    few = [(100, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [3.0, 0.0]), (2, [3.0, 0.0]), (3, [1.0, 0.0, 0.0]), (200, [5.0, 0.0]), (4, [1.0, -1.0])]
+    got = nearest_neighbours(spark.createDataFrame(few, schema), F.col("vec_id") >= 100)
+    want = {(100, 1, 1, 1.0), (100, 2, 4, 1.0), (100, 3, 2, 2.0), (100, 4, 200, 4.0), (200, 1, 2, 2.0), (200, 2, 100, 4.0)}
+    assert want < set(map(tuple, got.collect())) and got.count() == 8
+    assert nearest_neighbours(spark.createDataFrame([], schema), F.col("vec_id") >= 100).collect() == []
+
+
+@pytest.mark.parametrize("blocks", [(16384, 4096, 1 << 21), (60, 4, 100)])
+def test_neighbours_are_the_nearest(spark, monkeypatch, blocks):
+    for name, value in zip(("BLOCK_VECTORS", "BLOCK_QUERIES", "PAIRS"), blocks):
+        monkeypatch.setattr(neighbours_module, name, value)
     rows, df = vectors(spark)
     data = {i: np.array(v, np.float32).astype(float) for i, v, _ in rows if usable(v)}
     got = nearest_neighbours(df, F.col("vec_id") % 50 == 0, k=10).collect()
