@@ -30,8 +30,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and ``n_chars`` as it then is."""
+    """All documents, with their secrets masked and ``n_chars``, where they have it, as it then is."""
     masked = docs.withColumn("text", mask_secrets(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
