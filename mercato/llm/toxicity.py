@@ -64,6 +64,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 # toxic, and the least likelihood ratio: chance would pass it less than once in a hundred thousand.
 BEGINNINGS, LEAST_TEXTS, LEAST_SHARE, LEAST_RATIO = range(3, 9), 4, 0.6, 20.0
 MOST_BEGINNINGS = 5000
+COUNTED_TEXTS = 200
 FEATURES = ["insults", "insult_density", "insults_near_you", "disguised", "learned", "learned_density", "capitals", "punctuation", "exclamations", "digits",
             "non_ascii", "length"]
 
@@ -131,7 +132,8 @@ def fold(key: Column) -> Column:
 
 
 def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    # A few texts at a time, as they have very many beginnings between them.
+    for batch in (b.slice(first, COUNTED_TEXTS) for b in batches for first in range(0, len(b), COUNTED_TEXTS)):
         counts = (Counter(), Counter())
         for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = set(_WORD.findall(text.lower()))

@@ -127,9 +127,9 @@ def test_neighbours_among_few_or_repeated_rows(spark):
     assert nearest_neighbours(spark.createDataFrame([], schema), F.col("vec_id") >= 100).collect() == []
 
 
-@pytest.mark.parametrize("blocks", [(16384, 4096, 1 << 21), (60, 4, 100)])
+@pytest.mark.parametrize("blocks", [(4096, 1024), (60, 4)])
 def test_neighbours_are_the_nearest(spark, monkeypatch, blocks):
-    for name, value in zip(("BLOCK_VECTORS", "BLOCK_QUERIES", "PAIRS"), blocks):
+    for name, value in zip(("BLOCK_VECTORS", "BLOCK_QUERIES"), blocks):
         monkeypatch.setattr(neighbours_module, name, value)
     rows, df = vectors(spark)
     data = {i: np.array(v, np.float32).astype(float) for i, v, _ in rows if usable(v)}
