@@ -19,6 +19,7 @@ from mercato.jobs import inputs
 from mercato.jobs.staging import replace_silver
 from mercato.plans import cleaning as C
 from mercato.plans import quality as Q
+from mercato.plans.quarantine import dropped_rows
 from mercato.sources import landing as L
 from mercato.sources.bronze import BRONZE_TABLES, TYPED_TABLES, columns, schema
 from mercato.sources.publish import publish, read_published
@@ -208,3 +209,22 @@ def landing_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def json_path_extract(spark: SparkSession, root: str) -> DataFrame:
     return L.json_path_extract(inputs.landing(spark, root))
+
+
+# The bronze table that each silver table is cleaned from.
+SILVER_SOURCES = {
+    "transactions": "financial_transactions", "promotions": "promotions_data", "campaigns": "marketing_campaigns",
+    "customers": "customer_demographics", "reviews": "product_reviews", "service_interactions": "customer_service_interactions",
+    "inventory": "inventory", "stores": "store_locations", "shipments": "logistics_and_shipping",
+    "suppliers": "supplier_information", "employees": "employee_records",
+}
+
+
+def cleaning_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write every row that cleaning drops to ``quarantine/<silver table>``; count them by table, record and reason."""
+    frames = bronze_frames(spark, root)
+    counts = []
+    for silver, source in SILVER_SOURCES.items():
+        dropped = publish(spark, dropped_rows(frames[source], C.SURVIVORS[silver]), root, "quarantine", silver)
+        counts.append(dropped.groupBy(F.lit(silver).alias("table_name"), "record_id", "reason").agg(F.count(F.lit(1)).alias("dropped_rows")))
+    return reduce(DataFrame.unionByName, counts)

@@ -106,3 +106,7 @@ def dash_seasonal_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 def dash_payment_mix(spark: SparkSession, root: str) -> DataFrame:
     return S.dash_payment_mix(inputs.sales(spark, root))
+
+
+def sales_dashboard_sheets(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    return S.sales_dashboard_sheets(inputs.sales(spark, root), as_of)

@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def tie_breakers(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
-    """All other columns, in table order, ascending with NULL last."""
-    skip = set(exclude)
-    return [F.col(c).asc_nulls_last() for c in df.columns if c not in skip]
-
-
 def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first under ``order``.
 

@@ -2,7 +2,7 @@
 
 Every job follows the same three steps, in this order: rows missing a required
 column are dropped; one row per key survives, chosen by an explicit total order
-(:func:`mercato.operators.dedupe.keep_first`); then the columns are repaired in a
+(:class:`Survivor`); then the columns are repaired in a
 single projection. A repaired value that is out of range becomes NULL ("guarded")
 while its row stays. Derived columns (sentiment, cost per acquisition, low stock)
 read the raw landed values. Each job shuffles once, on its key.
@@ -11,12 +11,14 @@ read the raw landed values. Each job shuffles once, on its key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import trim_spaces
-from mercato.operators.dedupe import keep_first, tie_breakers
+from mercato.operators.dedupe import keep_first
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
@@ -40,18 +42,79 @@ SILVER_TRANSACTION_COLS = ["transaction_id", "transaction_date", "transaction_ty
 TRANSACTION_COLS = ["transaction_id", "transaction_date", "transaction_type", "amount", "payment_method", "entity",
                     "region", "account_code"]
 
+# Columns that say where a row came from, not what it says.
+ORIGIN_COLS = ["source_file", "line_number", "loaded_at"]
+
+
+@dataclass(frozen=True)
+class Survivor:
+    """Which rows of a bronze table can be kept, and which one of those with the same key is.
+
+    ``first`` gives the leading sort columns with their order; all other columns follow, ascending with NULL
+    last. With ``trimmed``, text counts without its outer spaces, in the key too.
+    """
+    keys: tuple[str, ...]
+    first: dict[str, Callable[[Column], Column]]
+    required: tuple[str, ...] = field(default=())
+    interval: bool = False
+    trimmed: bool = False
+
+    def value(self, df: DataFrame, c: str) -> Column:
+        return trim_spaces(c) if self.trimmed and df.schema[c].dataType.typeName() == "string" else F.col(c)
+
+    def key_columns(self, df: DataFrame) -> list[Column]:
+        return [self.value(df, c) for c in self.keys]
+
+    def order(self, df: DataFrame) -> list[Column]:
+        rest = [c for c in df.columns if c not in self.keys and c not in self.first]
+        rest.sort(key=lambda c: c in ORIGIN_COLS)  # where a row came from decides last
+        return ([by(self.value(df, c)) for c, by in self.first.items()]
+                + [F.asc_nulls_last(self.value(df, c)) for c in rest])
+
+    def flaw(self) -> Column:
+        """Why a row cannot be kept: a missing value or reversed dates; NULL if it can."""
+        missing = F.lit(False)
+        for c in (self.keys[0], *self.required):
+            missing = missing | F.col(c).isNull()
+        reason = F.when(missing, "missing value")
+        return reason.when(F.col("start_date") > F.col("end_date"), "reversed dates") if self.interval else reason
+
+    def complete(self, df: DataFrame) -> DataFrame:
+        return df.filter(self.flaw().isNull())
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        return keep_first(self.complete(df), self.key_columns(df), self.order(df))
+
+
+_DATES = ("start_date", "end_date")
+_EARLIEST_START = {"start_date": F.asc_nulls_last, "end_date": F.desc_nulls_last}
+
+# By silver table.
+SURVIVORS = {
+    "transactions": Survivor(("transaction_id",), dict.fromkeys(("transaction_date", "loaded_at", "amount"), F.desc_nulls_last),
+                             required=("transaction_date", "amount")),
+    "promotions": Survivor(("promotion_id",), _EARLIEST_START, required=_DATES, interval=True),
+    "campaigns": Survivor(("campaign_id",), _EARLIEST_START, required=_DATES, interval=True),
+    "customers": Survivor(("customer_id",), {"name": F.asc_nulls_last}),
+    "reviews": Survivor(("review_id",), {"review_date": F.desc_nulls_last}, required=("product_id", "review_date")),
+    "service_interactions": Survivor(("interaction_id",), {"interaction_date": F.desc_nulls_last}, required=("interaction_date",)),
+    "inventory": Survivor(("product_id", "warehouse"), {"last_restock_date": F.desc_nulls_first}, trimmed=True),
+    "stores": Survivor(("store_id",), {"store_name": F.asc_nulls_last}, trimmed=True),
+    "shipments": Survivor(("shipment_id",), {"ship_date": F.desc_nulls_last}, required=("ship_date",)),
+    "suppliers": Survivor(("supplier_id",), {"supplier_name": F.asc_nulls_last}),
+    "employees": Survivor(("employee_id",), {"hire_date": F.asc_nulls_last}),
+}
+
 
 def transaction_order(df: DataFrame) -> list[Column]:
     """The survivor order among rows of one transaction id: latest date, then latest
     load, then largest amount, then the other columns ascending with NULL last."""
-    order = [F.col(c).desc_nulls_last() for c in ("transaction_date", "loaded_at", "amount")]
-    return order + tie_breakers(df, ["transaction_id", "transaction_date", "amount", "loaded_at"])
+    return SURVIVORS["transactions"].order(df)
 
 
 def complete_transactions(df: DataFrame) -> DataFrame:
     """Rows with an id, a date and an amount."""
-    return df.filter(F.col("transaction_id").isNotNull() & F.col("transaction_date").isNotNull()
-                     & F.col("amount").isNotNull())
+    return SURVIVORS["transactions"].complete(df)
 
 
 def repair_transactions(kept: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -71,8 +134,7 @@ def repair_transactions(kept: DataFrame, carry: list[str] | None = None) -> Data
 
 def clean_transactions(df: DataFrame) -> DataFrame:
     """Silver transactions: one row per id (latest date, then latest load, then largest amount)."""
-    kept = keep_first(complete_transactions(df), ["transaction_id"], transaction_order(df))
-    return repair_transactions(kept)
+    return repair_transactions(SURVIVORS["transactions"].keep(df))
 
 
 def sales_of(tx: DataFrame) -> DataFrame:
@@ -85,16 +147,9 @@ def complete_intervals(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull() & (F.col("start_date") <= F.col("end_date")))
 
 
-def _interval_rows(df: DataFrame, key: str) -> DataFrame:
-    req = complete_intervals(df, key)
-    order = [F.col("start_date").asc(), F.col("end_date").desc()]
-    order += tie_breakers(df, [key, "start_date", "end_date"])
-    return keep_first(req, [key], order)
-
-
 def clean_promotions(df: DataFrame) -> DataFrame:
     """Silver promotions: valid intervals, earliest start per id, guarded discount."""
-    kept = _interval_rows(df, "promotion_id")
+    kept = SURVIVORS["promotions"].keep(df)
     disc = F.col("discount_percentage")
     return kept.select(
         "promotion_id", _trimmed("product_category"), _trimmed("promotion_type"),
@@ -106,7 +161,7 @@ def clean_promotions(df: DataFrame) -> DataFrame:
 
 def clean_campaigns(df: DataFrame) -> DataFrame:
     """Silver campaigns: valid intervals, earliest start per id, guarded budget/reach/rate, CPA."""
-    kept = _interval_rows(df, "campaign_id")
+    kept = SURVIVORS["campaigns"].keep(df)
     budget, reach, rate = F.col("budget"), F.col("reach"), F.col("conversion_rate")
     cpa = F.when((reach > 0) & (rate > 0),
                  F.round(budget / (reach.cast("decimal(20,0)") * rate), 8)).cast("decimal(24,8)")
@@ -125,9 +180,7 @@ GENDERS = ["Male", "Female", "Other"]
 
 
 def clean_customers(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    req = df.filter(F.col("customer_id").isNotNull())
-    order = [F.col("name").asc_nulls_last()] + tie_breakers(df, ["customer_id", "name"])
-    kept = keep_first(req, ["customer_id"], order)
+    kept = SURVIVORS["customers"].keep(df)
     return kept.select(
         "customer_id", _trimmed("name"), "date_of_birth",
         F.when(F.col("gender").isin(*GENDERS), F.col("gender")).otherwise(F.lit("Unknown")).alias("gender"),
@@ -143,9 +196,7 @@ def complete_reviews(df: DataFrame) -> DataFrame:
 
 
 def clean_reviews(df: DataFrame) -> DataFrame:
-    req = complete_reviews(df)
-    order = [F.col("review_date").desc()] + tie_breakers(df, ["review_id", "review_date"])
-    kept = keep_first(req, ["review_id"], order)
+    kept = SURVIVORS["reviews"].keep(df)
     r = F.col("rating")
     sentiment = (F.when(r >= 4, "Positive").when(r == 3, "Neutral").when(r <= 2, "Negative")
                  .otherwise("Unknown"))
@@ -157,9 +208,7 @@ def clean_reviews(df: DataFrame) -> DataFrame:
 
 
 def clean_service_interactions(df: DataFrame) -> DataFrame:
-    req = df.filter(F.col("interaction_id").isNotNull() & F.col("interaction_date").isNotNull())
-    order = [F.col("interaction_date").desc()] + tie_breakers(df, ["interaction_id", "interaction_date"])
-    kept = keep_first(req, ["interaction_id"], order)
+    kept = SURVIVORS["service_interactions"].keep(df)
     sat = F.col("customer_satisfaction")
     return kept.select(
         "interaction_id", "interaction_date", _trimmed("interaction_type"), _trimmed("issue_category"),
@@ -175,15 +224,10 @@ INVENTORY_COLS = ["product_id", "product_category", "region", "country", "wareho
 
 def clean_inventory(loaded: DataFrame) -> DataFrame:
     """Silver inventory from the loaded inventory rows: one row per (product, warehouse)."""
-    text = ["product_id", "product_category", "region", "country", "warehouse"]
-    trimmed = loaded.filter(F.col("product_id").isNotNull()).select(
-        *[trim_spaces(c).alias(c) if c in text else F.col(c) for c in INVENTORY_COLS])
-    order = ([F.col("last_restock_date").desc_nulls_first()]
-             + tie_breakers(trimmed, ["product_id", "warehouse", "last_restock_date"]))
-    kept = keep_first(trimmed, ["product_id", "warehouse"], order)
+    kept = SURVIVORS["inventory"].keep(loaded.select(*INVENTORY_COLS))
     stock, reorder = F.col("current_stock"), F.col("reorder_point")
     return kept.select(
-        "product_id", "product_category", "region", "country", "warehouse",
+        *[_trimmed(c) for c in ("product_id", "product_category", "region", "country", "warehouse")],
         F.when(stock.isNull() | (stock < 0), F.lit(0).cast("bigint")).otherwise(stock).alias("current_stock"),
         _guard("reorder_point", reorder > 0), _guard("lead_time", F.col("lead_time") > 0),
         "last_restock_date",
@@ -197,21 +241,15 @@ STORE_COLS = ["store_id", "store_name", "store_type", "region", "country", "city
 
 def clean_stores(loaded: DataFrame) -> DataFrame:
     """Silver stores from the loaded store rows: one row per trimmed store id."""
-    text = ["store_id", "store_name", "store_type", "region", "country", "city", "address"]
-    trimmed = loaded.filter(F.col("store_id").isNotNull()).select(
-        *[trim_spaces(c).alias(c) if c in text else F.col(c) for c in STORE_COLS])
-    order = [F.col("store_name").asc_nulls_last()] + tie_breakers(trimmed, ["store_id", "store_name"])
-    kept = keep_first(trimmed, ["store_id"], order)
+    kept = SURVIVORS["stores"].keep(loaded.select(*STORE_COLS))
     return kept.select(
-        *STORE_COLS[:8], _guard("square_footage", F.col("square_footage") > 0),
+        *[_trimmed(c) for c in STORE_COLS[:7]], "postal_code", _guard("square_footage", F.col("square_footage") > 0),
         _guard("employee_count", F.col("employee_count") > 0),
     )
 
 
 def clean_shipments(df: DataFrame) -> DataFrame:
-    req = df.filter(F.col("shipment_id").isNotNull() & F.col("ship_date").isNotNull())
-    order = [F.col("ship_date").desc()] + tie_breakers(df, ["shipment_id", "ship_date"])
-    kept = keep_first(req, ["shipment_id"], order)
+    kept = SURVIVORS["shipments"].keep(df)
     return kept.select(
         "shipment_id", "order_id", "ship_date", "estimated_delivery", _trimmed("shipping_method"),
         _trimmed("status"), _guard("shipping_cost", F.col("shipping_cost") >= 0),
@@ -226,10 +264,7 @@ SUPPLIER_COLS = ["supplier_id", "supplier_name", "product_category", "region", "
 
 def clean_suppliers(loaded: DataFrame) -> DataFrame:
     """Silver suppliers from the loaded supplier rows: one row per supplier id."""
-    src = loaded.select(*SUPPLIER_COLS)
-    req = src.filter(F.col("supplier_id").isNotNull())
-    order = [F.col("supplier_name").asc_nulls_last()] + tie_breakers(src, ["supplier_id", "supplier_name"])
-    kept = keep_first(req, ["supplier_id"], order)
+    kept = SURVIVORS["suppliers"].keep(loaded.select(*SUPPLIER_COLS))
     rel = F.col("reliability_score")
     return kept.select(
         "supplier_id", _trimmed("supplier_name"), _trimmed("product_category"), _trimmed("region"),
@@ -244,10 +279,7 @@ EMPLOYEE_COLS = ["employee_id", "name", "date_of_birth", "hire_date", "departmen
 
 def clean_employees(loaded: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Silver employees from the loaded employee rows: one row per id, earliest hire."""
-    src = loaded.select(*EMPLOYEE_COLS)
-    req = src.filter(F.col("employee_id").isNotNull())
-    order = [F.col("hire_date").asc_nulls_last()] + tie_breakers(src, ["employee_id", "hire_date"])
-    kept = keep_first(req, ["employee_id"], order)
+    kept = SURVIVORS["employees"].keep(loaded.select(*EMPLOYEE_COLS))
     return kept.select(
         "employee_id", _trimmed("name"), "date_of_birth", "hire_date", _trimmed("department"),
         _trimmed("job_title"), _guard("salary", F.col("salary") > 0), _trimmed("region"),

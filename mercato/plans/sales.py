@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import basket, month_name, round_double
+from mercato.functions.columns import basket, month_name, round_double, round_quotient
 from mercato.operators.windows import with_previous, with_share
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -280,3 +280,29 @@ def dash_payment_mix(sales: DataFrame) -> DataFrame:
     total = F.sum(F.col("revenue")).over(Window.partitionBy()).cast("double")
     return agg.withColumn("revenue_pct", F.try_divide(F.col("revenue").cast("double") * 100, total))
 
+
+
+def sales_dashboard_sheets(sales: DataFrame, as_of: dt.date) -> DataFrame:
+    """The dashboard's tables as of a date: months of every period on offer, regions and payment methods, in display order.
+
+    One pass reduces the sales to a row per month, region and payment method (a month that a period cuts counts
+    as two); every sheet adds up some of those rows.
+    """
+    starts = {"last_12_months": months_before(as_of, 12), "last_24_months": months_before(as_of, 24)}
+    cells = sales.filter((F.col("transaction_date") <= F.lit(as_of)) & (F.col("transaction_year") <= as_of.year)).groupBy(
+        "region", "payment_method", F.trunc("transaction_date", "month").alias("month"),
+        *[(F.col("transaction_date") >= F.lit(start)).alias(sheet) for sheet, start in starts.items()]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    month = F.date_format("month", "yyyy-MM")
+
+    def entry(sheet: str, label: Column, by_revenue: bool) -> Column:
+        return F.struct(F.lit(sheet).alias("sheet"), label.alias("label"), F.lit(by_revenue).alias("by_revenue"))
+
+    entries = [F.when(F.col(sheet), entry(sheet, month, False)) for sheet in starts]
+    entries += [F.when(F.year("month") == as_of.year, entry("current_year", month, False)), entry("all_history", month, False),
+                entry("regions", F.col("region"), True), entry("payment_methods", F.col("payment_method"), True)]
+    rows = cells.select("n", "amount", F.inline(F.array_compact(F.array(*entries)))).groupBy("sheet", "label", "by_revenue").agg(
+        F.sum("n").alias("sales_count"), F.sum("amount").cast("decimal(22,2)").alias("revenue"))
+    shown = Window.partitionBy("sheet").orderBy(F.when(F.col("by_revenue"), F.col("revenue")).desc(), F.col("label").asc_nulls_last())
+    return rows.select("sheet", F.row_number().over(shown).alias("position"), "label", "sales_count", "revenue",
+                       round_quotient(F.col("revenue"), F.col("sales_count")).alias("avg_basket"))
