@@ -21,8 +21,12 @@ def _dated(name: str, as_of: dt.date) -> str:
 
 
 def rfm_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return staged_table(spark, root, _dated("customer_metrics", as_of),
-                        lambda: FT.customer_rfm(inputs.sales(spark, root), as_of), layer="analytics")
+    """Scored customer metrics. The unscored ones are written first, as finding the cut points reads them several times."""
+    def unscored() -> DataFrame:
+        return staged_table(spark, root, _dated("customer_metrics_unscored", as_of),
+                            lambda: FT.rfm_metrics(inputs.sales(spark, root), as_of))
+
+    return staged_table(spark, root, _dated("customer_metrics", as_of), lambda: FT.score_rfm(unscored()), layer="analytics")
 
 
 def propensity_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -81,10 +81,6 @@ def score_rfm(metrics: DataFrame) -> DataFrame:
     return scored.withColumn("rfm_total_score", total).select(*RFM_COLS)
 
 
-def customer_rfm(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return score_rfm(rfm_metrics(sales, as_of))
-
-
 # -- Purchase propensity -----------------------------------------------------------------
 
 PROPENSITY_COLS = ["customer_name", "region", "total_purchases", "total_spent", "avg_transaction_value",
