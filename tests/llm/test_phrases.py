@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mercato.llm import phrases as P
@@ -60,7 +61,6 @@ def test_equals_a_plain_count(spark, monkeypatch, shards, max_words, block):
 def test_crowded_places_change_no_count(spark, monkeypatch):
     rows = made_up_rows()
     frequent = np.zeros(1 << P.FILTER_BITS, np.uint8)
-    import pyarrow as pa
     texts = pa.array([t or "" for lang, t in rows if lang == "en"])
     counts = {}
     for size, start, phrases, _, n in P.count_active(texts, 1, frequent, 0, 1, 3):
@@ -69,6 +69,20 @@ def test_crowded_places_change_no_count(spark, monkeypatch):
     assert counts["the end the"] == 1999 and counts["the end"] >= 2000
 
 
+def test_phrases_start_no_earlier_than_their_parts():
+    texts = pa.array(["one two three"])
+    places = {}
+    for _, _, phrases, slots, _ in P.count_active(texts, 1, np.zeros(1 << P.FILTER_BITS, np.uint8), 0, 1, 3):
+        places |= dict(zip(phrases.to_pylist(), slots.tolist()))
+    frequent = np.full(1 << P.FILTER_BITS, P.NEVER, np.uint8)
+    # "two" is frequent from the third scan on; the places of both pairs were taken earlier, by other phrases.
+    for phrase, since in {"one": 1, "two": 2, "three": 1, "one two": 1, "two three": 1}.items():
+        frequent[places[phrase]] = since
+    starts = {p: s for _, start, phrases, _, _ in P.count_active(texts, 1, frequent, 2, 2, 3)
+              for p, s in zip(phrases.to_pylist(), start.tolist())}
+    assert starts == {"one two": 2, "two three": 2, "one two three": 2}
+
+
 def test_tables_without_phrases(spark):
     docs = spark.createDataFrame([("en", "one two"), ("en", None)], "lang string, text string")
     assert P.mine_phrases(docs).collect() == []
