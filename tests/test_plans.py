@@ -27,6 +27,15 @@ def test_no_cartesian_products_or_python_udfs(spark, sf0001, module, name, fn):
         assert op not in plan, f"{module}.{name} plans {op}"
 
 
+def test_cleaning_transactions_shuffles_once_and_sorts_only_after_it(spark, sf0001):
+    from mercato.jobs import inputs
+
+    silver = C.clean_transactions(inputs.bronze(spark, sf0001, "financial_transactions"))
+    plan = silver._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" not in plan and "source_file" not in plan
+    assert silver._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_attribution_and_history_do_not_depend_on_partitioning(spark, sf0001):
     from mercato.jobs import inputs
 
