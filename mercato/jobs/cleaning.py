@@ -18,7 +18,7 @@ def _publish(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFr
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Silver transactions, partitioned by year."""
     df = C.clean_transactions(inputs.bronze(spark, root, "financial_transactions"))
-    return _publish_silver(spark, root, "transactions", inputs.by_year(df), ["transaction_year"])
+    return _publish_silver(spark, root, "transactions", df, ["transaction_year"])
 
 
 def clean_promotions(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,15 @@ def test_cleaning_transactions_shuffles_once_and_sorts_only_after_it(spark, sf00
     assert silver._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_silver_transactions_are_not_dealt_again_by_year(spark, sf0001, monkeypatch):
+    from mercato.jobs import cleaning
+
+    published = []
+    monkeypatch.setattr(cleaning, "_publish_silver", lambda spark, root, name, df, partition_by=None: published.append(df))
+    cleaning.clean_transactions(spark, sf0001)
+    assert "Rebalance" not in published[0]._jdf.queryExecution().analyzed().toString()
+
+
 def test_attribution_and_history_do_not_depend_on_partitioning(spark, sf0001):
     from mercato.jobs import inputs
 
