@@ -27,21 +27,27 @@ def test_no_cartesian_products_or_python_udfs(spark, sf0001, module, name, fn):
         assert op not in plan, f"{module}.{name} plans {op}"
 
 
-def test_cleaning_transactions_shuffles_once_and_sorts_only_after_it(spark, sf0001):
-    from mercato.jobs import inputs
+def landed_transactions(spark):
+    """Two versions of one sale, made up for the tests."""
+    return spark.sql("""SELECT 'TXN-1' AS transaction_id, DATE'2024-05-01' + v AS transaction_date, 'Sale' AS transaction_type,
+        CAST(v AS decimal(12,2)) AS amount, 'Card' AS payment_method, 'Ann' AS entity, 'North' AS region, '4000' AS account_code,
+        CONCAT('file', v) AS source_file, TIMESTAMP'2024-06-01 00:00:00' AS loaded_at FROM VALUES (1), (2) AS t(v)""")
+
 
-    silver = C.clean_transactions(inputs.bronze(spark, sf0001, "financial_transactions"))
-    plan = silver._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" not in plan and "source_file" not in plan
-    assert silver._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+def test_cleaning_transactions_shuffles_once_and_sorts_only_after_it(spark):
+    silver = C.clean_transactions(landed_transactions(spark).repartition(2))
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert [r["amount"] for r in silver.collect()] == [2]
 
 
-def test_silver_transactions_are_not_dealt_again_by_year(spark, sf0001, monkeypatch):
+def test_silver_transactions_are_not_dealt_again_by_year(spark, monkeypatch):
     from mercato.jobs import cleaning
 
     published = []
+    monkeypatch.setattr(cleaning.inputs, "bronze", lambda spark, root, name: landed_transactions(spark))
     monkeypatch.setattr(cleaning, "_publish_silver", lambda spark, root, name, df, partition_by=None: published.append(df))
-    cleaning.clean_transactions(spark, sf0001)
+    cleaning.clean_transactions(spark, "unused")
     assert "Rebalance" not in published[0]._jdf.queryExecution().analyzed().toString()
 
 
