@@ -89,6 +89,27 @@ def test_fields_with_line_breaks_across_blocks(spark, tmp_path):
     assert [got[i]["line_number"] for i in range(3)] == [2, 5, 9]
 
 
+def test_a_table_loads_without_opening_the_files_of_others(spark, tmp_path):
+    for table, name in (("promotions_data", "a.csv"), ("product_reviews", "b.csv.gz")):
+        (tmp_path / "landing" / table).mkdir(parents=True)
+        # Made up for the test: the second file is not the archive that its name says.
+        (tmp_path / "landing" / table / name).write_text("promotion_id\nP1\nP2\n")
+    assert sorted(r[0] for r in L.load_files(spark, str(tmp_path), "promotions_data").select("promotion_id").collect()) == ["P1", "P2"]
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "promotions_data.csv").write_text("promotion_id\nP1\n")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        lines = L._numbered_lines(spark.read.text(str(tmp_path), recursiveFileLookup=True), "landing")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_exported_text_reads_back_unchanged(spark, tmp_path):
     values = ["\tNorth", " x ", 'say "no"', "a,b", "line\nbreak", "cr\r\nlf", "back\\slash", '"', None, "ünï"]
     df = spark.createDataFrame(list(enumerate(values)), "i int, t string")
