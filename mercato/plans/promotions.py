@@ -4,6 +4,8 @@
 and one row for a sale no promotion covers. Overlapping promotions therefore repeat a
 sale, and the reports below count it once per promotion, as the business defines them.
 ``attribute_promotions_once`` is the alternative that keeps each sale once.
+``promotion_totals`` has the same attribution added up per region and promotion. It stays
+small however many promotions overlap, so the reports are made from it.
 
 Reports that go from promotions back to their sales first aggregate the attributed
 rows per promotion (a small table) and join that to the promotions, instead of
@@ -18,11 +20,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import (band, basket, grade, growth_pct, mean_dec, month_name, pct_of,
-                                       round_double, round_mean, round_quotient)
+from mercato.functions.columns import (band, grade, growth_pct, month_name, pct_of, round_double, round_mean,
+                                       round_quotient)
 from mercato.operators.dedupe import keep_first
 from mercato.operators.interval_join import attach_daily, attach_intervals, explode_days
 from mercato.operators.windows import with_share
+from mercato.plans.attribution import (MONEY, basket, counted, mean_amount, revenue, sales_count, sales_per_day,
+                                       totals)
 
 WITH, WITHOUT = "With Promotion", "Without Promotion"
 
@@ -30,17 +34,28 @@ SALE_COLS = ["transaction_id", "transaction_date", "transaction_type", "amount",
              "region", "account_code", "transaction_year", "transaction_quarter", "transaction_month"]
 
 
+def _status():
+    return F.when(F.col("promotion_id").isNotNull(), F.lit(WITH)).otherwise(F.lit(WITHOUT))
+
+
 def attribute_promotions(sales: DataFrame, promos: DataFrame, how: str = "left") -> DataFrame:
     """Every (sale, covering promotion) pair; uncovered sales once with NULLs (``how='left'``)."""
     iv = promos.select("region", "start_date", "end_date", "promotion_id", "promotion_type",
                        "discount_percentage")
     joined = attach_intervals(sales.select(*SALE_COLS), iv,
                               interval_cols=["promotion_id", "promotion_type", "discount_percentage"], how=how)
-    status = F.when(F.col("promotion_id").isNotNull(), F.lit(WITH)).otherwise(F.lit(WITHOUT))
-    return joined.select(*SALE_COLS, status.alias("promotion_status"), "promotion_id", "promotion_type",
+    return joined.select(*SALE_COLS, _status().alias("promotion_status"), "promotion_id", "promotion_type",
                          "discount_percentage")
 
 
+def promotion_totals(sales: DataFrame, promos: DataFrame) -> DataFrame:
+    """The rows of ``attribute_promotions`` added up per region and promotion: ``sales`` and their ``amount``."""
+    iv = promos.select("region", "start_date", "end_date", "promotion_id", "discount_percentage")
+    joined = attach_intervals(sales_per_day(sales), iv, interval_cols=["promotion_id", "discount_percentage"])
+    return totals(joined.withColumn("promotion_status", _status()), "region", "promotion_status", "promotion_id",
+                  "discount_percentage")
+
+
 def first_promotion_per_day(promos: DataFrame) -> DataFrame:
     """For each (region, day) any promotion covers, the one with the earliest start, then smallest id."""
     valid = promos.filter(F.col("region").isNotNull())
@@ -56,9 +71,8 @@ def attribute_promotions_once(sales: DataFrame, promos: DataFrame) -> DataFrame:
     """Each sale exactly once, with its first covering promotion (earliest start, then id)."""
     joined = attach_daily(sales.select("transaction_id", "transaction_date", "amount", "entity", "region"),
                           first_promotion_per_day(promos))
-    status = F.when(F.col("promotion_id").isNotNull(), F.lit(WITH)).otherwise(F.lit(WITHOUT))
     return joined.select("transaction_id", "transaction_date", "amount", "entity", "region",
-                         status.alias("promotion_status"), "promotion_id", "promotion_type", "discount_percentage")
+                         _status().alias("promotion_status"), "promotion_id", "promotion_type", "discount_percentage")
 
 
 def promotion_cover_per_day(promos: DataFrame) -> DataFrame:
@@ -104,28 +118,28 @@ def promotions_by_type(promos: DataFrame) -> DataFrame:
 # -- Reports over attributed sales -------------------------------------------------------
 
 def _core():
-    return [F.count(F.lit(1)).alias("sales_count"), F.sum("amount").alias("revenue"), basket().alias("avg_basket")]
+    return [sales_count().alias("sales_count"), revenue().alias("revenue"), basket().alias("avg_basket")]
 
 
 def promotion_comparison(sp: DataFrame) -> DataFrame:
-    agg = sp.groupBy("promotion_status").agg(*_core())
+    agg = counted(sp).groupBy("promotion_status").agg(*_core())
     agg = with_share(agg, "sales_count", "count_share", counts=True)
     return with_share(agg, "revenue", "revenue_share")
 
 
-def _mean(c, cond):
-    """Unrounded mean of ``c`` over rows meeting ``cond``, as double (NULL if none)."""
-    return F.try_divide(F.sum(F.when(cond, F.col(c))).cast("double"), F.count(F.when(cond, F.col(c))).cast("double"))
+def _mean(cond):
+    """Unrounded mean amount of the sales meeting ``cond``, as double (NULL if none)."""
+    return F.try_divide(revenue(cond).cast("double"), sales_count(cond).cast("double"))
 
 
 def promotion_lift(sp: DataFrame) -> DataFrame:
     is_with = F.col("promotion_status") == WITH
-    agg = sp.agg(_mean("amount", is_with).alias("avg_with"), _mean("amount", ~is_with).alias("avg_without"))
+    agg = counted(sp).agg(_mean(is_with).alias("avg_with"), _mean(~is_with).alias("avg_without"))
     return agg.withColumn("lift_pct", growth_pct(F.col("avg_with"), F.col("avg_without")))
 
 
 def promotion_sales_by_region(sp: DataFrame) -> DataFrame:
-    return sp.groupBy("region", "promotion_status").agg(*_core())
+    return counted(sp).groupBy("region", "promotion_status").agg(*_core())
 
 
 # Discount bands: under 10%, 10-15%, 15-20%, and 20% or more (NULL included).
@@ -144,7 +158,7 @@ def band_rating(c: str = "discount_band"):
 
 
 def promoted(sp: DataFrame) -> DataFrame:
-    return sp.filter(F.col("promotion_status") == WITH)
+    return counted(sp).filter(F.col("promotion_status") == WITH)
 
 
 def discount_band_performance(sp: DataFrame) -> DataFrame:
@@ -154,7 +168,7 @@ def discount_band_performance(sp: DataFrame) -> DataFrame:
 
 def discount_band_rating(sp: DataFrame) -> DataFrame:
     agg = promoted(sp).groupBy(discount_band().alias("discount_band")).agg(
-        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sales_count"))
+        revenue().alias("revenue"), sales_count().alias("sales_count"))
     return agg.select("discount_band", "revenue", "sales_count",
                       round_double(F.try_divide(F.col("revenue"), F.col("sales_count")), 2).alias("revenue_per_sale"),
                       band_rating().alias("rating"))
@@ -162,8 +176,7 @@ def discount_band_rating(sp: DataFrame) -> DataFrame:
 
 def per_promotion(sp: DataFrame) -> DataFrame:
     """Attributed sales aggregated per promotion: sales, revenue and sum for the mean."""
-    return promoted(sp).groupBy("promotion_id").agg(
-        F.count(F.lit(1)).alias("sales_count"), F.sum("amount").alias("revenue"), basket().alias("avg_basket"))
+    return promoted(sp).groupBy("promotion_id").agg(*_core())
 
 
 def _disc_pct_value(c: str = "discount_percentage"):
@@ -195,11 +208,10 @@ BASKET_LIFT_GRADES = [(50, "very sensitive"), (30, "sensitive"), (10, "moderate"
 
 def regional_basket_lift(sp: DataFrame) -> DataFrame:
     is_with = F.col("promotion_status") == WITH
-    agg = sp.groupBy("region").agg(
-        mean_dec(F.when(~is_with, F.col("amount"))).alias("__wo"), mean_dec(F.when(is_with, F.col("amount"))).alias("__w"),
-        F.count(F.when(~is_with, F.lit(1))).alias("count_without"),
-        F.count(F.when(is_with, F.lit(1))).alias("count_with"),
-        _mean("amount", ~is_with).alias("__wo_d"), _mean("amount", is_with).alias("__w_d"))
+    agg = counted(sp).groupBy("region").agg(
+        mean_amount(~is_with).alias("__wo"), mean_amount(is_with).alias("__w"),
+        sales_count(~is_with).alias("count_without"), sales_count(is_with).alias("count_with"),
+        _mean(~is_with).alias("__wo_d"), _mean(is_with).alias("__w_d"))
     lift = F.try_divide((F.col("__w_d") - F.col("__wo_d")) * 100, F.col("__wo_d"))
     return agg.select(
         "region", round_double(F.col("__wo"), 2).alias("avg_without"), round_double(F.col("__w"), 2).alias("avg_with"),
@@ -214,7 +226,7 @@ DURATION_BAND_OTHER = "over 3 weeks"
 
 def _promotions_with_sales(promos: DataFrame, sp: DataFrame) -> DataFrame:
     """Each promotion with its attributed sales count and revenue, and its row weight."""
-    agg = promoted(sp).groupBy("promotion_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("rev"))
+    agg = promoted(sp).groupBy("promotion_id").agg(sales_count().alias("n"), revenue().alias("rev"))
     joined = promos.join(agg, "promotion_id", "left")
     return joined.withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint"))) \
         .withColumn("w", F.greatest(F.col("n"), F.lit(1).cast("bigint")))
@@ -235,11 +247,11 @@ def promotion_duration_bands(promos: DataFrame, sp: DataFrame) -> DataFrame:
 
 def regional_promotion_revenue(sp: DataFrame) -> DataFrame:
     is_with = F.col("promotion_status") == WITH
-    zero = F.lit(0).cast("decimal(22,2)")
+    zero = F.lit(0).cast(MONEY)
     agg = sp.groupBy("region").agg(
         F.count_distinct(F.when(is_with, F.col("promotion_id"))).alias("promotions_run"),
-        F.coalesce(F.sum(F.when(is_with, F.col("amount"))), zero).alias("revenue_with"),
-        F.coalesce(F.sum(F.when(~is_with, F.col("amount"))), zero).alias("revenue_without"))
+        F.coalesce(revenue(is_with), zero).alias("revenue_with"),
+        F.coalesce(revenue(~is_with), zero).alias("revenue_without"))
     return agg.select(
         "region", "promotions_run", "revenue_with", "revenue_without",
         pct_of(F.col("revenue_with"), F.col("revenue_with") + F.col("revenue_without")).alias("promoted_pct"),
@@ -248,7 +260,7 @@ def regional_promotion_revenue(sp: DataFrame) -> DataFrame:
 
 def priority_promotion_regions(sp: DataFrame, min_promos: int = 3, n: int = 10) -> DataFrame:
     agg = promoted(sp).groupBy("region").agg(
-        F.count_distinct("promotion_id").alias("promotions_run"), F.sum("amount").alias("revenue"),
+        F.count_distinct("promotion_id").alias("promotions_run"), revenue().alias("revenue"),
         basket().alias("avg_basket"))
     return (agg.filter(F.col("promotions_run") >= min_promos)
             .orderBy(F.col("revenue").desc(), F.col("region").asc_nulls_last()).limit(n))
@@ -268,16 +280,16 @@ def promotion_summary(promos: DataFrame, sp: DataFrame) -> DataFrame:
     is_with = F.col("promotion_status") == WITH
     p = promos.select(F.lit(1).alias("__p"), F.col("discount_percentage").alias("__d"),
                       F.lit(None).cast("string").alias("promotion_status"),
-                      F.lit(None).cast("decimal(12,2)").alias("amount"))
-    s = sp.select(F.lit(0).alias("__p"), F.lit(None).cast("decimal(5,2)").alias("__d"), "promotion_status", "amount")
+                      F.lit(None).cast("bigint").alias("sales"), F.lit(None).cast(MONEY).alias("amount"))
+    s = counted(sp).select(F.lit(0).alias("__p"), F.lit(None).cast("decimal(5,2)").alias("__d"), "promotion_status",
+                           "sales", "amount")
     both = p.unionByName(s)
     is_p = F.col("__p") == 1
     return both.agg(
         F.count(F.when(is_p, F.lit(1))).alias("total_promotions"),
         round_mean(F.when(is_p, F.col("__d") * 100), 2).alias("avg_discount_pct"),
-        F.count(F.when(~is_p & is_with, F.lit(1))).alias("promoted_sales"),
-        round_mean(F.when(~is_p & is_with, F.col("amount")), 2).alias("basket_with"),
-        round_mean(F.when(~is_p & ~is_with, F.col("amount")), 2).alias("basket_without"))
+        sales_count(is_with).alias("promoted_sales"), basket(is_with).alias("basket_with"),
+        basket(~is_with).alias("basket_without"))
 
 
 # -- Promotion dashboard datasets -------------------------------------------------------
@@ -305,7 +317,7 @@ def dash_promotion_categories(promos: DataFrame) -> DataFrame:
 
 def dash_discount_bands(pairs: DataFrame) -> DataFrame:
     """Discount bands over covered (sale, promotion) pairs only, with the fixed rating."""
-    agg = pairs.groupBy(discount_band().alias("discount_band")).agg(
+    agg = counted(pairs).groupBy(discount_band().alias("discount_band")).agg(
         F.count_distinct("promotion_id").alias("distinct_promotions"), *_core())
     return agg.withColumn("rating", band_rating())
 
@@ -323,10 +335,10 @@ SENSITIVITY_GRADES = [(40, "very sensitive"), (30, "sensitive")]
 
 def dash_regional_sensitivity(sp: DataFrame) -> DataFrame:
     is_with = F.col("promotion_status") == WITH
-    zero = F.lit(0).cast("decimal(22,2)")
+    zero = F.lit(0).cast(MONEY)
     agg = sp.groupBy("region").agg(
-        F.coalesce(F.sum(F.when(is_with, F.col("amount"))), zero).alias("revenue_with"),
-        F.coalesce(F.sum(F.when(~is_with, F.col("amount"))), zero).alias("revenue_without"))
+        F.coalesce(revenue(is_with), zero).alias("revenue_with"),
+        F.coalesce(revenue(~is_with), zero).alias("revenue_without"))
     total = F.col("revenue_with") + F.col("revenue_without")
     pct = pct_of(F.col("revenue_with"), total)
     return agg.select("region", "revenue_with", "revenue_without", total.cast("decimal(22,2)").alias("total_revenue"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.jobs import campaigns, features, promotions, sales
+from mercato.plans import campaigns as M
 from mercato.plans import cleaning as C
 from mercato.plans import features as FT
 from mercato.plans import promotions as P
@@ -70,3 +71,32 @@ def test_flagship_from_source_equals_published_path(spark, sf0001):
     direct = promotions.promotion_comparison_from_source(spark, sf0001).collect()
     staged = promotions.promotion_comparison(spark, sf0001).collect()
     assert sorted(map(tuple, direct)) == sorted(map(tuple, staged))
+
+
+def test_overlapping_promotions_and_campaigns_add_no_rows_per_sale(spark):
+    """Made-up sales of one day, in a region with three promotions, counted as campaigns too."""
+    sales = spark.sql("""SELECT CONCAT('T', id) AS transaction_id, DATE'2024-05-02' AS transaction_date, 'Sale' AS transaction_type,
+        CAST(id + 0.01 AS decimal(12,2)) AS amount, 'Card' AS payment_method, 'Ann' AS entity, IF(id < 90, 'North', NULL) AS region,
+        '4000' AS account_code, 2024 AS transaction_year, 2 AS transaction_quarter, 5 AS transaction_month FROM range(100)""")
+    promos = spark.sql("""SELECT CONCAT('P', id) AS promotion_id, 'Flash' AS promotion_type, 'Toys' AS product_category,
+        CAST(IF(id = 0, NULL, id / 10) AS decimal(5,2)) AS discount_percentage, DATE'2024-05-01' AS start_date,
+        DATE'2024-05-03' AS end_date, 'North' AS region, 2 AS promotion_duration_days FROM range(3)""")
+    camps = promos.select(F.col("promotion_id").alias("campaign_id"), F.lit("n").alias("campaign_name"), "product_category",
+                          F.col("promotion_type").alias("campaign_type"), "start_date", "end_date", "region",
+                          (F.col("discount_percentage") * 1000).cast("decimal(12,2)").alias("budget"),
+                          F.lit(0.1).cast("decimal(5,4)").alias("conversion_rate"))
+    by_sale, added_up = P.attribute_promotions(sales, promos), P.promotion_totals(sales, promos)
+    assert (by_sale.count(), added_up.count()) == (280, 4)
+    for report in (P.promotion_comparison, P.promotion_lift, P.promotion_sales_by_region, P.discount_band_performance,
+                   P.regional_basket_lift, P.regional_promotion_revenue, P.priority_promotion_regions,
+                   lambda sp: P.promotion_summary(promos, sp), lambda sp: P.top_promotions(promos, sp)):
+        assert sorted(map(str, report(by_sale).collect())) == sorted(map(str, report(added_up).collect()))
+    by_sale, added_up = M.attribute_campaigns(sales, camps), M.campaign_totals(sales, camps)
+    assert (by_sale.count(), added_up.count()) == (280, 4)
+    for report in (M.campaign_sales_comparison, M.campaign_type_sales):
+        assert sorted(map(str, report(by_sale).collect())) == sorted(map(str, report(added_up).collect()))
+
+
+def test_promotion_reports_do_not_read_a_row_per_sale_and_promotion(spark, sf0001):
+    for job in (promotions.regional_promotion_revenue, promotions.priority_promotion_regions, promotions.promotion_timing):
+        assert not any("sales_with_" in path for path in job(spark, sf0001).inputFiles())
