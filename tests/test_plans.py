@@ -100,3 +100,8 @@ def test_overlapping_promotions_and_campaigns_add_no_rows_per_sale(spark):
 def test_promotion_reports_do_not_read_a_row_per_sale_and_promotion(spark, sf0001):
     for job in (promotions.regional_promotion_revenue, promotions.priority_promotion_regions, promotions.promotion_timing):
         assert not any("sales_with_" in path for path in job(spark, sf0001).inputFiles())
+
+
+def test_campaign_reports_do_not_read_a_row_per_sale_and_campaign(spark, sf0001):
+    for job in (campaigns.campaign_sales_comparison, campaigns.campaign_type_sales):
+        assert not any("sales_with_" in path for path in job(spark, sf0001).inputFiles())
