@@ -9,8 +9,8 @@
 A customer is the trimmed ``entity`` text of a sale. One wholesale buyer can hold a large
 share of all sales, so nothing here puts all of one customer's sales into one task:
 per-customer figures are aggregations (combined on the map side), and the running
-history of ``response_features`` is computed per customer and day (a small table)
-with a prefix over days, plus a rank within each day.
+history of ``response_features`` is computed per customer and year (a small table)
+with a prefix over years, plus running figures within each year.
 """
 
 from __future__ import annotations
@@ -155,27 +155,29 @@ def earlier_history(s: DataFrame) -> DataFrame:
     their count, the sum of their amounts and the date of the latest one.
 
     Computed in two levels so that no task holds all of one customer's sales: a prefix
-    over the customer's days (one row per customer and day), then a running count
-    within each customer-day.
+    over the customer's years, then running figures within each year. Most customers
+    buy on few days, so totals per day would be about as many rows as the sales.
     """
-    daily = s.groupBy("entity", "transaction_date").agg(F.count(F.lit(1)).alias("__dn"),
-                                                        F.sum("amount").alias("__ds"))
-    wd = Window.partitionBy("entity").orderBy("transaction_date")
-    before = wd.rowsBetween(Window.unboundedPreceding, -1)
-    daily = daily.select(
-        "entity", "transaction_date",
-        F.coalesce(F.sum("__dn").over(before), F.lit(0).cast("bigint")).alias("__pn"),
-        F.coalesce(F.sum("__ds").over(before), F.lit(0).cast("decimal(22,2)")).alias("__ps"),
-        F.lag("transaction_date").over(wd).alias("__prev_day"))
-    wi = Window.partitionBy("entity", "transaction_date").orderBy("transaction_id")
-    same_day = wi.rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumn("__year", F.year("transaction_date"))
+    yearly = s.groupBy("entity", "__year").agg(F.count(F.lit(1)).alias("__yn"), F.sum("amount").alias("__ys"),
+                                               F.max("transaction_date").alias("__last"))
+    wy = Window.partitionBy("entity").orderBy("__year")
+    before = wy.rowsBetween(Window.unboundedPreceding, -1)
+    yearly = yearly.select(
+        "entity", "__year",
+        F.coalesce(F.sum("__yn").over(before), F.lit(0).cast("bigint")).alias("__pn"),
+        F.coalesce(F.sum("__ys").over(before), F.lit(0).cast("decimal(22,2)")).alias("__ps"),
+        F.lag("__last").over(wy).alias("__last_before"))
+    wi = Window.partitionBy("entity", "__year").orderBy("transaction_date", "transaction_id")
+    same_year = wi.rowsBetween(Window.unboundedPreceding, -1)
     ranked = s.select("*", (F.row_number().over(wi) - 1).alias("__rn"),
-                      F.coalesce(F.sum("amount").over(same_day), F.lit(0).cast("decimal(22,2)")).alias("__rs"))
-    j = ranked.join(daily, ["entity", "transaction_date"])
+                      F.coalesce(F.sum("amount").over(same_year), F.lit(0).cast("decimal(22,2)")).alias("__rs"),
+                      F.lag("transaction_date").over(wi).alias("__previous"))
+    j = ranked.join(yearly, ["entity", "__year"])
     n = (F.col("__pn") + F.col("__rn")).cast("bigint")
     total = F.col("__ps") + F.col("__rs")
-    last = F.when(F.col("__rn") > 0, F.col("transaction_date")).otherwise(F.col("__prev_day"))
-    return j.select(*s.columns, n.alias("customer_purchase_history"),
+    last = F.coalesce("__previous", "__last_before")
+    return j.select(*[c for c in s.columns if c != "__year"], n.alias("customer_purchase_history"),
                     F.try_divide(total.cast("double"), n.cast("double")).alias("customer_avg_spend"),
                     F.datediff(F.col("transaction_date"), last).cast("int").alias("days_since_last_purchase"))
 
@@ -184,9 +186,9 @@ def response_features(sales: DataFrame, promos: DataFrame, as_of: dt.date = DEFA
     """One row per sale with an earlier sale of the same customer."""
     s = customer_sales(sales, as_of).filter(F.col("amount") > 0).select(
         "transaction_id", "transaction_date", "amount", "entity", "region", "payment_method")
-    covered = attach_daily(s, promotion_cover_per_day(promos).withColumn("__covered", F.lit(1)))
-    hist = earlier_history(covered)
-    return hist.filter(F.col("customer_purchase_history") > 0).select(
+    hist = earlier_history(s).filter(F.col("customer_purchase_history") > 0)
+    covered = attach_daily(hist, promotion_cover_per_day(promos).withColumn("__covered", F.lit(1)))
+    return covered.select(
         "transaction_id", F.col("amount").cast("double").alias("amount"), "region", "payment_method",
         F.month("transaction_date").cast("int").alias("month"),
         F.dayofweek("transaction_date").cast("int").alias("day_of_week"),

@@ -105,3 +105,17 @@ def test_promotion_reports_do_not_read_a_row_per_sale_and_promotion(spark, sf000
 def test_campaign_reports_do_not_read_a_row_per_sale_and_campaign(spark, sf0001):
     for job in (campaigns.campaign_sales_comparison, campaigns.campaign_type_sales):
         assert not any("sales_with_" in path for path in job(spark, sf0001).inputFiles())
+
+
+def test_history_over_several_years_and_within_a_day(spark):
+    """Made-up sales of one customer; the cover by promotions is looked up once per sale."""
+    sales = spark.sql("""SELECT id AS transaction_id, CAST(day AS date) AS transaction_date, CAST(amount AS decimal(12,2)) AS amount,
+        'Ann' AS entity, 'North' AS region, 'Card' AS payment_method FROM VALUES ('T1', '2021-12-30', 10), ('T3', '2024-03-01', 20),
+        ('T2', '2024-03-01', 30), ('T4', '2024-03-05', 40), ('T5', '2025-01-01', 50) AS t(id, day, amount)""")
+    promos = spark.sql("""SELECT 'North' AS region, DATE'2024-03-04' AS start_date, DATE'2024-03-06' AS end_date,
+        CAST(0.2 AS decimal(5,2)) AS discount_percentage""")
+    df = FT.response_features(sales, promos)
+    got = {r["transaction_id"]: (r["customer_purchase_history"], r["customer_avg_spend"], r["days_since_last_purchase"],
+                                 r["has_promotion"]) for r in df.collect()}
+    assert got == {"T2": (1, 10.0, 792, 0), "T3": (2, 20.0, 0, 0), "T4": (3, 20.0, 4, 1), "T5": (4, 25.0, 302, 0)}
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
