@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.jobs.features import response_table
-from mercato.jobs.staging import staged_object, staged_table
+from mercato.jobs.staging import staged_object
 from mercato.plans import response as R
 
 SEED = 42
 
 
 def design(spark: SparkSession, root: str) -> DataFrame:
-    return staged_table(spark, root, "response_design_matrix",
-                        lambda: R.response_design_matrix(response_table(spark, root)))
+    """The design matrix: a projection of the published response table, so it is not written as well."""
+    return staged_object(spark, root, "response_design_matrix",
+                         lambda: R.response_design_matrix(response_table(spark, root)))
 
 
 def train_test(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

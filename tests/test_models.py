@@ -21,6 +21,11 @@ def split(spark, sf0001):
     return train, test
 
 
+def test_design_matrix_is_read_from_the_response_table(spark, sf0001):
+    files = RJ.response_design_matrix(spark, sf0001).inputFiles()
+    assert files and all("promotion_response_data" in path for path in files)
+
+
 def test_linear_and_ridge_match_numpy(spark, sf0001, split):
     train, test = split
     x = _arr(train, R.FEATURES)
